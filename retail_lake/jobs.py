@@ -10,10 +10,17 @@ tables or keep stream state do so under the session's checkpoint folder (see
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from retail_lake.operators import audits, customers, dedup, quality, revenue, rules, store_trends, summaries
+from retail_lake import schemas
+from retail_lake.operators import (affinity, audits, customers, dedup, lookup, quality, revenue, rules, shoppers,
+                                   sketches, store_trends, summaries)
+from retail_lake.plans import bronze, models, silver, synth
+from retail_lake.plans import upload as upload_plan
 from retail_lake.schemas import RECEIPT_COLUMNS
+from retail_lake.sources import catalog, csv
 from retail_lake.sources.tables import read_raw
+from retail_lake.sources.workspace import checkpoint_root, job_folder
 
 MASTER_TABLES = ("stores", "products", "shoppers")
 RAW_TABLE_NAMES = ("stores", "products", "shoppers", "shopper_updates", "receipts", "upload_lines")
@@ -119,7 +126,6 @@ def customer_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def table_preview(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """First ``n`` receipts by (transaction_id, landed_at), NULLs first: a top-n, not a sort of the table."""
-    from pyspark.sql import functions as F
     return _receipts(spark, root).orderBy(F.col("transaction_id").asc_nulls_first(),
                                           F.col("landed_at").asc_nulls_first()).limit(n)
 
@@ -250,3 +256,210 @@ def store_7day_moving_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def store_yoy_monthly_growth(spark: SparkSession, root: str) -> DataFrame:
     return store_trends.store_yoy_monthly_growth(_latest_receipts(spark, root))
+
+
+# Sketches and samples ------------------------------------------------------
+
+def approx_distinct_customers_store_day(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_distinct_customers(_receipts(spark, root))
+
+
+def approx_basket_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_basket_quantiles(_latest_receipts(spark, root))
+
+
+def approx_heavy_hitter_products(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.heavy_hitter_products(_receipts(spark, root))
+
+
+def approx_key_cardinality(spark: SparkSession, root: str) -> DataFrame:
+    return sketches.approx_key_cardinality(_receipts(spark, root))
+
+
+def stratified_receipt_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    return sketches.sample_receipts(_receipts(spark, root), fraction, seed)
+
+
+def product_customer_affinity(spark: SparkSession, root: str) -> DataFrame:
+    return affinity.product_affinity(_latest_receipts(spark, root))
+
+
+# Lookups and draws ---------------------------------------------------------
+
+def receipt_price_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Sales with their list price; sales of unknown products go to a side table."""
+    priced, unmatched = lookup.price_lookup(_receipts(spark, root), read_raw(spark, root, "products"))
+    catalog.table_overwrite(unmatched, "receipts_unknown_product", tables_root(spark))
+    return priced.select("transaction_id", "landed_at", "product_id", "unit_price")
+
+
+def assign_foreign_keys(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Each customer gets a home store drawn from the active stores; a fifth get none."""
+    stores, _, shoppers = _masters(spark, root)
+    pool = lookup.numbered_pool(stores.where("is_active"), "store_id")
+    out = lookup.assign_foreign_keys(shoppers.select("customer_id"), pool, F.col("customer_id"),
+                                     "home_store_id", seed, null_percent=20.0)
+    return out.select("customer_id", "home_store_id")
+
+
+def weighted_assign(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """A suggested quantity per sale: weekend and weekday weights of the sales generator."""
+    sales = rules.calendar_flags(_receipts(spark, root))
+    cases = [(F.col("is_weekend"), *synth.WEEKEND_QUANTITY), (None, *synth.WEEKDAY_QUANTITY)]
+    key = F.concat_ws("|", F.col("transaction_id"), F.col("landed_at").cast("string"))
+    out = lookup.weighted_assign(sales, "suggested_quantity", key, cases, seed)
+    return out.select("transaction_id", "landed_at", "transaction_date", "is_weekend", "suggested_quantity")
+
+
+# Customer master -----------------------------------------------------------
+
+def shopper_changes_merge(spark: SparkSession, root: str) -> DataFrame:
+    merged = shoppers.merge_changes(read_raw(spark, root, "shoppers"), read_raw(spark, root, "shopper_updates"))
+    return catalog.table_overwrite(merged, "customers_current", tables_root(spark))
+
+
+def shopper_history_scd2(spark: SparkSession, root: str) -> DataFrame:
+    history = shoppers.version_history(read_raw(spark, root, "shoppers"), read_raw(spark, root, "shopper_updates"))
+    return catalog.table_overwrite(history, "customers_history", tables_root(spark))
+
+
+def household_linking(spark: SparkSession, root: str) -> DataFrame:
+    return shoppers.households(read_raw(spark, root, "shoppers"), read_raw(spark, root, "shopper_updates"))
+
+
+# Tables and ingestion ------------------------------------------------------
+
+INGEST_AT = "2025-04-30 00:00:00"
+
+
+def tables_root(spark: SparkSession) -> str:
+    return f"{checkpoint_root(spark)}/tables"
+
+
+def _typed_inputs(spark: SparkSession, root: str) -> dict:
+    names = {"stores": schemas.STORES, "products": schemas.PRODUCTS, "shoppers": schemas.CUSTOMERS,
+             "receipts": schemas.RECEIPTS}
+    return {n: (read_raw(spark, root, n), s) for n, s in names.items()}
+
+
+def bronze_ingest_all(spark: SparkSession, root: str, at: str = INGEST_AT) -> DataFrame:
+    return bronze.bronze_ingest(_typed_inputs(spark, root), tables_root(spark), "bronze_", at)
+
+
+def dimension_table_overwrite(spark: SparkSession, root: str) -> DataFrame:
+    stores = bronze.conform(read_raw(spark, root, "stores"), schemas.STORES)
+    return catalog.table_overwrite(stores, "bronze_stores", tables_root(spark))
+
+
+def receipts_partitioned_overwrite(spark: SparkSession, root: str) -> DataFrame:
+    stored = catalog.table_overwrite_partitioned(_receipts(spark, root), "bronze_receipts", tables_root(spark))
+    return stored.select(*RECEIPT_COLUMNS)
+
+
+def receipts_csv_export(spark: SparkSession, root: str) -> DataFrame:
+    folder = job_folder(spark, "receipts_csv")
+    csv.csv_export(_receipts(spark, root), folder)
+    return csv.read_export(spark, folder, schemas.RECEIPTS)
+
+
+def receipt_dedup(spark: SparkSession, root: str) -> DataFrame:
+    latest = _latest_receipts(spark, root)
+    stored = catalog.table_overwrite_partitioned(latest, "receipts_latest", tables_root(spark))
+    return stored.select(*RECEIPT_COLUMNS)
+
+
+def receipts_incremental_ingest(spark: SparkSession, root: str, at: str = INGEST_AT) -> DataFrame:
+    """Ingest receipts month by month of landing time; one run stops before its commit and
+    is redone, and one committed run is repeated, to show neither loses nor doubles rows."""
+    receipts = _receipts(spark, root)
+    ingest = bronze.IncrementalIngest(spark, job_folder(spark, "receipts_incremental"))
+    months = (receipts.select(F.date_trunc("month", "landed_at").alias("m")).distinct()
+              .orderBy("m").collect())
+    last = receipts.agg(F.max("landed_at").alias("t")).first()["t"]
+    cutoffs = [r["m"] for r in months[1:]] + [last]
+    for i, cutoff in enumerate(cutoffs):
+        if i == 1:
+            ingest.run(receipts, cutoff, at, stop_before_commit=True)
+        ingest.run(receipts, cutoff, at)
+        if i == 2:
+            ingest.run(receipts, cutoff, at)
+    return ingest.table().select(*RECEIPT_COLUMNS)
+
+
+def summary_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    bronze.bronze_ingest({"receipts": (read_raw(spark, root, "receipts"), schemas.RECEIPTS)},
+                         tables_root(spark), "bronze_", INGEST_AT)
+    return summaries.summary_reconcile(_receipts(spark, root), spark.table("bronze_receipts"))
+
+
+# Landed files --------------------------------------------------------------
+
+def upload_csv_typed_scan(spark: SparkSession, root: str) -> DataFrame:
+    return upload_plan.typed_lines(read_raw(spark, root, "upload_lines"))
+
+
+def upload_header_check(spark: SparkSession, root: str) -> DataFrame:
+    return upload_plan.header_report(read_raw(spark, root, "upload_lines"))
+
+
+def upload_csv_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    clean, quarantined = upload_plan.parse_uploads(read_raw(spark, root, "upload_lines"))
+    catalog.table_overwrite(clean, "upload_clean", tables_root(spark))
+    return catalog.table_overwrite(quarantined, "upload_quarantine", tables_root(spark))
+
+
+def upload_receipts_merge(spark: SparkSession, root: str) -> DataFrame:
+    clean, _ = upload_plan.parse_uploads(read_raw(spark, root, "upload_lines"))
+    return upload_plan.merge_into_table(_receipts(spark, root), clean, "bronze_receipts_merged", tables_root(spark))
+
+
+def receipts_silver_build(spark: SparkSession, root: str) -> DataFrame:
+    clean, rejects = silver.silver_receipts(_receipts(spark, root), *_masters(spark, root))
+    catalog.table_overwrite(rejects, "silver_receipt_rejects", tables_root(spark))
+    stored = catalog.table_overwrite_partitioned(clean, "silver_receipts", tables_root(spark))
+    return stored.select(*RECEIPT_COLUMNS, "customer_known")
+
+
+# Generated tables ----------------------------------------------------------
+
+def _row_count(spark: SparkSession, root: str, name: str) -> int:
+    return read_raw(spark, root, name).count()
+
+
+def synth_stores(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """As many stores as the store table holds, in its towns."""
+    stores = read_raw(spark, root, "stores")
+    return synth.synth_stores(spark, _row_count(spark, root, "stores"), synth.vocabulary(stores, "city"), seed)
+
+
+def synth_products(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """As many products as the product table holds, with its brands and categories."""
+    products = read_raw(spark, root, "products")
+    return synth.synth_products(spark, _row_count(spark, root, "products"), synth.vocabulary(products, "brand"),
+                                synth.vocabulary(products, "category"), seed)
+
+
+def synth_customers(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """As many customers as the customer table holds, with its names and towns."""
+    shoppers_df = read_raw(spark, root, "shoppers")
+    return synth.synth_customers(spark, _row_count(spark, root, "shoppers"),
+                                 synth.vocabulary(shoppers_df, "first_name"),
+                                 synth.vocabulary(shoppers_df, "last_name"),
+                                 synth.vocabulary(read_raw(spark, root, "stores"), "city"), seed)
+
+
+def synth_sales(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """As many sales as the sales table holds, over the active stores, products and customers."""
+    stores, products, shoppers_df = _masters(spark, root)
+    products = products.dropDuplicates(["product_id"])
+    return synth.synth_sales(stores, products, shoppers_df, _row_count(spark, root, "receipts"), seed)
+
+
+# Models --------------------------------------------------------------------
+
+def customer_kmeans_segments(spark: SparkSession, root: str) -> DataFrame:
+    return models.customer_segments(_latest_receipts(spark, root), read_raw(spark, root, "shoppers"))
+
+
+def store_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.store_revenue_forecast(_latest_receipts(spark, root), read_raw(spark, root, "stores"))

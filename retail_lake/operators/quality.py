@@ -33,49 +33,54 @@ def pct_half_up(part: Column, whole: Column, decimals: int) -> Column:
     return (units.cast("double") / F.lit(float(scale)))
 
 
+def distinct_with_null(c: Column) -> Column:
+    """Exact number of distinct values, NULL counting as one value."""
+    return F.count_distinct(c) + F.coalesce(F.max(c.isNull().cast("int")), F.lit(0))
+
+
 def _profile_exprs(df: DataFrame, columns_for_ids):
     exprs = [F.count(F.lit(1)).alias("__rows")]
     exprs += [F.count_if(F.col(f"`{c}`").isNull()).alias(f"__null__{i}") for i, c in enumerate(df.columns)]
-    exprs += [F.count_distinct(F.struct(F.col(f"`{c}`"))).alias(f"__dist__{i}")
-              for i, c in enumerate(columns_for_ids)]
+    exprs += [distinct_with_null(F.col(f"`{c}`")).alias(f"__dist__{i}") for i, c in enumerate(columns_for_ids)]
     return exprs
 
 
 def _report_rows(df: DataFrame, table_name: str, id_cols) -> DataFrame:
     """(table_name, metric, column_name, value) rows from one profiling aggregate."""
     prof = df.agg(*_profile_exprs(df, id_cols))
-    rows = F.col("__rows")
-    entries = [F.struct(F.lit("row_count").alias("metric"), F.lit(None).cast("string").alias("column_name"),
-                        rows.cast("double").alias("value"), F.lit(True).alias("keep"))]
-    for i, c in enumerate(df.columns):
-        n = F.col(f"__null__{i}")
-        entries.append(F.struct(F.lit("null_count").alias("metric"), F.lit(c).alias("column_name"),
-                                n.cast("double").alias("value"), (n > 0).alias("keep")))
-        entries.append(F.struct(F.lit("null_pct").alias("metric"), F.lit(c).alias("column_name"),
-                                pct_half_up(n, rows, 2).alias("value"), (n > 0).alias("keep")))
-    for i, c in enumerate(id_cols):
-        entries.append(F.struct(F.lit("distinct_count").alias("metric"), F.lit(c).alias("column_name"),
-                                F.col(f"__dist__{i}").cast("double").alias("value"), F.lit(True).alias("keep")))
-    return (prof.select(F.inline(F.array(*entries)))
-            .where("keep")
-            .select(F.lit(table_name).alias("table_name"), "metric", "column_name", "value"))
+    entries = [F.struct(F.lit("row_count").alias("kind"), F.lit(None).cast("string").alias("column_name"),
+                        F.col("__rows").alias("n"))]
+    entries += [F.struct(F.lit("null").alias("kind"), F.lit(c).alias("column_name"),
+                         F.col(f"__null__{i}").alias("n")) for i, c in enumerate(df.columns)]
+    entries += [F.struct(F.lit("distinct_count").alias("kind"), F.lit(c).alias("column_name"),
+                         F.col(f"__dist__{i}").alias("n")) for i, c in enumerate(id_cols)]
+    long = prof.select("__rows", F.inline(F.array(*entries)))
+    # Each NULL counter yields a count row and a percentage row; the value
+    # expressions are built once over the long form, not once per column.
+    metrics = F.when(F.col("kind") == "null", F.array(F.lit("null_count"), F.lit("null_pct"))) \
+               .otherwise(F.array(F.col("kind")))
+    rows_of = (long.where((F.col("kind") != "null") | (F.col("n") > 0))
+               .select("__rows", "column_name", "n", F.explode(metrics).alias("metric")))
+    value = F.when(F.col("metric") == "null_pct", pct_half_up(F.col("n"), F.col("__rows"), 2)) \
+             .otherwise(F.col("n").cast("double"))
+    return rows_of.select(F.lit(table_name).alias("table_name"), "metric", "column_name", value.alias("value"))
 
 
 def null_profile(df: DataFrame) -> DataFrame:
     """(column_name, null_count, null_pct) for columns with at least one NULL; NaN is not NULL."""
     prof = df.agg(*_profile_exprs(df, []))
-    rows = F.col("__rows")
-    entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"__null__{i}").alias("null_count"),
-                        pct_half_up(F.col(f"__null__{i}"), rows, 2).alias("null_pct"))
+    entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"__null__{i}").alias("null_count"))
                for i, c in enumerate(df.columns)]
-    return prof.select(F.inline(F.array(*entries))).where(F.col("null_count") > 0)
+    return (prof.select("__rows", F.inline(F.array(*entries)))
+            .where(F.col("null_count") > 0)
+            .select("column_name", "null_count",
+                    pct_half_up(F.col("null_count"), F.col("__rows"), 2).alias("null_pct")))
 
 
 def key_cardinality(df: DataFrame, columns=None) -> DataFrame:
     """(column_name, distinct_count) per id-like column; NULL counts as one value."""
     columns = list(columns) if columns is not None else id_columns(df)
-    prof = df.agg(*[F.count_distinct(F.struct(F.col(f"`{c}`"))).alias(f"__dist__{i}")
-                    for i, c in enumerate(columns)])
+    prof = df.agg(*[distinct_with_null(F.col(f"`{c}`")).alias(f"__dist__{i}") for i, c in enumerate(columns)])
     entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"__dist__{i}").alias("distinct_count"))
                for i, c in enumerate(columns)]
     return prof.select(F.inline(F.array(*entries)))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from retail_lake.sources.folders import latest_run, new_run_folder
+
 # Options shared by the writer and the reader so that values round-trip.
 CSV_OPTIONS = {
     "header": "true",
@@ -38,8 +40,20 @@ def csv_typed_scan(spark: SparkSession, path: str, schema: StructType,
     return reader.csv(path)
 
 
-def csv_export(df: DataFrame, path: str, max_records_per_file: int = MAX_RECORDS_PER_FILE) -> None:
-    """Write ``df`` as headered UTF-8 CSV files under ``path``, replacing earlier output."""
-    (df.write.mode("overwrite").options(**CSV_OPTIONS)
+def csv_export(df: DataFrame, folder: str, max_records_per_file: int = MAX_RECORDS_PER_FILE) -> str:
+    """Write ``df`` as headered UTF-8 CSV files as the new current output of ``folder``.
+
+    The files go to a new run folder below ``folder``; once the write is
+    complete it replaces the earlier output for ``read_export``.  Returns the
+    run folder.
+    """
+    path = new_run_folder(folder)
+    (df.write.mode("errorifexists").options(**CSV_OPTIONS)
        .option("maxRecordsPerFile", max_records_per_file)
        .csv(path))
+    return path
+
+
+def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The current output of ``folder`` read back with a fixed schema."""
+    return csv_typed_scan(spark, latest_run(spark, folder), schema)

@@ -69,13 +69,13 @@ def typed_columns():
     """Typed sales columns from ``_fields`` (missing fields NULL, extra dropped)."""
     cols = []
     for i, (name, dtype) in enumerate(_field_types(), start=1):
-        cols.append(_typed(F.element_at(F.col("_fields"), i), dtype).alias(name))
+        cols.append(_typed(F.try_element_at(F.col("_fields"), F.lit(i)), dtype).alias(name))
     return cols
 
 
 def unparseable(i: int, dtype: str) -> Column:
     """True when field ``i`` is present and non-empty but fails its type."""
-    text = F.element_at(F.col("_fields"), i)
+    text = F.try_element_at(F.col("_fields"), F.lit(i))
     return text.isNotNull() & _typed(text, dtype).isNull() if dtype != "string" else F.lit(False)
 
 
