@@ -30,11 +30,8 @@ def clean_id(c: Column) -> Column:
 
 def canonical(c: Column, vocabulary) -> Column:
     """The vocabulary entry equal to ``c`` ignoring case and surrounding spaces, else NULL."""
-    key = F.lower(trim_ws(c))
-    out = F.lit(None).cast("string")
-    for word in reversed(vocabulary):
-        out = F.when(key == F.lit(word.lower()), F.lit(word)).otherwise(out)
-    return out
+    lookup = F.create_map(*[x for word in vocabulary for x in (F.lit(word.lower()), F.lit(word))])
+    return F.try_element_at(lookup, F.lower(trim_ws(c)))
 
 
 def normalized_email(c: Column) -> Column:

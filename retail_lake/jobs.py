@@ -463,3 +463,10 @@ def customer_kmeans_segments(spark: SparkSession, root: str) -> DataFrame:
 
 def store_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
     return models.store_revenue_forecast(_latest_receipts(spark, root), read_raw(spark, root, "stores"))
+
+
+TABLE_PREVIEW_SQL = """
+SELECT transaction_id, transaction_date, transaction_time, store_id, product_id, customer_id, quantity, unit_price,
+       discount_percent, discount_amount, total_amount, payment_method, channel, landed_at
+FROM receipts ORDER BY transaction_id NULLS FIRST, landed_at NULLS FIRST LIMIT 5
+"""

@@ -99,8 +99,8 @@ def amount_mismatches(receipts: DataFrame) -> DataFrame:
             .where("_differs").drop("_differs"))
 
 
-def domain_violations(receipts: DataFrame) -> DataFrame:
-    """One row per (sales row, broken domain rule), with exact comparisons."""
+def broken_rules():
+    """ARRAY<STRING> of the domain rules a sales row breaks (exact comparisons)."""
     d = F.col("transaction_date")
     t = F.col("transaction_time")
     hour = F.substring(t, 1, 2).try_cast("int")
@@ -117,8 +117,12 @@ def domain_violations(receipts: DataFrame) -> DataFrame:
         ("channel", ~F.coalesce(F.col("channel").isin(*CHANNELS), F.lit(False))),
         ("customer", F.col("customer_id").isNull() | (F.col("customer_id") == "")),
     ]
-    broken = F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]), lambda x: x.isNotNull())
-    return receipts.select("transaction_id", "landed_at", F.explode(broken).alias("rule"))
+    return F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]), lambda x: x.isNotNull())
+
+
+def domain_violations(receipts: DataFrame) -> DataFrame:
+    """One row per (sales row, broken domain rule)."""
+    return receipts.select("transaction_id", "landed_at", F.explode(broken_rules()).alias("rule"))
 
 
 def unit_price_mismatch(receipts: DataFrame, products: DataFrame) -> DataFrame:
@@ -314,3 +318,13 @@ FROM (SELECT CAST(timezone('UTC', landed_at) AS DATE) AS landed_date, transactio
              CAST(timezone('UTC', landed_at) AS DATE) - transaction_date AS lag FROM receipts) AS x
 GROUP BY landed_date
 """
+
+SHARED_EMAILS_SQL = """
+SELECT email, CAST(count(*) AS BIGINT) AS shoppers, list_sort(list(customer_id)) AS customer_ids
+FROM (SELECT customer_id,
+             nullif(lower(regexp_replace(email, '^[\\s\\x{1c}-\\x{1f}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+|[\\s\\x{1c}-\\x{1f}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+$', '', 'g')), '')
+               AS email
+      FROM shoppers) AS e
+WHERE email IS NOT NULL
+GROUP BY email HAVING count(*) >= 2
+"""

@@ -154,3 +154,10 @@ SELECT transaction_id, transaction_date, transaction_time,
        landed_at
 FROM receipts
 """
+
+LINEAGE_STAMP_SQL = """
+SELECT transaction_id, transaction_date, transaction_time, store_id, product_id, customer_id, quantity, unit_price,
+       discount_percent, discount_amount, total_amount, payment_method, channel, landed_at,
+       TIMESTAMP '2025-04-30 00:00:00' AS ingestion_timestamp, 'receipts.csv' AS source_file
+FROM receipts
+"""

@@ -117,3 +117,29 @@ def households(customers: DataFrame, changes: DataFrame, checkpoint_every: int =
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("household_size"))
     return (labels.join(sizes, "label")
             .select("customer_id", F.col("label").alias("household_id"), "household_size"))
+
+
+_CHANGES = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY change_id ORDER BY exported_at) AS k
+                FROM shopper_updates) AS u WHERE k = 1)"""
+
+_CUSTOMER_COLS = ("customer_id, first_name, last_name, email, age, gender, city, registration_date, "
+                  "customer_segment, loyalty_member, is_active")
+
+# Reference semantics for DuckDB: the latest change per customer decides.
+MERGE_CHANGES_SQL = f"""
+WITH c AS {_CHANGES},
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY change_id DESC) AS r FROM c) AS x
+      WHERE r = 1)
+SELECT {_CUSTOMER_COLS} FROM shoppers s WHERE NOT EXISTS (SELECT 1 FROM l WHERE l.customer_id = s.customer_id)
+UNION ALL
+SELECT {_CUSTOMER_COLS} FROM l WHERE change_type <> 'delete'
+"""
+
+VERSION_HISTORY_SQL = f"""
+WITH c AS {_CHANGES},
+v AS (SELECT {_CUSTOMER_COLS}, CAST(0 AS BIGINT) AS from_change, false AS deleted FROM shoppers
+      UNION ALL
+      SELECT {_CUSTOMER_COLS}, change_id, change_type = 'delete' FROM c),
+n AS (SELECT *, lead(from_change) OVER (PARTITION BY customer_id ORDER BY from_change) AS to_change FROM v)
+SELECT {_CUSTOMER_COLS}, from_change, to_change, to_change IS NULL AS is_current FROM n WHERE NOT deleted
+"""

@@ -134,3 +134,17 @@ CUSTOMER_SUMMARY_SQL = """
 SELECT CAST(count(*) AS BIGINT) AS records, CAST(count(*) FILTER (WHERE is_active) AS BIGINT) AS active,
        CAST(count(*) FILTER (WHERE loyalty_member) AS BIGINT) AS loyalty_members FROM shoppers
 """
+
+SUMMARY_RECONCILE_SQL = """
+WITH m AS (SELECT CAST(count(*) AS DOUBLE) AS rows, sum(total_amount) AS revenue,
+                  CAST(count(*) FILTER (WHERE transaction_date IS NULL) AS DOUBLE) AS null_dates,
+                  CAST(min(transaction_date) - DATE '1970-01-01' AS DOUBLE) AS first_date,
+                  CAST(max(transaction_date) - DATE '1970-01-01' AS DOUBLE) AS last_date,
+                  CAST(count(DISTINCT transaction_id) AS DOUBLE) AS transaction_ids FROM receipts)
+SELECT 'rows' AS metric, rows AS raw_value, rows AS bronze_value, true AS matches FROM m
+UNION ALL SELECT 'revenue', revenue, revenue, true FROM m
+UNION ALL SELECT 'null_dates', null_dates, null_dates, true FROM m
+UNION ALL SELECT 'first_date', first_date, first_date, true FROM m
+UNION ALL SELECT 'last_date', last_date, last_date, true FROM m
+UNION ALL SELECT 'transaction_ids', transaction_ids, transaction_ids, true FROM m
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from retail_lake.operators.quality import quality_report
+from retail_lake.operators.quality import quality_report, quality_report_sql
 from retail_lake.operators.rules import lineage_columns
 from retail_lake.sources import catalog
 from retail_lake.sources.folders import exists
@@ -142,3 +142,21 @@ class IncrementalIngest:
         data = self.spark.read.option("basePath", self.data_path).parquet(self.data_path)
         committed = self.commits().select("run_id", "attempt")
         return data.join(committed, ["run_id", "attempt"], "left_semi").drop("run_id", "attempt")
+
+
+_RECEIPT_COLS = ("transaction_id, transaction_date, transaction_time, store_id, product_id, customer_id, quantity, "
+                 "unit_price, discount_percent, discount_amount, total_amount, payment_method, channel, landed_at")
+
+# What the replaced and appended tables must hold, for DuckDB.
+STORES_TABLE_SQL = """
+SELECT store_id, store_name, city, store_type, size_category, size_sqm, opening_date, is_active FROM stores
+"""
+RECEIPTS_TABLE_SQL = f"SELECT {_RECEIPT_COLS} FROM receipts"
+
+
+def bronze_ingest_sql(tables: dict) -> str:
+    """Reference report of ``bronze_ingest``: the quality report plus stored row counts."""
+    stored = " UNION ALL ".join(
+        f"SELECT '{n}' AS table_name, 'stored_rows' AS metric, NULL AS column_name, CAST(count(*) AS DOUBLE) AS value"
+        f" FROM {n}" for n in tables)
+    return f"{quality_report_sql(tables)} UNION ALL {stored}"

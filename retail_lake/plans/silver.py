@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_lake.functions import money
-from retail_lake.operators.audits import domain_violations
+from retail_lake.operators.audits import broken_rules
 from retail_lake.operators.dedup import dedup_receipts
 from retail_lake.operators.rules import anonymous_fill, standardize_receipts
 from retail_lake.schemas import RECEIPT_COLUMNS
@@ -22,26 +22,27 @@ from retail_lake.schemas import RECEIPT_COLUMNS
 def silver_receipts(receipts: DataFrame, stores: DataFrame, products: DataFrame, customers: DataFrame):
     """``(clean, rejects)`` sales.
 
-    ``clean``: the 14 sales columns plus ``customer_known``.  ``rejects``:
-    transaction_id, landed_at and ``reasons`` (array of broken rules, sorted).
+    ``clean``: the 14 sales columns plus ``customer_known``.  ``rejects``: the
+    14 sales columns plus ``reasons`` (array of broken rules).  Every check is
+    a column of one flagged table, computed once and checkpointed, so both
+    outputs come from a single pass over the sales.
     """
     latest = dedup_receipts(anonymous_fill(standardize_receipts(receipts)))
-    rules = domain_violations(latest).where(F.col("rule") != "customer")
+    store_keys = stores.select("store_id", F.lit(True).alias("_store_ok")).dropDuplicates(["store_id"])
+    product_keys = products.select("product_id", F.lit(True).alias("_product_ok")).dropDuplicates(["product_id"])
+    customer_keys = customers.select("customer_id", F.lit(True).alias("_customer_ok")).dropDuplicates(["customer_id"])
+    joined = (latest.join(store_keys, "store_id", "left").join(product_keys, "product_id", "left")
+              .join(customer_keys, "customer_id", "left"))
     disc, total = money.line_amount_cents(F.col("unit_price"), F.col("quantity"), F.col("discount_percent"))
-    amounts_off = latest.where(
-        ~F.coalesce((money.cents(F.col("discount_amount")) == disc) & (money.cents(F.col("total_amount")) == total),
-                    F.lit(False))).select("transaction_id", "landed_at", F.lit("amounts").alias("rule"))
-    store_keys = stores.select(F.col("store_id"))
-    product_keys = products.select(F.col("product_id"))
-    unknown_store = latest.join(store_keys, "store_id", "left_anti").select(
-        "transaction_id", "landed_at", F.lit("store").alias("rule"))
-    unknown_product = latest.join(product_keys, "product_id", "left_anti").select(
-        "transaction_id", "landed_at", F.lit("product").alias("rule"))
-    problems = rules.unionByName(amounts_off).unionByName(unknown_store).unionByName(unknown_product)
-    rejects = (problems.groupBy("transaction_id", "landed_at")
-               .agg(F.sort_array(F.collect_set("rule")).alias("reasons")))
-    known = customers.select("customer_id", F.lit(True).alias("customer_known"))
-    clean = (latest.join(rejects.select("transaction_id"), "transaction_id", "left_anti")
-             .join(known, "customer_id", "left")
-             .select(*RECEIPT_COLUMNS, F.coalesce(F.col("customer_known"), F.lit(False)).alias("customer_known")))
+    amounts_ok = F.coalesce((money.cents(F.col("discount_amount")) == disc)
+                            & (money.cents(F.col("total_amount")) == total), F.lit(False))
+    extra = F.array(F.when(~amounts_ok, F.lit("amounts")),
+                    F.when(F.col("_store_ok").isNull(), F.lit("store")),
+                    F.when(F.col("_product_ok").isNull(), F.lit("product")))
+    reasons = F.array_sort(F.concat(F.filter(broken_rules(), lambda r: r != "customer"),
+                                    F.filter(extra, lambda r: r.isNotNull())))
+    flagged = joined.select(*RECEIPT_COLUMNS, F.col("_customer_ok").isNotNull().alias("customer_known"),
+                            reasons.alias("reasons")).checkpoint()
+    clean = flagged.where(F.size("reasons") == 0).drop("reasons")
+    rejects = flagged.where(F.size("reasons") > 0).drop("customer_known")
     return clean, rejects

@@ -136,3 +136,14 @@ def quarantine(classified: DataFrame) -> DataFrame:
 
 def clean_rows(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNull()).drop("reason", "line")
+
+
+# Reference semantics of the header check, for DuckDB.
+HEADER_CHECK_SQL = f"""
+SELECT file_name,
+       coalesce(max(CASE WHEN line_no = 1 THEN
+         regexp_replace(regexp_replace(line, '\\r$', ''), '^{BOM}', '') = '{SALES_HEADER}' END), false) AS header_ok,
+       coalesce(max(CASE WHEN line_no = 1 THEN starts_with(line, '{BOM}') END), false) AS has_bom,
+       CAST(count(*) FILTER (WHERE line_no > 1) AS BIGINT) AS data_lines
+FROM upload_lines GROUP BY file_name
+"""
