@@ -27,8 +27,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def run_id() -> str:
-    """Unique, time-ordered id of one run of a job."""
-    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:10]}"
+    """Unique id of one run of a job; ids sort in the order the runs started."""
+    now = time.time_ns()
+    return f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime(now // 10**9))}{now % 10**9:09d}-{uuid.uuid4().hex[:8]}"
 
 
 def job_folder(spark: SparkSession, job: str) -> str:
