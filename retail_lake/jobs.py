@@ -30,8 +30,18 @@ def _receipts(spark: SparkSession, root: str) -> DataFrame:
     return read_raw(spark, root, "receipts").select(*RECEIPT_COLUMNS)
 
 
-def _latest_receipts(spark: SparkSession, root: str) -> DataFrame:
-    return dedup.dedup_receipts(_receipts(spark, root))
+def _latest_receipts(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Latest-landed row per transaction id, carrying only ``columns`` (all when none are named).
+
+    Naming the columns a job needs lets the Parquet scan read just those; rows
+    tied on landed_at may then be told apart by fewer columns, which the
+    deduplication rule allows (any one of the tied rows).
+    """
+    receipts = _receipts(spark, root)
+    if columns:
+        keep = ["transaction_id", "landed_at"] + [c for c in columns if c not in ("transaction_id", "landed_at")]
+        return dedup.latest_per_key(receipts.select(*keep), "transaction_id", "landed_at")
+    return dedup.dedup_receipts(receipts)
 
 
 def _masters(spark: SparkSession, root: str):
@@ -183,79 +193,94 @@ def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
 # Revenue breakdowns --------------------------------------------------------
 
 def daily_store_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.daily_store_revenue(_latest_receipts(spark, root))
+    latest = _latest_receipts(spark, root, "store_id", "transaction_date", "quantity", "total_amount")
+    return revenue.daily_store_revenue(latest)
 
 
 def monthly_brand_category_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.monthly_brand_category_revenue(_latest_receipts(spark, root), read_raw(spark, root, "products"))
+    latest = _latest_receipts(spark, root, "transaction_date", "product_id", "quantity", "total_amount")
+    return revenue.monthly_brand_category_revenue(latest, read_raw(spark, root, "products"))
 
 
 def store_type_city_rollup(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.store_type_city_rollup(_latest_receipts(spark, root), read_raw(spark, root, "stores"))
+    latest = _latest_receipts(spark, root, "store_id", "total_amount")
+    return revenue.store_type_city_rollup(latest, read_raw(spark, root, "stores"))
 
 
 def product_margin_by_brand(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.product_margin_by_brand(_latest_receipts(spark, root), read_raw(spark, root, "products"))
+    latest = _latest_receipts(spark, root, "product_id", "quantity", "total_amount")
+    return revenue.product_margin_by_brand(latest, read_raw(spark, root, "products"))
 
 
 def discount_month_effect(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.discount_month_effect(_latest_receipts(spark, root))
+    latest = _latest_receipts(spark, root, "transaction_date", "discount_percent", "total_amount")
+    return revenue.discount_month_effect(latest)
 
 
 def weekend_quantity_profile(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.weekend_quantity_profile(_latest_receipts(spark, root))
+    return revenue.weekend_quantity_profile(_latest_receipts(spark, root, "transaction_date", "quantity"))
 
 
 def payment_channel_mix(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.payment_channel_mix(_latest_receipts(spark, root))
+    latest = _latest_receipts(spark, root, "payment_method", "channel", "total_amount")
+    return revenue.payment_channel_mix(latest)
 
 
 def segment_loyalty_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.segment_loyalty_revenue(_latest_receipts(spark, root), read_raw(spark, root, "shoppers"))
+    latest = _latest_receipts(spark, root, "customer_id", "total_amount")
+    return revenue.segment_loyalty_revenue(latest, read_raw(spark, root, "shoppers"))
 
 
 def hourly_traffic_profile(spark: SparkSession, root: str) -> DataFrame:
-    return revenue.hourly_traffic_profile(_latest_receipts(spark, root))
+    latest = _latest_receipts(spark, root, "transaction_date", "transaction_time", "total_amount")
+    return revenue.hourly_traffic_profile(latest)
 
 
 # Customers -----------------------------------------------------------------
 
 def customer_rfm(spark: SparkSession, root: str) -> DataFrame:
-    return customers.customer_rfm(_latest_receipts(spark, root), read_raw(spark, root, "shoppers"))
+    latest = _latest_receipts(spark, root, "customer_id", "transaction_date", "total_amount")
+    return customers.customer_rfm(latest, read_raw(spark, root, "shoppers"))
 
 
 def top_customers_by_spend(spark: SparkSession, root: str) -> DataFrame:
-    return customers.top_customers_by_spend(_latest_receipts(spark, root))
+    return customers.top_customers_by_spend(_latest_receipts(spark, root, "customer_id", "total_amount"))
 
 
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
-    return customers.cohort_retention(_latest_receipts(spark, root))
+    return customers.cohort_retention(_latest_receipts(spark, root, "customer_id", "transaction_date"))
 
 
 def new_vs_returning_monthly(spark: SparkSession, root: str) -> DataFrame:
-    return customers.new_vs_returning_monthly(_latest_receipts(spark, root))
+    latest = _latest_receipts(spark, root, "customer_id", "transaction_date")
+    return customers.new_vs_returning_monthly(latest)
 
 
 # Stores --------------------------------------------------------------------
 
 def top_products_per_store(spark: SparkSession, root: str) -> DataFrame:
-    return store_trends.top_products_per_store(_latest_receipts(spark, root))
+    latest = _latest_receipts(spark, root, "store_id", "product_id", "quantity")
+    return store_trends.top_products_per_store(latest)
 
 
 def store_rank_in_city(spark: SparkSession, root: str) -> DataFrame:
-    return store_trends.store_rank_in_city(_latest_receipts(spark, root), read_raw(spark, root, "stores"))
+    latest = _latest_receipts(spark, root, "store_id", "transaction_date", "total_amount")
+    return store_trends.store_rank_in_city(latest, read_raw(spark, root, "stores"))
 
 
 def store_running_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return store_trends.store_running_revenue(_latest_receipts(spark, root))
+    latest = _latest_receipts(spark, root, "store_id", "transaction_date", "total_amount")
+    return store_trends.store_running_revenue(latest)
 
 
 def store_7day_moving_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return store_trends.store_7day_moving_revenue(_latest_receipts(spark, root))
+    latest = _latest_receipts(spark, root, "store_id", "transaction_date", "total_amount")
+    return store_trends.store_7day_moving_revenue(latest)
 
 
 def store_yoy_monthly_growth(spark: SparkSession, root: str) -> DataFrame:
-    return store_trends.store_yoy_monthly_growth(_latest_receipts(spark, root))
+    latest = _latest_receipts(spark, root, "store_id", "transaction_date", "total_amount")
+    return store_trends.store_yoy_monthly_growth(latest)
 
 
 # Sketches and samples ------------------------------------------------------
@@ -265,7 +290,7 @@ def approx_distinct_customers_store_day(spark: SparkSession, root: str) -> DataF
 
 
 def approx_basket_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return sketches.approx_basket_quantiles(_latest_receipts(spark, root))
+    return sketches.approx_basket_quantiles(_latest_receipts(spark, root, "store_id", "total_amount"))
 
 
 def approx_heavy_hitter_products(spark: SparkSession, root: str) -> DataFrame:
@@ -281,7 +306,7 @@ def stratified_receipt_sample(spark: SparkSession, root: str, fraction: float =
 
 
 def product_customer_affinity(spark: SparkSession, root: str) -> DataFrame:
-    return affinity.product_affinity(_latest_receipts(spark, root))
+    return affinity.product_affinity(_latest_receipts(spark, root, "customer_id", "product_id"))
 
 
 # Lookups and draws ---------------------------------------------------------
@@ -458,11 +483,13 @@ def synth_sales(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
 # Models --------------------------------------------------------------------
 
 def customer_kmeans_segments(spark: SparkSession, root: str) -> DataFrame:
-    return models.customer_segments(_latest_receipts(spark, root), read_raw(spark, root, "shoppers"))
+    latest = _latest_receipts(spark, root, "customer_id", "transaction_date", "total_amount")
+    return models.customer_segments(latest, read_raw(spark, root, "shoppers"))
 
 
 def store_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return models.store_revenue_forecast(_latest_receipts(spark, root), read_raw(spark, root, "stores"))
+    latest = _latest_receipts(spark, root, "store_id", "transaction_date", "total_amount")
+    return models.store_revenue_forecast(latest, read_raw(spark, root, "stores"))
 
 
 TABLE_PREVIEW_SQL = """
