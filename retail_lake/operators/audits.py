@@ -99,8 +99,8 @@ def amount_mismatches(receipts: DataFrame) -> DataFrame:
             .where("_differs").drop("_differs"))
 
 
-def broken_rules():
-    """ARRAY<STRING> of the domain rules a sales row breaks (exact comparisons)."""
+def rule_checks():
+    """ARRAY<STRING> with each rule's name where the row breaks it and NULL where it holds."""
     d = F.col("transaction_date")
     t = F.col("transaction_time")
     hour = F.substring(t, 1, 2).try_cast("int")
@@ -117,12 +117,22 @@ def broken_rules():
         ("channel", ~F.coalesce(F.col("channel").isin(*CHANNELS), F.lit(False))),
         ("customer", F.col("customer_id").isNull() | (F.col("customer_id") == "")),
     ]
-    return F.filter(F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]), lambda x: x.isNotNull())
+    return F.array(*[F.when(cond, F.lit(name)) for name, cond in rules])
+
+
+def broken_rules():
+    """ARRAY<STRING> of the domain rules a sales row breaks (exact comparisons)."""
+    return F.array_except(rule_checks(), F.array(F.lit(None).cast("string")))
 
 
 def domain_violations(receipts: DataFrame) -> DataFrame:
-    """One row per (sales row, broken domain rule)."""
-    return receipts.select("transaction_id", "landed_at", F.explode(broken_rules()).alias("rule"))
+    """One row per (sales row, broken domain rule).
+
+    The checks are exploded and the passing ones filtered out afterwards, so
+    the whole step stays in generated code (no lambda functions per row).
+    """
+    return (receipts.select("transaction_id", "landed_at", F.explode(rule_checks()).alias("rule"))
+            .where(F.col("rule").isNotNull()))
 
 
 def unit_price_mismatch(receipts: DataFrame, products: DataFrame) -> DataFrame:

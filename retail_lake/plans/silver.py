@@ -39,8 +39,8 @@ def silver_receipts(receipts: DataFrame, stores: DataFrame, products: DataFrame,
     extra = F.array(F.when(~amounts_ok, F.lit("amounts")),
                     F.when(F.col("_store_ok").isNull(), F.lit("store")),
                     F.when(F.col("_product_ok").isNull(), F.lit("product")))
-    reasons = F.array_sort(F.concat(F.filter(broken_rules(), lambda r: r != "customer"),
-                                    F.filter(extra, lambda r: r.isNotNull())))
+    reasons = F.array_sort(F.array_except(F.concat(broken_rules(), extra),
+                                          F.array(F.lit("customer"), F.lit(None).cast("string"))))
     flagged = joined.select(*RECEIPT_COLUMNS, F.col("_customer_ok").isNotNull().alias("customer_known"),
                             reasons.alias("reasons")).checkpoint()
     clean = flagged.where(F.size("reasons") == 0).drop("reasons")

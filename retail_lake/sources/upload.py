@@ -3,7 +3,8 @@
 The files arrive as lines (file name, line number, text, landing time).  This
 module checks each file's header and parses the data lines into typed sales
 rows, entirely with built-in expressions: a regular expression splits a line
-into fields, ``transform`` unquotes them, and strict patterns guard each cast.
+into fields, each of the 13 fields is unquoted, and strict patterns guard each
+cast.
 """
 
 from __future__ import annotations
@@ -34,16 +35,21 @@ def strip_cr(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """ARRAY<STRING> of the line's fields, unquoted; empty fields become NULL."""
-    raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 0)
+    """ARRAY<STRING> of the line's raw fields (still quoted)."""
+    return F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 0)
 
-    def unquote(f: Column) -> Column:
-        body = F.regexp_extract(f, _QUOTED, 1)
-        tail = F.regexp_extract(f, _QUOTED, 2)
-        value = F.when(f.startswith('"'), F.concat(F.replace(body, F.lit('""'), F.lit('"')), tail)).otherwise(f)
-        return F.nullif(value, F.lit(""))
 
-    return F.transform(raw, unquote)
+def unquote(f: Column) -> Column:
+    """A raw field's value: quotes removed and doubled quotes undone; empty becomes NULL."""
+    body = F.regexp_extract(f, _QUOTED, 1)
+    tail = F.regexp_extract(f, _QUOTED, 2)
+    value = F.when(f.startswith('"'), F.concat(F.replace(body, F.lit('""'), F.lit('"')), tail)).otherwise(f)
+    return F.nullif(value, F.lit(""))
+
+
+def field(i: int) -> Column:
+    """Value of field ``i`` (1-based) of ``_fields``; NULL when the line is shorter."""
+    return unquote(F.try_element_at(F.col("_fields"), F.lit(i)))
 
 
 def _typed(text: Column, dtype: str) -> Column:
@@ -69,13 +75,13 @@ def typed_columns():
     """Typed sales columns from ``_fields`` (missing fields NULL, extra dropped)."""
     cols = []
     for i, (name, dtype) in enumerate(_field_types(), start=1):
-        cols.append(_typed(F.try_element_at(F.col("_fields"), F.lit(i)), dtype).alias(name))
+        cols.append(_typed(field(i), dtype).alias(name))
     return cols
 
 
 def unparseable(i: int, dtype: str) -> Column:
     """True when field ``i`` is present and non-empty but fails its type."""
-    text = F.try_element_at(F.col("_fields"), F.lit(i))
+    text = field(i)
     return text.isNotNull() & _typed(text, dtype).isNull() if dtype != "string" else F.lit(False)
 
 
