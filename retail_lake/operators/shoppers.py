@@ -86,31 +86,30 @@ def email_links(customers: DataFrame, changes: DataFrame) -> DataFrame:
     return both.where(F.col("email").contains("@") & F.col("customer_id").isNotNull()).distinct()
 
 
-def households(customers: DataFrame, changes: DataFrame, checkpoint_every: int = 2,
-               max_rounds: int = 10_000) -> DataFrame:
+def households(customers: DataFrame, changes: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """Connected components of customers linked by shared e-mails.
 
     Labels start as each customer's own id and repeatedly take the smallest
     label reachable through one e-mail, until no label changes; the final
     label is the smallest customer id of the group.  Each round is two
     partially aggregated ``min`` steps, so an address shared by very many
-    customers costs one partial row per task.  Lineage is cut with
-    ``checkpoint()`` every few rounds.
+    customers costs one partial row per task.  Every round's labels are
+    checkpointed to the session's checkpoint folder, which cuts the lineage
+    and lets a lost executor's work be redone from the last round.
     """
     nodes = (customers.select("customer_id").unionByName(changes.select("customer_id"))
              .where(F.col("customer_id").isNotNull()).distinct())
     edges = email_links(customers, changes).checkpoint()
     labels = nodes.select("customer_id", F.col("customer_id").alias("label")).checkpoint()
-    for round_no in range(1, max_rounds + 1):
-        by_email = (edges.join(labels, "customer_id").groupBy("email").agg(F.min("label").alias("label")))
-        reached = (edges.join(by_email, "email").groupBy("customer_id").agg(F.min("label").alias("reached")))
+    for _ in range(max_rounds):
+        by_email = edges.join(labels, "customer_id").groupBy("email").agg(F.min("label").alias("label"))
+        reached = edges.join(by_email, "email").groupBy("customer_id").agg(F.min("label").alias("reached"))
         updated = (labels.join(reached, "customer_id", "left")
                    .select("customer_id", F.least("label", F.coalesce("reached", "label")).alias("label"),
-                           (F.col("reached") < F.col("label")).alias("_changed")))
-        updated = updated.checkpoint() if round_no % checkpoint_every == 0 else updated.cache()
-        changed = updated.where("_changed").limit(1).count()
+                           F.coalesce(F.col("reached") < F.col("label"), F.lit(False)).alias("_changed"))
+                   .checkpoint())
         labels = updated.drop("_changed")
-        if changed == 0:
+        if updated.where("_changed").limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"household labels did not settle within {max_rounds} rounds")
