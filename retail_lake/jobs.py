@@ -51,6 +51,7 @@ def _masters(spark: SparkSession, root: str):
 # Row rules -----------------------------------------------------------------
 
 def active_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Keys of active stores, products and customers: the pools sales may refer to."""
     stores, products, shoppers = _masters(spark, root)
     parts = [rules.active_keys(stores, "store_id").selectExpr("'store' AS entity", "key"),
              rules.active_keys(products, "product_id").selectExpr("'product' AS entity", "key"),
@@ -59,179 +60,216 @@ def active_keys(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shopper_age_clamp(spark: SparkSession, root: str) -> DataFrame:
+    """Customer ages truncated and clamped into 18..75 (NULL stays NULL)."""
     return rules.clamp_age(read_raw(spark, root, "shoppers")).select("customer_id", "age")
 
 
 def shopper_age_segment(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's segment derived from the stored age, without clamping."""
     return rules.age_segment(read_raw(spark, root, "shoppers")).select("customer_id", "age", "customer_segment")
 
 
 def product_pricing(spark: SparkSession, root: str) -> DataFrame:
+    """Prices from the base price: premium brands marked up by half, cost at 60% of the unrounded price."""
     return rules.product_pricing(read_raw(spark, root, "products")).select("product_id", "brand", "price", "cost")
 
 
 def receipt_line_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Discount and total of every sale recomputed exactly in cents."""
     return rules.line_amounts(_receipts(spark, root)).select(
         "transaction_id", "landed_at", "unit_price", "quantity", "discount_percent",
         "discount_amount", "total_amount")
 
 
 def receipt_anonymous_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Sales with a NULL or empty customer id marked ANONYMOUS."""
     return rules.anonymous_fill(_receipts(spark, root))
 
 
 def receipt_calendar_flags(spark: SparkSession, root: str) -> DataFrame:
+    """Weekend and sale-month flags of every sale."""
     return rules.calendar_flags(_receipts(spark, root)).select(
         "transaction_id", "landed_at", "transaction_date", "is_weekend", "is_sale_month")
 
 
 def receipts_standardize(spark: SparkSession, root: str) -> DataFrame:
+    """Sales with trimmed upper-case ids and canonical payment and channel spellings."""
     return rules.standardize_receipts(_receipts(spark, root))
 
 
 def lineage_columns_stamp(spark: SparkSession, root: str, at: str = "2025-04-30 00:00:00",
                           source_file: str = "receipts.csv") -> DataFrame:
+    """Every sale stamped with an ingestion time and a source file name."""
     return rules.lineage_columns(_receipts(spark, root), source_file, at)
 
 
 # Profiles and summaries ----------------------------------------------------
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row count of each raw table."""
     return quality.table_row_counts({t: read_raw(spark, root, t) for t in RAW_TABLE_NAMES})
 
 
 def null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Missing values per column of the sales table, with their share of rows."""
     return quality.null_profile(_receipts(spark, root))
 
 
 def key_cardinality(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct values of each id-like sales column, NULL counting as a value."""
     return quality.key_cardinality(_receipts(spark, root))
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """One advisory profile of the four raw tables: rows, missing values, id cardinality."""
     tables = {t: read_raw(spark, root, t) for t in MASTER_TABLES}
     tables["receipts"] = _receipts(spark, root)
     return quality.quality_reports(tables)
 
 
 def sales_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One-row sales summary: date range, distinct stores, products, customers, revenue, mean sale."""
     return summaries.sales_summary(_receipts(spark, root))
 
 
 def revenue_discount_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One-row summary of sales, revenue, dates, rounded mean sale and discounted share."""
     return summaries.revenue_discount_summary(_receipts(spark, root))
 
 
 def store_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Stores, active stores and distinct towns."""
     return summaries.store_summary(read_raw(spark, root, "stores"))
 
 
 def product_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Products, active products, distinct brands and categories."""
     return summaries.product_summary(read_raw(spark, root, "products"))
 
 
 def customer_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Customers, active customers and loyalty members."""
     return summaries.customer_summary(read_raw(spark, root, "shoppers"))
 
 
 def table_preview(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """First ``n`` receipts by (transaction_id, landed_at), NULLs first: a top-n, not a sort of the table."""
-    return _receipts(spark, root).orderBy(F.col("transaction_id").asc_nulls_first(),
-                                          F.col("landed_at").asc_nulls_first()).limit(n)
+    return summaries.table_preview(_receipts(spark, root), n, ["transaction_id", "landed_at"])
 
 
 # Deduplication and audits --------------------------------------------------
 
 def duplicate_receipts_report(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions delivered more than once: copies, distinct versions, first and last landing."""
     return dedup.duplicate_receipts(_receipts(spark, root))
 
 
 def orphan_key_report(spark: SparkSession, root: str) -> DataFrame:
+    """Sales ids without a master row, with their rows and revenue."""
     return audits.orphan_keys(_receipts(spark, root), *_masters(spark, root))
 
 
 def inactive_entity_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sales booked against stores, products or customers marked inactive."""
     return audits.inactive_entity_sales(_receipts(spark, root), *_masters(spark, root))
 
 
 def sales_before_start(spark: SparkSession, root: str) -> DataFrame:
+    """Sales dated before their store opened, product launched or customer registered."""
     return audits.sales_before_start(_receipts(spark, root), *_masters(spark, root))
 
 
 def amount_consistency_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Sales whose stored discount or total differs from the exact recomputation."""
     return audits.amount_mismatches(_receipts(spark, root))
 
 
 def receipt_domain_check(spark: SparkSession, root: str) -> DataFrame:
+    """Every broken value-domain rule of every sale, one row each."""
     return audits.domain_violations(_receipts(spark, root))
 
 
 def unit_price_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Sales whose unit price is a cent or more off their product's list price."""
     return audits.unit_price_mismatch(_receipts(spark, root), read_raw(spark, root, "products"))
 
 
 def product_cost_check(spark: SparkSession, root: str) -> DataFrame:
+    """Products whose cost exceeds the price or is not 60% of it within a cent."""
     return audits.product_cost_problems(read_raw(spark, root, "products"))
 
 
 def store_area_category_check(spark: SparkSession, root: str) -> DataFrame:
+    """Stores whose floor area does not fit their size category."""
     return audits.store_area_problems(read_raw(spark, root, "stores"))
 
 
 def segment_age_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose stored segment disagrees with their age."""
     return audits.segment_mismatches(read_raw(spark, root, "shoppers"))
 
 
 def shopper_email_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """E-mail addresses shared by several customers, ignoring case and spaces."""
     return audits.shared_emails(read_raw(spark, root, "shoppers"))
 
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC landing day: rows, late rows, greatest lag and undated rows."""
     return audits.late_arrivals(_receipts(spark, root))
 
 
 # Revenue breakdowns --------------------------------------------------------
 
 def daily_store_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Sales, units and revenue per store and day, over deduplicated sales."""
     latest = _latest_receipts(spark, root, "store_id", "transaction_date", "quantity", "total_amount")
     return revenue.daily_store_revenue(latest)
 
 
 def monthly_brand_category_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Sales, units and revenue per month, brand and category."""
     latest = _latest_receipts(spark, root, "transaction_date", "product_id", "quantity", "total_amount")
     return revenue.monthly_brand_category_revenue(latest, read_raw(spark, root, "products"))
 
 
 def store_type_city_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue by store type and town, with per-type subtotals and a grand total."""
     latest = _latest_receipts(spark, root, "store_id", "total_amount")
     return revenue.store_type_city_rollup(latest, read_raw(spark, root, "stores"))
 
 
 def product_margin_by_brand(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, cost of goods and gross margin per brand."""
     latest = _latest_receipts(spark, root, "product_id", "quantity", "total_amount")
     return revenue.product_margin_by_brand(latest, read_raw(spark, root, "products"))
 
 
 def discount_month_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Discounting and revenue per calendar month."""
     latest = _latest_receipts(spark, root, "transaction_date", "discount_percent", "total_amount")
     return revenue.discount_month_effect(latest)
 
 
 def weekend_quantity_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Distribution of units per sale on weekends and weekdays."""
     return revenue.weekend_quantity_profile(_latest_receipts(spark, root, "transaction_date", "quantity"))
 
 
 def payment_channel_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Sales, revenue and share per payment method and channel."""
     latest = _latest_receipts(spark, root, "payment_method", "channel", "total_amount")
     return revenue.payment_channel_mix(latest)
 
 
 def segment_loyalty_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and customers per segment and loyalty membership, anonymous sales apart."""
     latest = _latest_receipts(spark, root, "customer_id", "total_amount")
     return revenue.segment_loyalty_revenue(latest, read_raw(spark, root, "shoppers"))
 
 
 def hourly_traffic_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Sales and revenue per weekday and hour."""
     latest = _latest_receipts(spark, root, "transaction_date", "transaction_time", "total_amount")
     return revenue.hourly_traffic_profile(latest)
 
@@ -239,19 +277,23 @@ def hourly_traffic_profile(spark: SparkSession, root: str) -> DataFrame:
 # Customers -----------------------------------------------------------------
 
 def customer_rfm(spark: SparkSession, root: str) -> DataFrame:
+    """Recency, frequency and monetary value of every known customer who bought."""
     latest = _latest_receipts(spark, root, "customer_id", "transaction_date", "total_amount")
     return customers.customer_rfm(latest, read_raw(spark, root, "shoppers"))
 
 
 def top_customers_by_spend(spark: SparkSession, root: str) -> DataFrame:
+    """The 100 customers who spent the most."""
     return customers.top_customers_by_spend(_latest_receipts(spark, root, "customer_id", "total_amount"))
 
 
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each first-purchase cohort buying again in each later month."""
     return customers.cohort_retention(_latest_receipts(spark, root, "customer_id", "transaction_date"))
 
 
 def new_vs_returning_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """First-time and returning buyers per month, with anonymous sales."""
     latest = _latest_receipts(spark, root, "customer_id", "transaction_date")
     return customers.new_vs_returning_monthly(latest)
 
@@ -259,26 +301,31 @@ def new_vs_returning_monthly(spark: SparkSession, root: str) -> DataFrame:
 # Stores --------------------------------------------------------------------
 
 def top_products_per_store(spark: SparkSession, root: str) -> DataFrame:
+    """Each store's three best-selling products by units."""
     latest = _latest_receipts(spark, root, "store_id", "product_id", "quantity")
     return store_trends.top_products_per_store(latest)
 
 
 def store_rank_in_city(spark: SparkSession, root: str) -> DataFrame:
+    """Stores ranked within their town by 2024 revenue."""
     latest = _latest_receipts(spark, root, "store_id", "transaction_date", "total_amount")
     return store_trends.store_rank_in_city(latest, read_raw(spark, root, "stores"))
 
 
 def store_running_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Each store's cumulative revenue by day."""
     latest = _latest_receipts(spark, root, "store_id", "transaction_date", "total_amount")
     return store_trends.store_running_revenue(latest)
 
 
 def store_7day_moving_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Each store's revenue over the seven days ending on each day it sold."""
     latest = _latest_receipts(spark, root, "store_id", "transaction_date", "total_amount")
     return store_trends.store_7day_moving_revenue(latest)
 
 
 def store_yoy_monthly_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Each store's 2024 monthly revenue against the same month of 2023."""
     latest = _latest_receipts(spark, root, "store_id", "transaction_date", "total_amount")
     return store_trends.store_yoy_monthly_growth(latest)
 
@@ -286,26 +333,32 @@ def store_yoy_monthly_growth(spark: SparkSession, root: str) -> DataFrame:
 # Sketches and samples ------------------------------------------------------
 
 def approx_distinct_customers_store_day(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct customers per store and day."""
     return sketches.approx_distinct_customers(_receipts(spark, root))
 
 
 def approx_basket_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Median and 90th percentile of sale value per store, from quantile summaries."""
     return sketches.approx_basket_quantiles(_latest_receipts(spark, root, "store_id", "total_amount"))
 
 
 def approx_heavy_hitter_products(spark: SparkSession, root: str) -> DataFrame:
+    """Products with at least 1% of all units sold."""
     return sketches.heavy_hitter_products(_receipts(spark, root))
 
 
 def approx_key_cardinality(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct values of each id-like sales column, estimated with HyperLogLog++."""
     return sketches.approx_key_cardinality(_receipts(spark, root))
 
 
 def stratified_receipt_sample(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """A repeatable 1% sample of sales within each store."""
     return sketches.sample_receipts(_receipts(spark, root), fraction, seed)
 
 
 def product_customer_affinity(spark: SparkSession, root: str) -> DataFrame:
+    """The 1000 product pairs bought by the most common customers."""
     return affinity.product_affinity(_latest_receipts(spark, root, "customer_id", "product_id"))
 
 
@@ -339,16 +392,19 @@ def weighted_assign(spark: SparkSession, root: str, seed: int = 42) -> DataFrame
 # Customer master -----------------------------------------------------------
 
 def shopper_changes_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Customer master with the change feed applied, stored as customers_current."""
     merged = shoppers.merge_changes(read_raw(spark, root, "shoppers"), read_raw(spark, root, "shopper_updates"))
     return catalog.table_overwrite(merged, "customers_current", tables_root(spark))
 
 
 def shopper_history_scd2(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's versions with the change interval they held, stored as customers_history."""
     history = shoppers.version_history(read_raw(spark, root, "shoppers"), read_raw(spark, root, "shopper_updates"))
     return catalog.table_overwrite(history, "customers_history", tables_root(spark))
 
 
 def household_linking(spark: SparkSession, root: str) -> DataFrame:
+    """Households of customers linked by shared e-mails, directly or through chains."""
     return shoppers.households(read_raw(spark, root, "shoppers"), read_raw(spark, root, "shopper_updates"))
 
 
@@ -368,26 +424,31 @@ def _typed_inputs(spark: SparkSession, root: str) -> dict:
 
 
 def bronze_ingest_all(spark: SparkSession, root: str, at: str = INGEST_AT) -> DataFrame:
+    """Full bronze ingestion of the four raw tables; returns the ingestion report."""
     return bronze.bronze_ingest(_typed_inputs(spark, root), tables_root(spark), "bronze_", at)
 
 
 def dimension_table_overwrite(spark: SparkSession, root: str) -> DataFrame:
+    """Replace bronze_stores with the store master and read it back."""
     stores = bronze.conform(read_raw(spark, root, "stores"), schemas.STORES)
     return catalog.table_overwrite(stores, "bronze_stores", tables_root(spark))
 
 
 def receipts_partitioned_overwrite(spark: SparkSession, root: str) -> DataFrame:
+    """Replace bronze_receipts, one folder per sale day, and read it back."""
     stored = catalog.table_overwrite_partitioned(_receipts(spark, root), "bronze_receipts", tables_root(spark))
     return stored.select(*RECEIPT_COLUMNS)
 
 
 def receipts_csv_export(spark: SparkSession, root: str) -> DataFrame:
+    """Export sales as headered CSV and read them back with the fixed schema."""
     folder = job_folder(spark, "receipts_csv")
     csv.csv_export(_receipts(spark, root), folder)
     return csv.read_export(spark, folder, schemas.RECEIPTS)
 
 
 def receipt_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Latest-landed version of each transaction, stored by day as receipts_latest."""
     latest = _latest_receipts(spark, root)
     stored = catalog.table_overwrite_partitioned(latest, "receipts_latest", tables_root(spark))
     return stored.select(*RECEIPT_COLUMNS)
@@ -412,6 +473,7 @@ def receipts_incremental_ingest(spark: SparkSession, root: str, at: str = INGEST
 
 
 def summary_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    """Raw sales reconciled with the bronze sales table written from them."""
     bronze.bronze_ingest({"receipts": (read_raw(spark, root, "receipts"), schemas.RECEIPTS)},
                          tables_root(spark), "bronze_", INGEST_AT)
     return summaries.summary_reconcile(_receipts(spark, root), spark.table("bronze_receipts"))
@@ -420,25 +482,30 @@ def summary_reconcile(spark: SparkSession, root: str) -> DataFrame:
 # Landed files --------------------------------------------------------------
 
 def upload_csv_typed_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Landed CSV lines parsed into typed sales rows."""
     return upload_plan.typed_lines(read_raw(spark, root, "upload_lines"))
 
 
 def upload_header_check(spark: SparkSession, root: str) -> DataFrame:
+    """Header check of every landed sales file."""
     return upload_plan.header_report(read_raw(spark, root, "upload_lines"))
 
 
 def upload_csv_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Landed lines split into clean rows and a quarantine with one reason each."""
     clean, quarantined = upload_plan.parse_uploads(read_raw(spark, root, "upload_lines"))
     catalog.table_overwrite(clean, "upload_clean", tables_root(spark))
     return catalog.table_overwrite(quarantined, "upload_quarantine", tables_root(spark))
 
 
 def upload_receipts_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed upload rows upserted into the sales table; the latest landing wins."""
     clean, _ = upload_plan.parse_uploads(read_raw(spark, root, "upload_lines"))
     return upload_plan.merge_into_table(_receipts(spark, root), clean, "bronze_receipts_merged", tables_root(spark))
 
 
 def receipts_silver_build(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned sales layer from bronze, rejects stored apart."""
     clean, rejects = silver.silver_receipts(_receipts(spark, root), *_masters(spark, root))
     catalog.table_overwrite(rejects, "silver_receipt_rejects", tables_root(spark))
     stored = catalog.table_overwrite_partitioned(clean, "silver_receipts", tables_root(spark))
@@ -483,11 +550,13 @@ def synth_sales(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
 # Models --------------------------------------------------------------------
 
 def customer_kmeans_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Behavioural customer segments by k-means on recency, frequency, spend and age."""
     latest = _latest_receipts(spark, root, "customer_id", "transaction_date", "total_amount")
     return models.customer_segments(latest, read_raw(spark, root, "shoppers"))
 
 
 def store_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Daily revenue forecast per store for the next 28 days."""
     latest = _latest_receipts(spark, root, "store_id", "transaction_date", "total_amount")
     return models.store_revenue_forecast(latest, read_raw(spark, root, "stores"))
 

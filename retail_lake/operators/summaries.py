@@ -47,6 +47,17 @@ def revenue_discount_summary(sales: DataFrame) -> DataFrame:
     )
 
 
+def table_preview(df: DataFrame, n: int = 5, order_by=None) -> DataFrame:
+    """The first ``n`` rows in ``order_by`` order (NULLs first), or any ``n`` rows without an order.
+
+    With an order this is a top-n: each task keeps its own first ``n`` rows
+    and only those are merged, so the table is never sorted as a whole.
+    """
+    if not order_by:
+        return df.limit(n)
+    return df.orderBy(*[F.col(c).asc_nulls_first() for c in order_by]).limit(n)
+
+
 def store_summary(stores: DataFrame) -> DataFrame:
     return stores.agg(
         F.count(F.lit(1)).alias("records"),
