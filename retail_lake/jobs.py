@@ -493,7 +493,7 @@ def upload_header_check(spark: SparkSession, root: str) -> DataFrame:
 
 def upload_csv_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Landed lines split into clean rows and a quarantine with one reason each."""
-    clean, quarantined = upload_plan.parse_uploads(read_raw(spark, root, "upload_lines"))
+    clean, quarantined = upload_plan.parse_uploads(read_raw(spark, root, "upload_lines"), materialize=True)
     catalog.table_overwrite(clean, "upload_clean", tables_root(spark))
     return catalog.table_overwrite(quarantined, "upload_quarantine", tables_root(spark))
 

@@ -11,14 +11,17 @@ from retail_lake.schemas import RECEIPT_COLUMNS, SALES_COLUMNS
 from retail_lake.sources import catalog, upload
 
 
-def parse_uploads(lines: DataFrame):
+def parse_uploads(lines: DataFrame, materialize: bool = False):
     """``(clean, quarantined)`` from landed lines; every data line lands in exactly one.
 
     ``clean`` carries file_name, line_no, the 13 typed sales columns and the
     file's landed_at; ``quarantined`` carries file_name, line_no, reason and
-    the line text.
+    the line text.  With ``materialize`` the classification is computed once
+    and checkpointed, for callers that store both outputs.
     """
     classified = upload.classify_lines(lines)
+    if materialize:
+        classified = classified.checkpoint()
     return upload.clean_rows(classified), upload.quarantine(classified)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from retail_lake.operators.rules import lineage_columns
 from retail_lake.schemas import CUSTOMER_COLUMNS, RECEIPT_COLUMNS
 from retail_lake.sources import upload
-from retail_lake.sources.folders import exists
+from retail_lake.sources.folders import complete_runs, exists, new_run_folder
 
 BATCH = "batch_id"
 
@@ -64,16 +64,50 @@ def _aggregate_stream(agg: DataFrame, out: str, checkpoint: str, available_now:
     return _trigger(writer, available_now, interval).start()
 
 
+def _snapshots(out: str) -> str:
+    return f"{out.rstrip('/')}_snapshots"
+
+
 def latest_records(spark: SparkSession, out: str, keys, columns) -> DataFrame:
-    """Per key, the record of the latest micro-batch (attempts of one batch are identical)."""
+    """Per key, the record of the latest micro-batch (attempts of one batch are identical).
+
+    When a snapshot made by ``compact`` exists, only the batches after it are
+    read (the batch folders before it are pruned by partition filters).
+    """
     if not exists(spark, out):
         return None
-    log = spark.read.parquet(out)
     rest = [c for c in columns if c not in keys]
+    log = spark.read.parquet(out).select(F.col(BATCH).cast("long").alias(BATCH), *keys, *rest)
+    runs = complete_runs(spark, _snapshots(out))
+    if runs:
+        snap = spark.read.parquet(runs[-1])
+        upto = snap.select(F.max(BATCH)).first()[0]
+        log = log.where(F.col(BATCH) > F.lit(upto)).unionByName(snap.select(BATCH, *keys, *rest))
     best = F.max(F.struct(F.col(BATCH), *[F.col(c) for c in rest])).alias("_r")
     return log.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest])
 
 
+def compact(spark: SparkSession, out: str, keys, columns) -> str:
+    """Fold all change records so far into a snapshot that later reads start from.
+
+    The snapshot keeps each key's latest record with its batch id; records of
+    later batches still override it.  Nothing is deleted.
+    """
+    rest = [c for c in columns if c not in keys]
+    current = spark.read.parquet(out).select(F.col(BATCH).cast("long").alias(BATCH), *keys, *rest)
+    runs = complete_runs(spark, _snapshots(out))
+    if runs:
+        snap = spark.read.parquet(runs[-1])
+        upto = snap.select(F.max(BATCH)).first()[0]
+        current = current.where(F.col(BATCH) > F.lit(upto)).unionByName(snap.select(BATCH, *keys, *rest))
+    best = F.max(F.struct(F.col(BATCH), *[F.col(c) for c in rest])).alias("_r")
+    folded = current.groupBy(*keys).agg(best).select(F.col(f"_r.{BATCH}").alias(BATCH), *keys,
+                                                     *[F.col(f"_r.{c}").alias(c) for c in rest])
+    path = new_run_folder(_snapshots(out))
+    folded.write.mode("errorifexists").parquet(path)
+    return path
+
+
 def store_day_revenue_stream(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True,
                              interval: str = "1 minute") -> StreamingQuery:
     """Running sales, units and revenue per (store_id, transaction_date) as rows arrive.
@@ -87,9 +121,12 @@ def store_day_revenue_stream(stream: DataFrame, out: str, checkpoint: str, avail
     return _aggregate_stream(agg, out, checkpoint, available_now, interval)
 
 
+STORE_DAY_KEYS = ["store_id", "transaction_date"]
+STORE_DAY_COLUMNS = ["store_id", "transaction_date", "receipts", "units", "revenue"]
+
+
 def read_store_day_revenue(spark: SparkSession, out: str) -> DataFrame:
-    return latest_records(spark, out, ["store_id", "transaction_date"],
-                          ["store_id", "transaction_date", "receipts", "units", "revenue"])
+    return latest_records(spark, out, STORE_DAY_KEYS, STORE_DAY_COLUMNS)
 
 
 def first_arrival_stream(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True,
