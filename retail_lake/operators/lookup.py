@@ -34,24 +34,26 @@ def price_lookup(sales: DataFrame, products: DataFrame):
     return priced, unmatched
 
 
-def numbered_pool(keys: DataFrame, key: str, buckets: int = 1024) -> DataFrame:
+def numbered_pool(keys: DataFrame, key: str, bucket_size: int = 1_000_000) -> DataFrame:
     """Number the distinct keys of a pool 0..n-1 without a single-task global sort.
 
-    Keys are hashed into buckets, numbered within their bucket, and shifted by
-    the sizes of the buckets before them.  Bucket sizes are one row per
-    bucket, so the offsets are a tiny aggregate.
+    Keys are hashed into buckets of about ``bucket_size`` keys, numbered within
+    their bucket, and shifted by the sizes of the buckets before them.  The
+    bucket count follows from the pool size alone, so the numbering is the
+    same on any cluster layout; bucket sizes are one row per bucket.
     """
     pool = keys.select(F.col(key).alias("key")).where(F.col("key").isNotNull()).distinct()
+    n = pool.count()
+    buckets = max(1, -(-n // bucket_size))
     pool = pool.withColumn("_bucket", F.pmod(F.xxhash64("key"), F.lit(buckets)).cast("int"))
     within = pool.withColumn("_pos", F.row_number().over(Window.partitionBy("_bucket").orderBy("key")) - 1)
     sizes = pool.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_bucket",
-        (F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-        F.sum("_size").over(Window.partitionBy()).alias("pool_size"))
+        (F.sum("_size").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"))
     return (within.join(offsets, "_bucket")
             .select("key", (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_pos")).cast("long").alias("pos"),
-                    "pool_size"))
+                    F.lit(n).cast("long").alias("pool_size")))
 
 
 def assign_foreign_keys(facts: DataFrame, pool: DataFrame, row_key: Column, out: str, seed: int = 42,
@@ -64,7 +66,8 @@ def assign_foreign_keys(facts: DataFrame, pool: DataFrame, row_key: Column, out:
     position.
     """
     # The pool size is one number; it becomes a literal of the draw.
-    size = pool.agg(F.max("pool_size").alias("n")).first()["n"] or 0
+    size = pool.select("pool_size").first()
+    size = size["pool_size"] if size else 0
     if size == 0:
         return facts.withColumn(out, F.lit(None).cast("string"))
     pos = F.pmod(hash_bits(seed, f"fk:{out}", row_key), F.lit(size))
