@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_lake.functions.calendar import is_weekend, iso_weekday, month_start
-from retail_lake.functions.text import is_known_customer
 
 VALID_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:00$"
 
@@ -117,10 +116,6 @@ def hourly_traffic_profile(sales: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("receipts"), F.sum("total_amount").alias("revenue")))
 
 
-def known_customer_sales(sales: DataFrame) -> DataFrame:
-    return sales.where(is_known_customer(F.col("customer_id")))
-
-
 DEDUP_CTE = """WITH d AS (
 SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY landed_at DESC) AS rn
                FROM receipts WHERE transaction_id IS NOT NULL) AS ranked WHERE rn = 1)
