@@ -90,3 +90,10 @@ def weighted_assign(df: DataFrame, out: str, row_key: Column, cases, seed: int =
         choice = weighted_choice(values, weights, u)
         value = choice if condition is None else F.when(condition, choice).otherwise(value)
     return df.withColumn(out, value)
+
+
+# Reference semantics of the price lookup (products listed once), for DuckDB.
+PRICE_LOOKUP_SQL = """
+SELECT r.transaction_id, r.landed_at, r.product_id, p.price AS unit_price
+FROM receipts r JOIN products p ON p.product_id = r.product_id
+"""

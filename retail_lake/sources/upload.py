@@ -48,8 +48,8 @@ def unquote(f: Column) -> Column:
 
 
 def field(i: int) -> Column:
-    """Value of field ``i`` (1-based) of ``_fields``; NULL when the line is shorter."""
-    return unquote(F.try_element_at(F.col("_fields"), F.lit(i)))
+    """Value of field ``i`` (1-based), unquoted by ``with_fields``; NULL when the line is shorter."""
+    return F.col(f"_f{i}")
 
 
 def _typed(text: Column, dtype: str) -> Column:
@@ -67,8 +67,12 @@ def _field_types():
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
-    """Add ``_text`` (line without trailing CR) and ``_fields`` (parsed raw fields)."""
-    return lines.withColumn("_text", strip_cr(F.col("line"))).withColumn("_fields", split_fields(F.col("_text")))
+    """Add ``_text`` (line without trailing CR), ``_fields`` (raw fields) and ``_f1``..``_f13`` (values)."""
+    parsed = lines.withColumn("_text", strip_cr(F.col("line"))).withColumn("_fields", split_fields(F.col("_text")))
+    # One column per field, so each field is unquoted once and the typed
+    # columns and checks below stay small enough for generated code.
+    return parsed.withColumns({f"_f{i}": unquote(F.try_element_at(F.col("_fields"), F.lit(i)))
+                               for i in range(1, len(SALES.fields) + 1)})
 
 
 def typed_columns():
