@@ -19,6 +19,7 @@ from retail_lake.plans import bronze, models, silver, synth
 from retail_lake.plans import upload as upload_plan
 from retail_lake.schemas import RECEIPT_COLUMNS
 from retail_lake.sources import catalog, csv
+from retail_lake.sources import upload as upload_source
 from retail_lake.sources.tables import read_raw
 from retail_lake.sources.workspace import checkpoint_root, job_folder
 
@@ -486,6 +487,11 @@ def upload_csv_typed_scan(spark: SparkSession, root: str) -> DataFrame:
     return upload_plan.typed_lines(read_raw(spark, root, "upload_lines"))
 
 
+def upload_late_files(spark: SparkSession, root: str) -> DataFrame:
+    """Landed sales files that arrived more than a day after the sale day in their name."""
+    return upload_source.late_files(read_raw(spark, root, "upload_lines"))
+
+
 def upload_header_check(spark: SparkSession, root: str) -> DataFrame:
     """Header check of every landed sales file."""
     return upload_plan.header_report(read_raw(spark, root, "upload_lines"))

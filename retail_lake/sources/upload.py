@@ -117,6 +117,31 @@ def header_check(lines: DataFrame) -> DataFrame:
     ))
 
 
+# Sale day in a landed file's name: ``..._<YYYYMMDD>_<batch>.csv``.
+FILE_DAY_PATTERN = r"_([0-9]{8})_[^_/]*\.csv$"
+
+
+def _utc_date(ts: Column) -> Column:
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
+def late_files(lines: DataFrame, late_after_days: int = 1) -> DataFrame:
+    """Landed files whose landing day is more than ``late_after_days`` after the sale day in their name.
+
+    One row per late file: file_name, sale_date, landed_date (UTC), delay_days
+    and data_lines.  Files whose name carries no valid day are not reported.
+    """
+    per_file = lines.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"),
+                                              F.count_if(F.col("line_no") > 1).alias("data_lines"))
+    day_text = F.regexp_extract(F.col("file_name"), FILE_DAY_PATTERN, 1)
+    sale_date = F.when(day_text != "", F.try_to_timestamp(day_text, F.lit("yyyyMMdd")).cast("date"))
+    out = per_file.select("file_name", sale_date.alias("sale_date"), _utc_date(F.col("landed_at")).alias("landed_date"),
+                          "data_lines")
+    out = out.withColumn("delay_days", F.datediff("landed_date", "sale_date"))
+    return (out.where(F.col("delay_days") > late_after_days)
+            .select("file_name", "sale_date", "landed_date", "delay_days", "data_lines"))
+
+
 def typed_scan(lines: DataFrame) -> DataFrame:
     """Typed sales rows from every non-empty data line (line_no > 1), with file_name and line_no."""
     parsed = with_fields(lines.where(F.col("line_no") > 1))
@@ -148,6 +173,17 @@ def clean_rows(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNull()).drop("reason", "line")
 
 
+# Reference semantics of the late-file report, for DuckDB.
+LATE_FILES_SQL = """
+SELECT file_name, sale_date, landed_date, CAST(landed_date - sale_date AS INTEGER) AS delay_days, data_lines
+FROM (SELECT file_name,
+             try_strptime(regexp_extract(file_name, '_([0-9]{8})_[^_/]*\\.csv$', 1), '%Y%m%d')::DATE AS sale_date,
+             CAST(timezone('UTC', min(landed_at)) AS DATE) AS landed_date,
+             CAST(count(*) FILTER (WHERE line_no > 1) AS BIGINT) AS data_lines
+      FROM upload_lines GROUP BY file_name) AS f
+WHERE landed_date - sale_date > 1
+"""
+
 # Reference semantics of the header check, for DuckDB.
 HEADER_CHECK_SQL = f"""
 SELECT file_name,

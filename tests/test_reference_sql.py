@@ -7,6 +7,7 @@ import pytest
 from retail_lake import jobs
 from retail_lake.operators import audits, customers, dedup, quality, revenue, rules, store_trends, summaries
 from retail_lake.schemas import RECEIPT_COLUMNS
+from retail_lake.sources import upload
 
 from frames import compare, duckdb_over
 
@@ -68,6 +69,9 @@ CASES = {
     "store_running_revenue": (jobs.store_running_revenue, store_trends.STORE_RUNNING_REVENUE_SQL),
     "store_7day_moving_revenue": (jobs.store_7day_moving_revenue, store_trends.STORE_7DAY_SQL),
     "store_yoy_monthly_growth": (jobs.store_yoy_monthly_growth, store_trends.STORE_YOY_SQL),
+    "upload_header_check": (jobs.upload_header_check, upload.HEADER_CHECK_SQL),
+    "upload_late_files": (jobs.upload_late_files, upload.LATE_FILES_SQL),
+    "shopper_email_duplicates": (jobs.shopper_email_duplicates, audits.SHARED_EMAILS_SQL),
 }
 
 
