@@ -3,14 +3,16 @@
 Sales rows may be delivered twice (identical copies) or re-sent later with
 changed values under the same transaction id.  The latest landing wins.
 
-Both operators are grouped aggregations, not windows: Spark combines rows per
-key inside each map task before the shuffle, so a transaction id repeated in a
-third of all rows still costs one partial row per task.
+Picking the latest row is a ranking window filtered to the first row: Spark
+plans it with a per-task group limit before the shuffle (``WindowGroupLimit``),
+so each map task passes on at most one row per transaction id and a key
+repeated in a third of all rows still costs one row per task.  The duplicate
+report is a grouped aggregation, combined inside each task the same way.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_lake.schemas import RECEIPT_COLUMNS
@@ -36,18 +38,21 @@ GROUP BY transaction_id HAVING count(*) > 1
 """
 
 
-def latest_per_key(df: DataFrame, key: str, order: str, columns=None) -> DataFrame:
-    """One row per non-NULL ``key``: the row with the greatest ``order``.
+def latest_per_key(df: DataFrame, key: str, order, columns=None) -> DataFrame:
+    """One row per non-NULL ``key``: the row greatest in ``order`` (a column name or a list).
 
-    Rows tied on ``order`` are broken by the remaining columns, so the result
-    is the same on every run and layout.  Output keeps ``columns`` order.
+    Rows tied on ``order`` are broken by the remaining columns (greatest
+    first, NULL last), so the result is the same on every run and layout.
+    Output keeps ``columns`` order.
     """
+    order = [order] if isinstance(order, str) else list(order)
     columns = list(columns or df.columns)
-    rest = [c for c in columns if c not in (key, order)]
-    best = F.max(F.struct(F.col(order), *[F.col(c) for c in rest])).alias("_best")
+    rest = [c for c in columns if c != key and c not in order]
+    ranking = Window.partitionBy(key).orderBy(*[F.col(c).desc_nulls_last() for c in order + rest])
     return (df.where(F.col(key).isNotNull())
-              .groupBy(key).agg(best)
-              .select(*[F.col(key) if c == key else F.col(f"_best.{c}").alias(c) for c in columns]))
+              .withColumn("_rank", F.row_number().over(ranking))
+              .where(F.col("_rank") == 1)
+              .select(*columns))
 
 
 def dedup_receipts(receipts: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_lake.functions.text import normalized_email
+from retail_lake.operators.dedup import latest_per_key
 from retail_lake.schemas import CUSTOMER_COLUMNS
 
 DELETE = "delete"
@@ -28,11 +29,9 @@ def distinct_changes(changes: DataFrame) -> DataFrame:
 
 
 def latest_changes(changes: DataFrame) -> DataFrame:
-    """Per customer, the change with the highest change_id (a partially aggregated max)."""
-    rest = [c for c in CUSTOMER_COLUMNS if c != "customer_id"] + ["change_type"]
-    best = F.max(F.struct(F.col("change_id"), *[F.col(c) for c in rest])).alias("_c")
-    return (changes.groupBy("customer_id").agg(best)
-            .select("customer_id", "_c.change_id", *[F.col(f"_c.{c}").alias(c) for c in rest]))
+    """Per customer, the change with the highest change_id (top row per key, limited per task)."""
+    cols = ["customer_id", "change_id"] + [c for c in CUSTOMER_COLUMNS if c != "customer_id"] + ["change_type"]
+    return latest_per_key(changes.select(*cols), "customer_id", "change_id")
 
 
 def merge_changes(customers: DataFrame, changes: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retail_lake.operators.dedup import latest_per_key
 from retail_lake.schemas import RECEIPT_COLUMNS, SALES_COLUMNS
 from retail_lake.sources import catalog, upload
 
@@ -29,19 +30,17 @@ def merge_uploads(receipts: DataFrame, clean_uploads: DataFrame) -> DataFrame:
     """Upsert parsed upload rows into sales by transaction id; the latest landing wins.
 
     Ties on landed_at go to the upload row, then to the greater file name and
-    line number.  One partially aggregated ``max`` over a struct ordered by
-    those keys picks the winner per transaction, so the result is the same on
-    every run and rerunning the merge on its own output changes nothing.
+    line number.  A ranking over those keys (then the remaining columns) picks
+    the winner per transaction, so the result is the same on every run and
+    rerunning the merge on its own output changes nothing.
     """
     base = receipts.select(*RECEIPT_COLUMNS, F.lit(0).alias("_src"),
                            F.lit(None).cast("string").alias("file_name"), F.lit(None).cast("int").alias("line_no"))
     ups = (clean_uploads.where(F.col("transaction_id").isNotNull())
            .select(*SALES_COLUMNS, "landed_at", F.lit(1).alias("_src"), "file_name", "line_no"))
     order = ["landed_at", "_src", "file_name", "line_no"]
-    rest = [c for c in SALES_COLUMNS if c != "transaction_id"]
-    best = F.max(F.struct(*[F.col(c) for c in order + rest])).alias("_w")
-    return (base.unionByName(ups).groupBy("transaction_id").agg(best)
-            .select("transaction_id", *[F.col(f"_w.{c}").alias(c) for c in rest], F.col("_w.landed_at")))
+    merged = latest_per_key(base.unionByName(ups), "transaction_id", order)
+    return merged.select(*RECEIPT_COLUMNS)
 
 
 def merge_into_table(receipts: DataFrame, clean_uploads: DataFrame, table: str, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -83,8 +83,13 @@ def latest_records(spark: SparkSession, out: str, keys, columns) -> DataFrame:
         snap = spark.read.parquet(runs[-1])
         upto = snap.select(F.max(BATCH)).first()[0]
         log = log.where(F.col(BATCH) > F.lit(upto)).unionByName(snap.select(BATCH, *keys, *rest))
-    best = F.max(F.struct(F.col(BATCH), *[F.col(c) for c in rest])).alias("_r")
-    return log.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest])
+    return _latest(log, keys, rest).select(*keys, *rest)
+
+
+def _latest(log: DataFrame, keys, rest) -> DataFrame:
+    """Per key, the record of the highest batch id (records of one batch agree)."""
+    ranking = Window.partitionBy(*keys).orderBy(F.col(BATCH).desc(), *[F.col(c).desc_nulls_last() for c in rest])
+    return log.withColumn("_rank", F.row_number().over(ranking)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def compact(spark: SparkSession, out: str, keys, columns) -> str:
@@ -100,9 +105,7 @@ def compact(spark: SparkSession, out: str, keys, columns) -> str:
         snap = spark.read.parquet(runs[-1])
         upto = snap.select(F.max(BATCH)).first()[0]
         current = current.where(F.col(BATCH) > F.lit(upto)).unionByName(snap.select(BATCH, *keys, *rest))
-    best = F.max(F.struct(F.col(BATCH), *[F.col(c) for c in rest])).alias("_r")
-    folded = current.groupBy(*keys).agg(best).select(F.col(f"_r.{BATCH}").alias(BATCH), *keys,
-                                                     *[F.col(f"_r.{c}").alias(c) for c in rest])
+    folded = _latest(current, keys, rest).select(BATCH, *keys, *rest)
     path = new_run_folder(_snapshots(out))
     folded.write.mode("errorifexists").parquet(path)
     return path
