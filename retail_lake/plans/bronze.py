@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from retail_lake.operators.quality import quality_report, quality_report_sql
 from retail_lake.operators.rules import lineage_columns
 from retail_lake.sources import catalog
-from retail_lake.sources.folders import exists
+from retail_lake.sources.folders import try_read_parquet
 from retail_lake.sources.workspace import run_id
 
 LINEAGE = ("ingestion_timestamp", "source_file")
@@ -100,9 +100,10 @@ class IncrementalIngest:
         return f"{self.base}/commits"
 
     def commits(self) -> DataFrame:
-        if not exists(self.spark, self.commits_path):
+        commits = try_read_parquet(self.spark, self.commits_path)
+        if commits is None:
             return self.spark.createDataFrame([], "run_id long, attempt string, low timestamp, high timestamp")
-        return self.spark.read.parquet(self.commits_path)
+        return commits
 
     def last_commit(self):
         """(run_id, high) of the latest committed run, or (0, None)."""
@@ -137,7 +138,7 @@ class IncrementalIngest:
 
     def table(self) -> DataFrame:
         """Rows of all committed runs (lineage columns included)."""
-        if not exists(self.spark, self.data_path):
+        if try_read_parquet(self.spark, self.data_path) is None:
             raise FileNotFoundError(f"nothing ingested below {self.base}")
         data = self.spark.read.option("basePath", self.data_path).parquet(self.data_path)
         committed = self.commits().select("run_id", "attempt")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from retail_lake.sources.folders import latest_run, new_run_folder
+from retail_lake.sources.folders import latest_run, new_run_folder, record_run
 
 # Options shared by the writer and the reader so that values round-trip.
 CSV_OPTIONS = {
@@ -51,6 +51,7 @@ def csv_export(df: DataFrame, folder: str, max_records_per_file: int = MAX_RECOR
     (df.write.mode("errorifexists").options(**CSV_OPTIONS)
        .option("maxRecordsPerFile", max_records_per_file)
        .csv(path))
+    record_run(df.sparkSession, folder, path)
     return path
 
 

@@ -1,42 +1,50 @@
 """Versioned output folders.
 
 Outputs are never rewritten in place: each write goes to a new run folder
-below a base folder, and readers take the newest complete run (one that holds
-Spark's ``_SUCCESS`` marker).  A failed or stopped write therefore leaves the
-previous output readable, and nothing earlier is deleted.
+below a base folder, and a one-row manifest under ``<base>/_runs`` records the
+run once its write has completed.  Readers take the newest recorded run, so a
+failed or stopped write leaves the previous output readable, and nothing
+earlier is deleted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 from retail_lake.sources.workspace import run_id
 
 RUN_PREFIX = "run="
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+MANIFEST = "_runs"
 
 
 def new_run_folder(base: str) -> str:
     return f"{base.rstrip('/')}/{RUN_PREFIX}{run_id()}"
 
 
+def try_read_parquet(spark: SparkSession, path: str):
+    """The Parquet data at ``path``, or None when nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return None
+        raise
+
+
+def record_run(spark: SparkSession, base: str, path: str) -> None:
+    """Record the completed run folder ``path`` as the newest output of ``base``."""
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    (spark.createDataFrame([(path,)], "path string").coalesce(1)
+     .write.mode("errorifexists").parquet(f"{base.rstrip('/')}/{MANIFEST}/{name}"))
+
+
 def complete_runs(spark: SparkSession, base: str):
-    """Complete run folders below ``base``, oldest first."""
-    fs, p = _fs(spark, base)
-    if not fs.exists(p):
+    """Recorded run folders of ``base``, oldest first (one small row per run)."""
+    manifest: DataFrame = try_read_parquet(spark, f"{base.rstrip('/')}/{MANIFEST}")
+    if manifest is None:
         return []
-    runs = []
-    for status in fs.listStatus(p):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(RUN_PREFIX):
-            if fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                runs.append(f"{base.rstrip('/')}/{name}")
-    return sorted(runs)
+    return sorted(r["path"] for r in manifest.select("path").collect())
 
 
 def latest_run(spark: SparkSession, base: str) -> str:
@@ -44,8 +52,3 @@ def latest_run(spark: SparkSession, base: str) -> str:
     if not runs:
         raise FileNotFoundError(f"no complete output below {base}")
     return runs[-1]
-
-
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))

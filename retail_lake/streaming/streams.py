@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from retail_lake.operators.rules import lineage_columns
 from retail_lake.schemas import CUSTOMER_COLUMNS, RECEIPT_COLUMNS
 from retail_lake.sources import upload
-from retail_lake.sources.folders import complete_runs, exists, new_run_folder
+from retail_lake.sources.folders import complete_runs, new_run_folder, record_run, try_read_parquet
 
 BATCH = "batch_id"
 
@@ -74,10 +74,11 @@ def latest_records(spark: SparkSession, out: str, keys, columns) -> DataFrame:
     When a snapshot made by ``compact`` exists, only the batches after it are
     read (the batch folders before it are pruned by partition filters).
     """
-    if not exists(spark, out):
+    log = try_read_parquet(spark, out)
+    if log is None:
         return None
     rest = [c for c in columns if c not in keys]
-    log = spark.read.parquet(out).select(F.col(BATCH).cast("long").alias(BATCH), *keys, *rest)
+    log = log.select(F.col(BATCH).cast("long").alias(BATCH), *keys, *rest)
     runs = complete_runs(spark, _snapshots(out))
     if runs:
         snap = spark.read.parquet(runs[-1])
@@ -108,6 +109,7 @@ def compact(spark: SparkSession, out: str, keys, columns) -> str:
     folded = _latest(current, keys, rest).select(BATCH, *keys, *rest)
     path = new_run_folder(_snapshots(out))
     folded.write.mode("errorifexists").parquet(path)
+    record_run(spark, _snapshots(out), path)
     return path
 
 
@@ -197,9 +199,9 @@ def upload_parse_stream(lines: DataFrame, clean_out: str, quarantine_out: str, c
 
 def read_parsed(spark: SparkSession, out: str) -> DataFrame:
     """Parsed rows of all micro-batches, one per (file_name, line_no)."""
-    if not exists(spark, out):
+    rows = try_read_parquet(spark, out)
+    if rows is None:
         return None
-    rows = spark.read.parquet(out)
     cols = [c for c in rows.columns if c not in (BATCH, "attempt")]
     return latest_records(spark, out, ["file_name", "line_no"], cols)
 
