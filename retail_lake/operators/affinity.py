@@ -2,10 +2,11 @@
 
 Counting shared customers per product pair is a sparse matrix product
 (customers x products, transposed times itself).  Customers are hash
-partitioned, and each partition computes its partial pair counts with NumPy
-in bounded chunks and emits one row per pair it saw, summed with its
-neighbours' before anything is shuffled.  The shuffle therefore carries
-partial counts, never one row per customer and pair.
+partitioned and sorted within each partition; each partition streams its
+batches through NumPy, counts the pairs of every complete customer in bounded
+chunks, and emits one row per pair it saw with its partial count.  The
+shuffle therefore carries partial counts, never one row per customer and
+pair.
 """
 
 from __future__ import annotations
@@ -45,28 +46,56 @@ def _pairs_in_groups(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray):
         lo = hi
 
 
-def _partial_pair_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    df = pd.concat(frames, ignore_index=True).sort_values(["customer_id", "code"], kind="stable")
+def _fold(keys, counts):
+    """Sum counts of equal pair keys."""
+    k, inv = np.unique(np.concatenate(keys), return_inverse=True)
+    return k, np.bincount(inv, weights=np.concatenate(counts)).astype(np.int64)
+
+
+def _pair_counts_of(df: pd.DataFrame, width: int):
+    """(pair keys, counts) of all product pairs within each customer of ``df`` (sorted by customer)."""
     cust = df["customer_id"].to_numpy()
     codes = df["code"].to_numpy(dtype=np.int64)
     change = np.flatnonzero(cust[1:] != cust[:-1]) + 1
     starts = np.concatenate(([0], change)).astype(np.int64)
     ends = np.concatenate((change, [len(cust)])).astype(np.int64)
-    width = int(codes.max()) + 1
-    keys, counts = [], []
     for a, b in _pairs_in_groups(codes, starts, ends):
-        lo, hi = np.minimum(a, b), np.maximum(a, b)
-        k, c = np.unique(lo * width + hi, return_counts=True)
-        keys.append(k)
-        counts.append(c)
-    if not keys:
-        return
-    k, inv = np.unique(np.concatenate(keys), return_inverse=True)
-    c = np.bincount(inv, weights=np.concatenate(counts)).astype(np.int64)
-    yield pd.DataFrame({"code_a": k // width, "code_b": k % width, "n": c})
+        yield np.unique(np.minimum(a, b) * width + np.maximum(a, b), return_counts=True)
+
+
+def partial_pair_counter(width: int, fold_every: int = PAIRS_PER_CHUNK):
+    """mapInPandas function: partial pair counts of one partition sorted by customer.
+
+    Batches are consumed in order; the rows of the last customer of a batch
+    are carried into the next batch, so every customer is complete when its
+    pairs are counted.  Memory holds one batch plus the distinct pairs seen.
+    """
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        keys, counts, pending = [], [], 0
+        carry = None
+        for batch in batches:
+            df = batch if carry is None else pd.concat([carry, batch], ignore_index=True)
+            if not len(df):
+                continue
+            last = df["customer_id"].iat[-1]
+            tail = (df["customer_id"] == last).to_numpy()
+            carry, done = df[tail], df[~tail]
+            if len(done):
+                for k, c in _pair_counts_of(done, width):
+                    keys.append(k)
+                    counts.append(c)
+                    pending += len(k)
+            if pending > fold_every:
+                k, c = _fold(keys, counts)
+                keys, counts, pending = [k], [c], len(k)
+        if carry is not None and len(carry):
+            for k, c in _pair_counts_of(carry, width):
+                keys.append(k)
+                counts.append(c)
+        if keys:
+            k, c = _fold(keys, counts)
+            yield pd.DataFrame({"code_a": k // width, "code_b": k % width, "n": c})
+    return count
 
 
 def product_affinity(sales: DataFrame, top: int = 1000, min_shared: int = 2, partitions: int = None) -> DataFrame:
@@ -81,11 +110,15 @@ def product_affinity(sales: DataFrame, top: int = 1000, min_shared: int = 2, par
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     bought = (sales.where(is_known_customer(F.col("customer_id")) & F.col("product_id").isNotNull())
               .select("customer_id", "product_id").distinct())
-    pool = numbered_pool(bought, "product_id").select(F.col("key").alias("product_id"), F.col("pos").alias("code"))
+    numbered = numbered_pool(bought, "product_id")
+    # Codes run from 0 to the pool size; a pair is encoded as a * width + b.
+    first = numbered.select("pool_size").first()
+    width = max(1, first["pool_size"] if first else 1)
+    pool = numbered.select(F.col("key").alias("product_id"), F.col("pos").alias("code"))
     coded = bought.join(pool, "product_id").select("customer_id", "code")
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    partial = (coded.repartition(n_parts, "customer_id")
-               .mapInPandas(_partial_pair_counts, "code_a long, code_b long, n long"))
+    partial = (coded.repartition(n_parts, "customer_id").sortWithinPartitions("customer_id")
+               .mapInPandas(partial_pair_counter(width), "code_a long, code_b long, n long"))
     counts = (partial.groupBy("code_a", "code_b").agg(F.sum("n").alias("shared_customers"))
               .where(F.col("shared_customers") >= min_shared))
     names_a = pool.select(F.col("code").alias("code_a"), F.col("product_id").alias("pa"))

@@ -162,3 +162,23 @@ def test_change_feed_merge_history_and_households(spark):
     homes = {r["customer_id"]: (r["household_id"], r["household_size"])
              for r in shoppers.households(base, changes).collect()}
     assert homes == {"C1": ("C1", 1), "C2": ("C2", 2), "C4": ("C2", 2), "C3": ("C3", 1)}
+
+
+def test_pair_counter_carries_customers_across_batches():
+    import itertools
+
+    import pandas as pd
+
+    from retail_lake.operators.affinity import partial_pair_counter
+
+    # Invented customers and product codes, sorted by customer as the job sorts them.
+    rows = [("c1", 0), ("c1", 1), ("c1", 2), ("c2", 1), ("c2", 2), ("c3", 0), ("c3", 2), ("c3", 3), ("c4", 3)]
+    want = {}
+    for cust, group in itertools.groupby(rows, key=lambda r: r[0]):
+        codes = sorted(c for _, c in group)
+        for a, b in itertools.combinations(codes, 2):
+            want[(a, b)] = want.get((a, b), 0) + 1
+    for size in (1, 2, 4, 9):
+        batches = [pd.DataFrame(rows[i:i + size], columns=["customer_id", "code"]) for i in range(0, len(rows), size)]
+        out = pd.concat(list(partial_pair_counter(width=4, fold_every=2)(iter(batches))))
+        assert {(a, b): n for a, b, n in out.itertuples(index=False)} == want
