@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from retail_lake.schemas import RECEIPT_COLUMNS
 
-# Reference semantics of the latest-landing deduplication, for DuckDB.
+# Expected result of the latest-landing deduplication, as DuckDB SQL.
 LATEST_RECEIPTS_SQL = """
 SELECT transaction_id, transaction_date, transaction_time, store_id, product_id, customer_id,
        quantity, unit_price, discount_percent, discount_amount, total_amount, payment_method,

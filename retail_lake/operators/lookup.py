@@ -92,7 +92,7 @@ def weighted_assign(df: DataFrame, out: str, row_key: Column, cases, seed: int =
     return df.withColumn(out, value)
 
 
-# Reference semantics of the price lookup (products listed once), for DuckDB.
+# Expected result of the price lookup (products listed once), as DuckDB SQL.
 PRICE_LOOKUP_SQL = """
 SELECT r.transaction_id, r.landed_at, r.product_id, p.price AS unit_price
 FROM receipts r JOIN products p ON p.product_id = r.product_id

@@ -2,7 +2,7 @@
 
 A profile is one aggregation per table: every counter of the report is a
 column of the same ``agg``, so each table is scanned once, and the wide result
-row is turned into report rows with ``inline`` on the driver-free side.
+row is turned into report rows with ``inline``, without collecting anything.
 """
 
 from __future__ import annotations
@@ -117,7 +117,7 @@ def _null_union_sql(table: str, columns) -> str:
 
 
 def null_profile_sql(table: str, columns) -> str:
-    """DuckDB reference for ``null_profile`` over ``columns`` of ``table``."""
+    """Expected result of ``null_profile`` over ``columns`` of ``table``, as DuckDB SQL."""
     return (f"SELECT column_name, CAST(n AS BIGINT) AS null_count, "
             f"floor((n * 20000 + rows) / (2 * rows)) / 100.0 AS null_pct "
             f"FROM ({_null_union_sql(table, columns)}) AS p WHERE n > 0")
@@ -130,7 +130,7 @@ def key_cardinality_sql(table: str, columns) -> str:
 
 
 def quality_report_sql(tables: dict) -> str:
-    """DuckDB reference for ``quality_reports``; ``tables`` maps name to its columns."""
+    """Expected result of ``quality_reports`` as DuckDB SQL; ``tables`` maps name to its columns."""
     parts = []
     for name, columns in tables.items():
         parts.append(f"SELECT '{name}' AS table_name, 'row_count' AS metric, NULL AS column_name, "

@@ -82,7 +82,7 @@ def standardize_receipts(df: DataFrame) -> DataFrame:
     }).select(*RECEIPT_COLUMNS)
 
 
-# Reference semantics for DuckDB.
+# Expected results, as DuckDB SQL.
 ACTIVE_KEYS_SQL = """
 SELECT 'store' AS entity, store_id AS key FROM stores WHERE is_active
 UNION ALL SELECT 'product', product_id FROM products WHERE is_active

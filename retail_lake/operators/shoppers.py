@@ -123,7 +123,7 @@ _CHANGES = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY change_i
 _CUSTOMER_COLS = ("customer_id, first_name, last_name, email, age, gender, city, registration_date, "
                   "customer_segment, loyalty_member, is_active")
 
-# Reference semantics for DuckDB: the latest change per customer decides.
+# Expected results as DuckDB SQL: the latest change per customer decides.
 MERGE_CHANGES_SQL = f"""
 WITH c AS {_CHANGES},
 l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY change_id DESC) AS r FROM c) AS x

@@ -156,7 +156,7 @@ RECEIPTS_TABLE_SQL = f"SELECT {_RECEIPT_COLS} FROM receipts"
 
 
 def bronze_ingest_sql(tables: dict) -> str:
-    """Reference report of ``bronze_ingest``: the quality report plus stored row counts."""
+    """Expected report of ``bronze_ingest`` as DuckDB SQL: the quality report plus stored row counts."""
     stored = " UNION ALL ".join(
         f"SELECT '{n}' AS table_name, 'stored_rows' AS metric, NULL AS column_name, CAST(count(*) AS DOUBLE) AS value"
         f" FROM {n}" for n in tables)

@@ -173,7 +173,7 @@ def clean_rows(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNull()).drop("reason", "line")
 
 
-# Reference semantics of the late-file report, for DuckDB.
+# Expected result of the late-file report, as DuckDB SQL.
 LATE_FILES_SQL = """
 SELECT file_name, sale_date, landed_date, CAST(landed_date - sale_date AS INTEGER) AS delay_days, data_lines
 FROM (SELECT file_name,
@@ -184,7 +184,7 @@ FROM (SELECT file_name,
 WHERE landed_date - sale_date > 1
 """
 
-# Reference semantics of the header check, for DuckDB.
+# Expected result of the header check, as DuckDB SQL.
 HEADER_CHECK_SQL = f"""
 SELECT file_name,
        coalesce(max(CASE WHEN line_no = 1 THEN

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same Parquet tables."""
+"""Each job against SQL stating its expected result, run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -76,14 +76,14 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, mid_root, name):
+def test_matches_expected_sql(spark, mid_root, name):
     job, sql = CASES[name]
     con = duckdb_over(mid_root)
     problems = compare(job(spark, mid_root), con, sql)
     assert not problems, "\n".join(problems)
 
 
-# Queries whose reference picks among tied duplicates are checked on the
+# Queries whose expected result picks among tied duplicates are checked on the
 # clean sample only; on the odd sample they are covered by law tests.
 TIE_FREE = {k for k in CASES if not k.startswith(("daily_", "monthly_", "store_", "product_margin", "discount_",
                                                     "weekend_", "payment_", "segment_loyalty", "hourly_",
@@ -91,7 +91,7 @@ TIE_FREE = {k for k in CASES if not k.startswith(("daily_", "monthly_", "store_"
 
 
 @pytest.mark.parametrize("name", sorted(TIE_FREE))
-def test_matches_reference_sql_on_odd_rows(spark, odd_root, name):
+def test_matches_expected_sql_on_odd_rows(spark, odd_root, name):
     job, sql = CASES[name]
     con = duckdb_over(odd_root)
     problems = compare(job(spark, odd_root), con, sql)

@@ -17,7 +17,7 @@ from retail_lake.sources.tables import raw_table_path, read_raw
 from frames import compare, duckdb_over
 
 
-def test_price_lookup_matches_reference_sql(spark, mid_root):
+def test_price_lookup_matches_expected_sql(spark, mid_root):
     problems = compare(jobs.receipt_price_lookup(spark, mid_root), duckdb_over(mid_root), lookup.PRICE_LOOKUP_SQL)
     assert not problems, problems
 
