@@ -53,10 +53,10 @@ def _masters(spark: SparkSession, root: str):
 
 def active_keys(spark: SparkSession, root: str) -> DataFrame:
     """Keys of active stores, products and customers: the pools sales may refer to."""
-    stores, products, shoppers = _masters(spark, root)
+    stores, products, customer_master = _masters(spark, root)
     parts = [rules.active_keys(stores, "store_id").selectExpr("'store' AS entity", "key"),
              rules.active_keys(products, "product_id").selectExpr("'product' AS entity", "key"),
-             rules.active_keys(shoppers, "customer_id").selectExpr("'customer' AS entity", "key")]
+             rules.active_keys(customer_master, "customer_id").selectExpr("'customer' AS entity", "key")]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
@@ -374,9 +374,9 @@ def receipt_price_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 def assign_foreign_keys(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
     """Each customer gets a home store drawn from the active stores; a fifth get none."""
-    stores, _, shoppers = _masters(spark, root)
+    stores, _, customer_master = _masters(spark, root)
     pool = lookup.numbered_pool(stores.where("is_active"), "store_id")
-    out = lookup.assign_foreign_keys(shoppers.select("customer_id"), pool, F.col("customer_id"),
+    out = lookup.assign_foreign_keys(customer_master.select("customer_id"), pool, F.col("customer_id"),
                                      "home_store_id", seed, null_percent=20.0)
     return out.select("customer_id", "home_store_id")
 
