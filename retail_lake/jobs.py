@@ -561,6 +561,12 @@ def customer_kmeans_segments(spark: SparkSession, root: str) -> DataFrame:
     return models.customer_segments(latest, read_raw(spark, root, "shoppers"))
 
 
+def store_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast error per store on the last 28 days of 2024, held out from the fit, against a flat forecast."""
+    latest = _latest_receipts(spark, root, "store_id", "transaction_date", "total_amount")
+    return models.forecast_backtest(latest, read_raw(spark, root, "stores"))
+
+
 def store_revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Daily revenue forecast per store for the next 28 days."""
     latest = _latest_receipts(spark, root, "store_id", "transaction_date", "total_amount")

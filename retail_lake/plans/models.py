@@ -8,6 +8,8 @@ aggregation and no per-store Python runs.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
@@ -81,3 +83,35 @@ def store_revenue_forecast(sales: DataFrame, stores: DataFrame, horizon: int = 2
     return (future.join(resid, ["store_id", "wd"], "left")
             .select("store_id", "forecast_date",
                     F.greatest(F.lit(0.0), trend + F.coalesce("season", F.lit(0.0))).alias("revenue_forecast")))
+
+
+def forecast_backtest(sales: DataFrame, stores: DataFrame, horizon: int = 28, first_day: str = "2023-01-01",
+                      last_day: str = "2024-12-31") -> DataFrame:
+    """Error of the store forecast on the last ``horizon`` days, held out from the fit.
+
+    The forecast is fitted on sales up to ``horizon`` days before ``last_day``
+    and compared, per store and day, with the actual revenue of the held-out
+    days (0 on days without sales).  Per store: mean absolute error of the
+    forecast and of a flat forecast (the store's mean daily revenue over the
+    fitted days), and whether the forecast did better.
+    """
+    end = F.lit(last_day).cast("date")
+    cut_day = (dt.date.fromisoformat(last_day) - dt.timedelta(days=horizon)).isoformat()
+    in_range = F.col("transaction_date").between(F.lit(first_day).cast("date"), end)
+    known = (sales.where(in_range & F.col("store_id").isNotNull())
+             .join(stores.select("store_id"), "store_id", "left_semi"))
+    fc = store_revenue_forecast(known, stores, horizon, first_day, cut_day)
+    held_out = F.col("transaction_date") > F.lit(cut_day).cast("date")
+    actual = (known.where(held_out).groupBy("store_id", "transaction_date")
+              .agg(F.coalesce(F.sum("total_amount"), F.lit(0.0)).alias("actual")))
+    flat = (known.where(~held_out).groupBy("store_id")
+            .agg((F.coalesce(F.sum("total_amount"), F.lit(0.0))
+                  / F.count_distinct("transaction_date")).alias("flat")))
+    joined = (fc.join(flat, "store_id")
+              .join(actual.withColumnRenamed("transaction_date", "forecast_date"), ["store_id", "forecast_date"], "left")
+              .withColumn("actual", F.coalesce("actual", F.lit(0.0))))
+    per_store = joined.groupBy("store_id").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.avg(F.abs(F.col("revenue_forecast") - F.col("actual"))).alias("mae"),
+        F.avg(F.abs(F.col("flat") - F.col("actual"))).alias("flat_mae"))
+    return per_store.withColumn("beats_flat", F.col("mae") < F.col("flat_mae"))

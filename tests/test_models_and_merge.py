@@ -64,3 +64,9 @@ def test_upload_merge_matches_brute_force(spark, mid_root):
         best_key = max(k for k, _ in options)
         winners = {row for k, row in options if k == best_key}
         assert got[tid] in winners, tid
+
+
+def test_backtest_reports_every_store_over_the_held_out_days(spark, mid_root):
+    rows = jobs.store_forecast_backtest(spark, mid_root).collect()
+    assert rows and all(r["days"] == 28 for r in rows)
+    assert sum(r["mae"] for r in rows) < sum(r["flat_mae"] for r in rows)
