@@ -329,11 +329,11 @@ FROM (SELECT CAST(timezone('UTC', landed_at) AS DATE) AS landed_date, transactio
 GROUP BY landed_date
 """
 
-SHARED_EMAILS_SQL = """
+_WS = r"[\s\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+SHARED_EMAILS_SQL = f"""
 SELECT email, CAST(count(*) AS BIGINT) AS shoppers, list_sort(list(customer_id)) AS customer_ids
-FROM (SELECT customer_id,
-             nullif(lower(regexp_replace(email, '^[\\s\\x{1c}-\\x{1f}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+|[\\s\\x{1c}-\\x{1f}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+$', '', 'g')), '')
-               AS email
+FROM (SELECT customer_id, nullif(lower(regexp_replace(email, '^{_WS}+|{_WS}+$', '', 'g')), '') AS email
       FROM shoppers) AS e
 WHERE email IS NOT NULL
 GROUP BY email HAVING count(*) >= 2

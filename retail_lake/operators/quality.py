@@ -125,8 +125,9 @@ def null_profile_sql(table: str, columns) -> str:
 
 def key_cardinality_sql(table: str, columns) -> str:
     return " UNION ALL ".join(
-        f"SELECT '{c}' AS column_name, CAST(count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) AS BIGINT)"
-        f" AS distinct_count FROM {table}" for c in columns)
+        f"SELECT '{c}' AS column_name, "
+        f"CAST(count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) AS BIGINT) AS distinct_count "
+        f"FROM {table}" for c in columns)
 
 
 def quality_report_sql(tables: dict) -> str:

@@ -48,7 +48,8 @@ def store_revenue_forecast(sales: DataFrame, stores: DataFrame, horizon: int = 2
                            first_day: str = "2023-01-01", last_day: str = "2024-12-31") -> DataFrame:
     """Daily revenue forecast per store for ``horizon`` days after the last sale date.
 
-    Sales dated outside ``first_day``..``last_day`` are left out.  Each known store's daily revenue (0 on days without sales, from its first
+    Sales dated outside ``first_day``..``last_day`` are left out.  Each known
+    store's daily revenue (0 on days without sales, from its first
     to the overall last sale day) is fitted as ``a + b * day`` with
     ``regr_intercept``/``regr_slope``; the mean residual per weekday is added
     back.  Forecasts below zero are cut to zero.
@@ -108,7 +109,8 @@ def forecast_backtest(sales: DataFrame, stores: DataFrame, horizon: int = 28, fi
             .agg((F.coalesce(F.sum("total_amount"), F.lit(0.0))
                   / F.count_distinct("transaction_date")).alias("flat")))
     joined = (fc.join(flat, "store_id")
-              .join(actual.withColumnRenamed("transaction_date", "forecast_date"), ["store_id", "forecast_date"], "left")
+              .join(actual.withColumnRenamed("transaction_date", "forecast_date"),
+                    ["store_id", "forecast_date"], "left")
               .withColumn("actual", F.coalesce("actual", F.lit(0.0))))
     per_store = joined.groupBy("store_id").agg(
         F.count(F.lit(1)).alias("days"),

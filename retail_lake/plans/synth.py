@@ -51,7 +51,8 @@ def draw_value(df: DataFrame, vocab: DataFrame, out: str, seed: int, row_key: Co
     return assign_foreign_keys(df, numbered_pool(vocab, "value"), row_key, out, seed)
 
 
-def synth_stores(spark: SparkSession, n: int, towns: DataFrame, seed: int = 42, retailer: str = "Solewalk") -> DataFrame:
+def synth_stores(spark: SparkSession, n: int, towns: DataFrame, seed: int = 42,
+                 retailer: str = "Solewalk") -> DataFrame:
     """``n`` stores with floor area tied to size category, towns drawn from ``towns``."""
     rid = F.col("id")
     base = spark.range(n).select("id")
@@ -139,7 +140,8 @@ def synth_sales(stores: DataFrame, products: DataFrame, customers: DataFrame, n:
     weekend = F.weekday("transaction_date") >= 5
     sale_month = F.month("transaction_date").isin(1, 7)
     q_u = uniform(seed, "quantity", rid)
-    quantity = F.when(weekend, weighted_choice(*WEEKEND_QUANTITY, q_u)).otherwise(weighted_choice(*WEEKDAY_QUANTITY, q_u))
+    quantity = F.when(weekend, weighted_choice(*WEEKEND_QUANTITY, q_u)) \
+                .otherwise(weighted_choice(*WEEKDAY_QUANTITY, q_u))
     d_u = uniform(seed, "discount", rid)
     discount = F.when(sale_month, weighted_choice(*SALE_MONTH_DISCOUNT, d_u)) \
                 .otherwise(weighted_choice(*OTHER_MONTH_DISCOUNT, d_u))
