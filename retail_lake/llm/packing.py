@@ -21,14 +21,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from retail_lake.llm.capacity import CapacityTree
+from retail_lake.llm.tokens import slices, text_buffer
 
 LENGTHS = (2048, 4096, 8192, 16384)
-#: Documents packed together; more fill the sequences better and take more memory.
-BLOCK_ROWS = 20_000
-SCHEMA = "doc_id long, piece int, start long, size long, sequence string, length int, offset int"
+#: Documents, or bytes of text, packed together; more fill the sequences better and take more memory.
+BLOCK_ROWS, BLOCK_BYTES = 20_000, 1 << 25
+SCHEMA = "doc_id long, piece int, start long, size long, sequence string, length int, offset int, content binary"
 
 
 def cost(length: int, overhead: int = 512, attention: int = 65_536) -> float:
@@ -62,39 +62,49 @@ def pack(sizes: Sequence[int], lengths: Sequence[int] = LENGTHS) -> tuple[list[i
 
 
 def pack_documents(docs: DataFrame, lengths: Sequence[int] = LENGTHS) -> DataFrame:
-    """Where each piece of each document lies: bytes ``start`` to ``start + size`` of the document with its end mark."""
+    """The pieces of all documents with their place in a training sequence.
+
+    A piece is bytes ``start`` to ``start + size`` of its document, whose last byte is
+    the end mark; ``content`` leaves that mark out.  It lies at ``offset`` in ``sequence``, which is
+    ``length`` long.
+    """
     longest = max(lengths)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
-        for number, (ids, sizes) in enumerate(_blocks(batches)):
+        for number, (ids, texts) in enumerate(_blocks(batches)):
+            data, ends = text_buffer(texts)
+            sizes = np.diff(ends) + 1
             pieces = -(-sizes // longest)
             row = np.repeat(np.arange(len(sizes)), pieces)
             piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
             size = np.minimum(sizes[row] - piece * longest, longest)
             place, offset, length = pack(size.tolist(), lengths)
             names = np.array([f"{part}-{number}-{i}" for i in range(len(length))], dtype=object)
+            # Pieces follow each other in the texts' buffer.
+            cuts = np.append(np.minimum(ends[row] + piece * longest, ends[row + 1]), len(data)).astype(np.int32)
+            content = pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(cuts), pa.py_buffer(data)])
             yield pa.record_batch(
                 [ids.take(pa.array(row)), pa.array(piece.astype(np.int32)), pa.array(piece * longest), pa.array(size),
                  pa.array(names[place], pa.string()), pa.array(np.array(length, np.int32)[place]),
-                 pa.array(np.array(offset, np.int32))],
-                ["doc_id", "piece", "start", "size", "sequence", "length", "offset"])
+                 pa.array(np.array(offset, np.int32)), content],
+                ["doc_id", "piece", "start", "size", "sequence", "length", "offset", "content"])
 
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1
-    return docs.select("doc_id", size.alias("size")).mapInArrow(packed, SCHEMA)
+    return docs.select("doc_id", "text").mapInArrow(packed, SCHEMA)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
     waiting: list[pa.RecordBatch] = []
-    for batch in batches:
+    rows = size = 0
+    for batch in slices(batches, "text", BLOCK_BYTES // 4):
         waiting.append(batch)
-        if sum(map(len, waiting)) >= BLOCK_ROWS:
+        rows, size = rows + len(batch), size + batch["text"].nbytes
+        if rows >= BLOCK_ROWS or size >= BLOCK_BYTES:
             yield _joined(waiting)
-            waiting = []
-    if sum(map(len, waiting)):
+            waiting, rows, size = [], 0, 0
+    if rows:
         yield _joined(waiting)
 
 
-def _joined(waiting: list[pa.RecordBatch]) -> tuple[pa.Array, np.ndarray]:
-    table = pa.Table.from_batches(waiting).combine_chunks()
-    return table["doc_id"].combine_chunks(), table["size"].to_numpy()
+def _joined(waiting: list[pa.RecordBatch]) -> tuple[pa.Array, pa.Array]:
+    return tuple(pa.concat_arrays([batch[name] for batch in waiting]) for name in ("doc_id", "text"))

@@ -123,7 +123,7 @@ def learn(found: DataFrame, precision: float = 0.95, least: int = 20) -> list[in
     codes = 1
     for size in FEATURES.values():
         codes *= size
-    each = found.where(F.size("candidates") > 0).select(
+    each = found.select(
         (F.pmod(F.xxhash64("text"), F.lit(2)) == 0).alias("train"),
         F.explode(F.transform("candidates", lambda c: F.struct((c.kind * codes + c.code).alias("code"), _confirmed(c).alias("confirmed")))).alias("c"))
     # One row per occurring combination: fewer than the product of the features' sizes.

@@ -84,7 +84,9 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
         "w", _following("w", 1), lambda a, b: F.when(a.h == b.h, F.array(a.i, b.i))))))).alias("found"))
     covered = F.aggregate(F.zip_with("found", _following("found", 1), lambda a, b: F.coalesce(F.least(b - a, F.lit(3)), F.lit(3))),
                           F.lit(0).cast("long"), lambda total, n: total + n)
-    return (found.select(*counts, covered.alias("n_repeat_words"))
+    # Counts come out of an array of one struct, so that Spark does not copy their long expressions into later filters.
+    done = F.struct(*counts[1:], covered.alias("n_repeat_words"))
+    return (found.select("row", F.inline(F.array(done)))
             .withColumn("base_failed", (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))))
 
 
