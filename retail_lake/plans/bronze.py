@@ -9,7 +9,7 @@ repeated runs neither lose nor double rows.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +40,7 @@ def bronze_ingest(tables: dict, root: str, prefix: str = "bronze_", at=None,
 
     ``tables`` maps an input name to ``(DataFrame, schema)``.  Each input is
     conformed to its schema, stamped with ``ingestion_timestamp`` (``at``) and
-    ``source_file`` ('<name>.csv'), and replaces ``<prefix><name>``; inputs
+    ``source_file`` ('<name>.csv'), all with the same time (by default the start of the run), and replaces ``<prefix><name>``; inputs
     listed in ``partitioned`` are stored one folder per partition value.  The
     report holds the quality profile of every input plus a ``stored_rows``
     metric read back from each written table.  Writes go to new folders and
@@ -48,6 +48,7 @@ def bronze_ingest(tables: dict, root: str, prefix: str = "bronze_", at=None,
     previous tables readable, and a rerun with the same ``at`` gives the same
     tables.
     """
+    at = at or datetime.now(timezone.utc)
     parts = dict(partitioned)
     reports = []
     for name, (df, schema) in tables.items():

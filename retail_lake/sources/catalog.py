@@ -1,15 +1,19 @@
 """Named tables with safe replacement, backed by Parquet folders.
 
 Each replacement writes a new version folder ``<root>/<name>/v=<run id>`` and
-only then points the catalog name at it, so a failed write leaves the previous
-table readable.  Version folders from earlier runs are left in place for the
-owner of the root to expire.
+registers it, with its schema and partitions, as a table of its own.  Only then
+is the name, a view of the current version, switched to it in one step.  Readers thus see
+the whole old table or the whole new one, also if a write or the switch fails.
+Earlier versions stay in place, in the catalog and on disk, for the owner of the root to expire.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from retail_lake.sources.workspace import run_id
 
@@ -18,13 +22,26 @@ def _quoted(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
-def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
-                   partitioned: bool = False) -> DataFrame:
-    """Point catalog name ``name`` at the files in ``path`` and return the table."""
-    spark.sql(f"DROP TABLE IF EXISTS {_quoted(name)}")
-    spark.catalog.createTable(name, path=path, source=fmt)
-    if partitioned:
-        spark.catalog.recoverPartitions(name)
+def _quoted_column(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def register_table(spark: SparkSession, name: str, path: str, schema: StructType, fmt: str = "parquet",
+                   by: list[str] | None = None) -> DataFrame:
+    """Make ``name`` show the files in ``path``, which have ``schema`` and are partitioned ``by`` columns."""
+    *database, own_name = name.split(".")
+    version = ".".join([*database, f"version_{uuid.uuid4().hex}_of_{own_name}"])
+    by = by or []
+    fields = [f for f in schema.fields if f.name not in by] + [schema[c] for c in by]
+    columns = ", ".join(f"{_quoted_column(f.name)} {f.dataType.simpleString()}" for f in fields)
+    partitions = f"PARTITIONED BY ({', '.join(map(_quoted_column, by))})" if by else ""
+    location = path.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {_quoted(version)} ({columns}) USING {fmt} {partitions} LOCATION '{location}'")
+    if by:
+        spark.catalog.recoverPartitions(version)
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "VIEW":
+        spark.sql(f"DROP TABLE {_quoted(name)}")  # a plain table of that name cannot become a view
+    spark.sql(f"CREATE OR REPLACE VIEW {_quoted(name)} AS SELECT * FROM {_quoted(version)}")
     return spark.table(name)
 
 
@@ -32,7 +49,7 @@ def table_overwrite(df: DataFrame, name: str, root: str, fmt: str = "parquet") -
     """Create or replace table ``name`` with the rows and schema of ``df``."""
     path = f"{root.rstrip('/')}/{name}/v={run_id()}"
     df.write.mode("errorifexists").format(fmt).save(path)
-    return register_table(df.sparkSession, name, path, fmt)
+    return register_table(df.sparkSession, name, path, df.schema, fmt)
 
 
 def table_overwrite_partitioned(df: DataFrame, name: str, root: str, by=("transaction_date",),
@@ -47,7 +64,7 @@ def table_overwrite_partitioned(df: DataFrame, name: str, root: str, by=("transa
     path = f"{root.rstrip('/')}/{name}/v={run_id()}"
     (df.hint("rebalance", *by)
        .write.mode("errorifexists").format(fmt).partitionBy(*by).save(path))
-    return register_table(df.sparkSession, name, path, fmt, partitioned=True)
+    return register_table(df.sparkSession, name, path, df.schema, fmt, by)
 
 
 def table_list(spark: SparkSession, like: str = "bronze_%") -> DataFrame:

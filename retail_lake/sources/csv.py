@@ -30,8 +30,11 @@ MAX_RECORDS_PER_FILE = 2_000_000
 
 
 def csv_typed_scan(spark: SparkSession, path: str, schema: StructType,
-                   check_header: bool = False, multiline: bool = True) -> DataFrame:
-    """Read headered CSV at ``path`` with a fixed schema (PERMISSIVE: bad fields are NULL)."""
+                   check_header: bool = False, multiline: bool = False) -> DataFrame:
+    """Read headered CSV at ``path`` with a fixed schema (PERMISSIVE: bad fields are NULL).
+
+    ``multiline`` allows line breaks inside quoted fields, at the price of one task per file.
+    """
     reader = (spark.read.options(**CSV_OPTIONS)
               .option("enforceSchema", str(not check_header).lower())
               .option("multiLine", str(multiline).lower())
@@ -57,4 +60,4 @@ def csv_export(df: DataFrame, folder: str, max_records_per_file: int = MAX_RECOR
 
 def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The current output of ``folder`` read back with a fixed schema."""
-    return csv_typed_scan(spark, latest_run(spark, folder), schema)
+    return csv_typed_scan(spark, latest_run(spark, folder), schema, multiline=True)

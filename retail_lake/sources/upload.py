@@ -14,19 +14,19 @@ from pyspark.sql import functions as F
 
 from retail_lake.schemas import SALES, SALES_HEADER
 
-# One CSV field: a quoted field (quotes doubled inside, possibly unclosed, any
-# unquoted tail kept) or a run of non-comma characters.  The look-behind anchors
-# each field at the line start or after a comma, so empty fields are found too.
+# A comma and one CSV field: a quoted field (quotes doubled inside, possibly unclosed, any
+# unquoted tail kept) or a run of non-comma characters.  Each match
+# starts where the last one ended, so a comma inside an open quote starts no field.
 # Possessive quantifiers keep matching linear on long junk lines.
-FIELD_PATTERN = r'(?<=^|,)(?:"(?:[^"]++|"")*+"?[^,]*+|[^,]*+)'
-_QUOTED = r'^"((?:[^"]++|"")*+)"?(.*)$'
+FIELD_PATTERN = r'\G,("(?:[^"]++|"")*+"?[^,]*+|[^,]*+)'
+_QUOTED = r'(?s)\A"((?:[^"]++|"")*+)"?(.*)\z'
 
 BOM = "﻿"
 
 # Strict text forms accepted for typed fields.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-INT_PATTERN = r"^-?[0-9]+$"
-DOUBLE_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+INT_PATTERN = r"^-?[0-9]+\z"
+DOUBLE_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def strip_cr(line: Column) -> Column:
@@ -36,7 +36,7 @@ def strip_cr(line: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """ARRAY<STRING> of the line's raw fields (still quoted)."""
-    return F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 0)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
 
 
 def unquote(f: Column) -> Column:
