@@ -209,7 +209,7 @@ def read_parsed(spark: SparkSession, out: str) -> DataFrame:
 def event_time():
     """Sale instant from the date and a well-formed HH:MM:SS time (NULL otherwise)."""
     text = F.concat_ws(" ", F.col("transaction_date").cast("string"), F.col("transaction_time"))
-    ok = F.col("transaction_time").rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$")
+    ok = F.col("transaction_time").rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z")
     return F.when(ok & F.col("transaction_date").isNotNull(), F.to_timestamp(text, "yyyy-MM-dd HH:mm:ss"))
 
 
@@ -218,9 +218,12 @@ def hourly_revenue_stream(stream: DataFrame, table_path: str, checkpoint: str, d
     """Hourly store revenue by sale time, closed once the watermark passes the hour.
 
     Rows whose sale time is more than ``delay`` behind the latest sale time
-    seen are dropped as too late; finished hours are appended once.
+    seen are dropped as too late; finished hours are appended once.  Sales dated
+    after their own landing are left out before the watermark is taken: one such
+    row would otherwise make all later sales count as too late.
     """
-    timed = stream.withColumn("event_time", event_time()).where(F.col("event_time").isNotNull())
+    timed = (stream.withColumn("event_time", event_time())
+             .where(F.col("event_time") <= F.coalesce("landed_at", F.current_timestamp())))
     agg = (timed.withWatermark("event_time", delay)
            .groupBy(F.window("event_time", "1 hour").alias("hour"), "store_id")
            .agg(F.count(F.lit(1)).alias("receipts"), F.sum("total_amount").alias("revenue"))
