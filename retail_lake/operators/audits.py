@@ -105,7 +105,7 @@ def rule_checks():
     t = F.col("transaction_time")
     hour = F.substring(t, 1, 2).try_cast("int")
     lo_h, hi_h = OPENING_HOURS
-    time_ok = t.rlike(r"^[0-9]{2}:[0-5][0-9]:00$") & hour.between(lo_h, hi_h)
+    time_ok = t.rlike(r"^[0-9]{2}:[0-5][0-9]:00\z") & hour.between(lo_h, hi_h)
     q_lo, q_hi = QUANTITY_RANGE
     rules = [
         ("date", ~F.coalesce(d.between(F.lit(FIRST_SALE_DATE).cast("date"), F.lit(LAST_SALE_DATE).cast("date")),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_lake.functions.calendar import month_start, months_between_starts
+from retail_lake.functions.money import cents, euros
 from retail_lake.functions.text import is_known_customer
 
 FIRST_DAY = "2023-01-01"
@@ -32,10 +33,10 @@ def customer_rfm(sales: DataFrame, customers: DataFrame, as_of: str = "2025-01-0
 
 
 def top_customers_by_spend(sales: DataFrame, n: int = 100) -> DataFrame:
-    """The ``n`` known customers with the highest spend (ties by customer id)."""
+    """The ``n`` known customers with the highest spend, summed in cents (ties by customer id)."""
     spend = (sales.where(is_known_customer(F.col("customer_id")) & F.col("total_amount").isNotNull())
              .groupBy("customer_id")
-             .agg(F.sum("total_amount").alias("spend"), F.count(F.lit(1)).alias("receipts")))
+             .agg(euros(F.sum(cents(F.col("total_amount")))).alias("spend"), F.count(F.lit(1)).alias("receipts")))
     top = spend.orderBy(F.col("spend").desc(), F.col("customer_id").asc()).limit(n)
     # Ranks are assigned to the n rows that survive the top-n, not to the table.
     ranked = top.withColumn("rank", F.row_number().over(
@@ -97,7 +98,7 @@ GROUP BY d.customer_id
 
 TOP_CUSTOMERS_SQL = _DEDUP + f"""
 SELECT CAST(row_number() OVER (ORDER BY spend DESC, customer_id) AS INTEGER) AS rank, customer_id, spend, receipts
-FROM (SELECT customer_id, sum(total_amount) AS spend, CAST(count(*) AS BIGINT) AS receipts
+FROM (SELECT customer_id, sum(round(total_amount * 100)::BIGINT) / 100.0 AS spend, CAST(count(*) AS BIGINT) AS receipts
       FROM d WHERE {_KNOWN} AND total_amount IS NOT NULL GROUP BY customer_id) AS s
 ORDER BY spend DESC, customer_id LIMIT 100
 """

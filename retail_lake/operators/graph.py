@@ -8,6 +8,18 @@ from pyspark.sql import functions as F
 from retail_lake.sources.workspace import checkpoint_root
 
 
+#: Rows of a few numbers each that one task handles easily.
+TASK_ROWS = 250_000
+
+
+def fitted(stored: DataFrame) -> DataFrame:
+    """A checkpointed table of narrow rows in no more partitions than its size calls for.
+
+    Rounds on a small table then take one task and no shuffle instead of hundreds of nearly empty ones.
+    """
+    return stored.coalesce(stored.count() // TASK_ROWS + 1)
+
+
 def _towards_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
     """One star step: attach neighbours of each node to the smallest of them.
 
@@ -37,11 +49,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     checkpoint_root(edges.sparkSession)
     a, b = edges.columns
-    ends = edges.select(F.col(f"`{a}`").alias("a"), F.col(f"`{b}`").alias("b")).where("a IS NOT NULL AND b IS NOT NULL").checkpoint()
-    current = ends.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    ends = edges.select(F.col(f"`{a}`").alias("a"), F.col(f"`{b}`").alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
+    ends = fitted(ends.distinct().checkpoint())
+    current = ends.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     state = None
     while True:
-        current = _towards_smallest(_towards_smallest(current, True).checkpoint(), False).checkpoint()
+        current = fitted(_towards_smallest(fitted(_towards_smallest(current, True).checkpoint()), False).checkpoint())
         # Nodes, edges and a checksum: unchanged means that only stars around smallest nodes are left.
         now = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from retail_lake.functions.calendar import is_weekend, iso_weekday, month_start
 
-VALID_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:00$"
+VALID_TIME = r"^([01][0-9]|2[0-3]):[0-5][0-9]:00\z"
 
 
 def daily_store_revenue(sales: DataFrame) -> DataFrame:

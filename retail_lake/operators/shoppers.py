@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from retail_lake.functions.text import normalized_email
 from retail_lake.operators.dedup import latest_per_key
+from retail_lake.operators.graph import connected_components
 from retail_lake.schemas import CUSTOMER_COLUMNS
 
 DELETE = "delete"
@@ -85,33 +86,20 @@ def email_links(customers: DataFrame, changes: DataFrame) -> DataFrame:
     return both.where(F.col("email").contains("@") & F.col("customer_id").isNotNull()).distinct()
 
 
-def households(customers: DataFrame, changes: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def households(customers: DataFrame, changes: DataFrame) -> DataFrame:
     """Connected components of customers linked by shared e-mails.
 
-    Labels start as each customer's own id and repeatedly take the smallest
-    label reachable through one e-mail, until no label changes; the final
-    label is the smallest customer id of the group.  Each round is two
-    partially aggregated ``min`` steps, so an address shared by very many
-    customers costs one partial row per task.  Every round's labels are
-    checkpointed to the session's checkpoint folder, which cuts the lineage
-    and lets a lost executor's work be redone from the last round.
+    Every customer of an address is linked to the smallest id that uses it, so an
+    address shared by very many customers costs one partial row per task.  The
+    household is named by the smallest customer id of the component.
     """
     nodes = (customers.select("customer_id").unionByName(changes.select("customer_id"))
              .where(F.col("customer_id").isNotNull()).distinct())
-    edges = email_links(customers, changes).checkpoint()
-    labels = nodes.select("customer_id", F.col("customer_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        by_email = edges.join(labels, "customer_id").groupBy("email").agg(F.min("label").alias("label"))
-        reached = edges.join(by_email, "email").groupBy("customer_id").agg(F.min("label").alias("reached"))
-        updated = (labels.join(reached, "customer_id", "left")
-                   .select("customer_id", F.least("label", F.coalesce("reached", "label")).alias("label"),
-                           F.coalesce(F.col("reached") < F.col("label"), F.lit(False)).alias("_changed"))
-                   .checkpoint())
-        labels = updated.drop("_changed")
-        if updated.where("_changed").limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"household labels did not settle within {max_rounds} rounds")
+    links = email_links(customers, changes)
+    shared = links.groupBy("email").agg(F.min("customer_id").alias("smallest"), F.count("*").alias("n")).where("n > 1")
+    components = connected_components(links.join(shared, "email").select("customer_id", "smallest"))
+    labels = (nodes.join(components.withColumnRenamed("node", "customer_id"), "customer_id", "left")
+              .select("customer_id", F.coalesce("component", "customer_id").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("household_size"))
     return (labels.join(sizes, "label")
             .select("customer_id", F.col("label").alias("household_id"), "household_size"))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retail_lake.functions.money import cents, euros
+
 
 def top_products_per_store(sales: DataFrame, k: int = 3) -> DataFrame:
     """Each store's ``k`` best-selling products by units (ties by product id)."""
@@ -24,9 +26,9 @@ def top_products_per_store(sales: DataFrame, k: int = 3) -> DataFrame:
 
 
 def store_rank_in_city(sales: DataFrame, stores: DataFrame, year: int = 2024) -> DataFrame:
-    """Stores ranked within their city by revenue of ``year`` (ties share a rank)."""
+    """Stores ranked within their city by revenue of ``year``, summed in cents (ties share a rank)."""
     revenue = (sales.where(F.year("transaction_date") == year)
-               .groupBy("store_id").agg(F.sum("total_amount").alias("revenue")))
+               .groupBy("store_id").agg(euros(F.sum(cents(F.col("total_amount")))).alias("revenue")))
     j = revenue.join(stores.select("store_id", "city"), "store_id", "inner")
     w = Window.partitionBy("city").orderBy(F.col("revenue").desc_nulls_last())
     return j.select("city", "store_id", "revenue", F.rank().over(w).cast("int").alias("rank"))
@@ -88,7 +90,7 @@ WHERE rank <= 3
 STORE_RANK_IN_CITY_SQL = _DEDUP + """
 SELECT s.city, r.store_id, r.revenue,
        CAST(rank() OVER (PARTITION BY s.city ORDER BY r.revenue DESC NULLS LAST) AS INTEGER) AS rank
-FROM (SELECT store_id, sum(total_amount) AS revenue FROM d WHERE year(transaction_date) = 2024 GROUP BY 1) AS r
+FROM (SELECT store_id, sum(round(total_amount * 100)::BIGINT) / 100.0 AS revenue FROM d WHERE year(transaction_date) = 2024 GROUP BY 1) AS r
 JOIN stores s ON s.store_id = r.store_id
 """
 
