@@ -30,7 +30,7 @@ from retail_lake.llm.tokens import lists, run_hashes, slices, split_words, windo
 
 WIDTH = 20
 #: Words in an anchor.
-ANCHOR = 10
+ANCHOR = 6
 
 
 class SuffixAutomaton:
@@ -151,10 +151,15 @@ def _matched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(starts, pa.int32()), pa.array(ends, pa.int32())], ["doc_id", "start", "end"])
 
 
+def _with_id(docs: DataFrame) -> DataFrame:
+    """Ids and texts; all joins on them start from this same plan, so Spark shuffles the texts once."""
+    return docs.select("doc_id", "text").where("doc_id IS NOT NULL")
+
+
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Word spans ``doc_id, start, end`` that repeat earlier text; they may overlap."""
-    texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    keyed = texts.select("doc_id", F.xxhash64("text").alias("key"), F.length("text").alias("size"))
+    texts = _with_id(docs)
+    keyed = texts.where("text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("key"), F.length("text").alias("size"))
     first = keyed.groupBy("key", "size").agg(F.min("doc_id").alias("first_id"))
     copies = (keyed.join(first, ["key", "size"]).where("doc_id <> first_id")
               .select("doc_id", F.lit(0).alias("start"), F.lit(2**31 - 1).alias("end")))
@@ -198,5 +203,6 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def remove_repeated(docs: DataFrame) -> DataFrame:
     """``doc_id, n_words, n_removed`` and the ``text`` left, its words joined by single spaces."""
     spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    return (docs.select("doc_id", "text").join(spans, "doc_id", "left")
+    without_id = docs.select("doc_id", "text").where("doc_id IS NULL").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
+    return (_with_id(docs).join(spans, "doc_id", "left").unionByName(without_id)
             .mapInArrow(_cut, "doc_id long, n_words long, n_removed long, text string"))
