@@ -27,7 +27,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from retail_lake.llm.tokens import lists, mix, run_hashes, slices, split_words, windows
-from retail_lake.operators.graph import connected_components
+from retail_lake.operators.graph import connected_components, fitted
 
 BANDS, ROWS = 32, 5
 BINS = BANDS * ROWS
@@ -114,22 +114,24 @@ def link_buckets(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         grouped = entries.join(groups, "node")
         parts = grouped.groupBy("bucket", "component").agg(F.count("*").alias("size"))
         mixed = parts.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-        parts = parts.join(mixed, "bucket")
+        # Groups only grow, so buckets of one group are done for good.
+        unsettled = fitted(grouped.join(mixed, "bucket").select("bucket", "node", "component").checkpoint())
+        if unsettled.isEmpty():
+            return groups
         # A limited ranking: Spark keeps only the first few rows of each bucket before it shuffles.
         order = W.partitionBy("bucket").orderBy("size", "node")
-        chosen = (grouped.join(parts, ["bucket", "component"]).withColumn("rank", F.row_number().over(order))
-                  .where(F.col("rank") <= pivots).select("bucket", F.col("node").alias("pivot"), F.col("component").alias("own")).checkpoint())
-        if chosen.isEmpty():
-            return groups
-        pairs = (chosen.join(grouped, "bucket").where("own <> component")
+        parts = unsettled.groupBy("bucket", "component").agg(F.count("*").alias("size"))
+        chosen = fitted(unsettled.join(parts, ["bucket", "component"]).withColumn("rank", F.row_number().over(order))
+                        .where(F.col("rank") <= pivots).select("bucket", F.col("node").alias("pivot"), F.col("component").alias("own")).checkpoint())
+        pairs = (chosen.join(unsettled, "bucket").where("own <> component")
                  .select(F.least("pivot", "node").alias("a"), F.greatest("pivot", "node").alias("b")).distinct())
-        found = _confirmed(pairs, sets, percent).checkpoint()
+        found = fitted(_confirmed(pairs, sets, percent).checkpoint())
         links = found if links is None else links.union(found)
         own = connected_components(links).withColumnRenamed("component", "joined")
-        groups = (groups.select("node").join(own, "node", "left")
-                  .select("node", F.coalesce("joined", "node").alias("component")).checkpoint())
-        entries = entries.join(chosen.select("bucket", F.col("pivot").alias("node")), ["bucket", "node"], "left_anti").checkpoint()
-        pivots *= 4
+        groups = fitted(groups.select("node").join(own, "node", "left")
+                        .select("node", F.coalesce("joined", "node").alias("component")).checkpoint())
+        entries = unsettled.select("bucket", "node").join(chosen.select("bucket", F.col("pivot").alias("node")), ["bucket", "node"], "left_anti")
+        pivots *= 8
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
