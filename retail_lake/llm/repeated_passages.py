@@ -30,7 +30,7 @@ from retail_lake.llm.tokens import lists, run_hashes, slices, split_words, windo
 
 WIDTH = 20
 #: Words in an anchor.
-ANCHOR = 6
+ANCHOR = 5
 
 
 class SuffixAutomaton:
@@ -99,12 +99,15 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = split_words(batch["text"])
         hashes, first, n = anchors(words.hashes, words.offsets)
         row = np.searchsorted(words.offsets, first, "right") - 1
-        _, inverse, count = np.unique(np.stack([row.astype(np.uint64), hashes], axis=1), axis=0, return_inverse=True, return_counts=True)
-        whole = run_hashes(words.hashes, words.offsets[:-1], words.offsets[1:])
+        # Anchors of the same text have the same key, unless they recur within it.
+        order = np.lexsort((first, hashes, row))
+        recurs = np.zeros(len(row), bool)
+        recurs[order[1:]] = (np.diff(row[order]) == 0) & (hashes[order[1:]] == hashes[order[:-1]])
+        key = run_hashes(words.hashes, words.offsets[:-1], words.offsets[1:])[row] ^ (recurs.astype(np.uint64) << np.uint64(40))
         yield pa.record_batch(
             [pa.array(hashes.view(np.int64)), batch["doc_id"].take(pa.array(row)), pa.array((first - words.offsets[row]).astype(np.int32)),
-             pa.array(n.astype(np.int8)), pa.array((whole[row] >> np.uint64(32)).astype(np.uint32).view(np.int32)), pa.array(count[inverse.reshape(-1)] > 1)],
-            ["anchor", "doc_id", "first", "n", "words_key", "again"])
+             pa.array(n.astype(np.int8)), pa.array((key >> np.uint64(32)).astype(np.uint32).view(np.int32))],
+            ["anchor", "doc_id", "first", "n", "words_key"])
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,9 +167,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     copies = (keyed.join(first, ["key", "size"]).where("doc_id <> first_id")
               .select("doc_id", F.lit(0).alias("start"), F.lit(2**31 - 1).alias("end")))
 
-    found = texts.mapInArrow(_anchor_rows, "anchor long, doc_id long, first int, n byte, words_key int, again boolean")
-    several = (found.groupBy("anchor").agg(F.min("words_key").alias("a"), F.max("words_key").alias("b"), F.max("again").alias("again"))
-               .where("a <> b OR again").select("anchor"))
+    found = texts.mapInArrow(_anchor_rows, "anchor long, doc_id long, first int, n byte, words_key int")
+    several = (found.groupBy("anchor").agg(F.min("words_key").alias("a"), F.max("words_key").alias("b"))
+               .where("a <> b").select("anchor"))
     by_document = (found.select("anchor", "doc_id", "first", "n").join(several, "anchor")
                    .join(first.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id")
                    .groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "first", "n")).alias("found")))
