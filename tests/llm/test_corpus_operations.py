@@ -153,7 +153,7 @@ def test_personal_data_spans_and_redaction(spark):
     text = "ü a@b.example_c@d.example 1.2.3.4 999.1.1.1 x 4539 1488 0343 6467 y +49 (30) 1234-5678 z " + "9" * 5000
     docs = spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")
     sure = personal_data.extract(docs).select(personal_data.listed(F.col("sure"))).collect()
-    assert [r[0] for r in sure] == ["email:2:13,email:13:25,ip:26:33,card:46:65,phone:68:87", "", ""]
+    assert [r[0] for r in sure] == ["email:2:13,email:13:25,ip:26:33,card:46:65,phone:68:86", "", ""]
     clean = [r.text for r in personal_data.redact(docs).orderBy("doc_id").collect()]
     assert clean[0].startswith("ü [EMAIL][EMAIL] [IP] 999.1.1.1 x [CARD] y [PHONE] z 9") and clean[1:] == [None, ""]
 
