@@ -11,6 +11,9 @@ Texts with equal sets are one node.  In each bucket of candidates a few nodes, f
 smallest groups known so far, are compared with all nodes of other groups and then leave; this repeats
 with more of them until every bucket is a single group or compared throughout.  So a bucket of
 copies takes about one comparison per node, and no link is missed in buckets of any size.
+From the second round on, full sets are only fetched for pairs that can be alike enough: shingles
+of a single node are never shared, and of each class of the others two nodes
+share no more than the smaller of their counts.
 
 Missing and empty texts have no shingles and are linked with nothing; a text shorter than a shingle is
 one shingle.  Repeated rows are in one group.
@@ -22,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
@@ -32,6 +35,10 @@ from retail_lake.operators.graph import connected_components, fitted
 BANDS, ROWS = 32, 5
 BINS = BANDS * ROWS
 
+#: Shingles that several nodes have are counted in classes: so many for those of up to COMMON nodes, and for the others.
+RARE_CLASSES, COMMON_CLASSES, COMMON = 8, 32, 32
+CLASSES = RARE_CLASSES + COMMON_CLASSES
+
 
 def shingles(texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct shingle hashes of each text and the offsets of the texts' sets."""
@@ -105,10 +112,26 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * F.col("shared") >= percent * (F.size("set_a") + F.size("set_b") - F.col("shared"))).select("a", "b"))
 
 
+def _profiles(sets: DataFrame) -> DataFrame:
+    """``node``, the ``size`` of its set and how many shingles of each class it shares with any other node."""
+    found = sets.select("node", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    shared = found.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    place = (F.when(F.col("n") > COMMON, RARE_CLASSES + F.pmod("shingle", F.lit(COMMON_CLASSES)))
+             .otherwise(F.pmod("shingle", F.lit(RARE_CLASSES))))
+    return (found.join(shared, "shingle").withColumn("place", place).groupBy("node", "size")
+            .agg(*[F.count_if(F.col("place") == i).cast("int").alias(f"class_{i}") for i in range(CLASSES)]))
+
+
+def _can_link(left: str, right: str, percent: int) -> Column:
+    """Whether two profiles leave room for a link; true for every pair that has one."""
+    most = sum(F.least(f"{left}.class_{i}", f"{right}.class_{i}") for i in range(CLASSES))
+    return most * (100 + percent) >= percent * (F.col(f"{left}.size") + F.col(f"{right}.size"))
+
+
 def link_buckets(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``node, component`` for the nodes of ``entries`` (bucket, node), joined by all links within buckets."""
     groups = entries.select("node", F.col("node").alias("component")).distinct()
-    links = None
+    links = profiles = None
     pivots = 1
     while True:
         grouped = entries.join(groups, "node")
@@ -123,7 +146,15 @@ def link_buckets(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         parts = unsettled.groupBy("bucket", "component").agg(F.count("*").alias("size"))
         chosen = fitted(unsettled.join(parts, ["bucket", "component"]).withColumn("rank", F.row_number().over(order))
                         .where(F.col("rank") <= pivots).select("bucket", F.col("node").alias("pivot"), F.col("component").alias("own")).checkpoint())
-        pairs = (chosen.join(unsettled, "bucket").where("own <> component")
+        one, other, related = chosen, unsettled, F.expr("one.bucket = other.bucket AND own <> component")
+        if links is not None:
+            if profiles is None:  # Nodes only leave, so these sets suffice and their profiles stay upper bounds.
+                sets = sets.join(unsettled.select("node").distinct(), "node", "left_semi").checkpoint()
+                profiles = fitted(_profiles(sets).checkpoint())
+            one = one.join(profiles.withColumnRenamed("node", "pivot"), "pivot")
+            other = other.join(profiles, "node")
+            related &= _can_link("one", "other", percent)
+        pairs = (one.alias("one").join(other.alias("other"), related)
                  .select(F.least("pivot", "node").alias("a"), F.greatest("pivot", "node").alias("b")).distinct())
         found = fitted(_confirmed(pairs, sets, percent).checkpoint())
         links = found if links is None else links.union(found)

@@ -67,6 +67,24 @@ def test_near_duplicates_equal_all_pairs(docs, width):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({r.component_id for r in found})
 
 
+def test_copies_near_the_threshold_equal_all_pairs(spark):
+    """A large group with many more or less edited copies takes several rounds to settle."""
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(60)]
+    texts = []
+    for i in range(150):
+        words = list(base)
+        for at in rng.sample(range(60), i % 9):
+            words[at] = rng.choice(["new", f"own{i}", f"few{i % 7}"])
+        texts.append(words)
+    sets = [{*zip(w, w[1:])} for w in texts]
+    links = [(a, b) for b in range(150) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    expected = smallest_reachable(links, range(150))
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    assert len(set(expected.values())) > 10
+    assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs, 2).collect()} == expected
+
+
 def test_quality_counts_equal_plain_counts(docs):
     for r in quality.measure(docs).select("row.text", *quality.MEASURES).collect():
         words = words_of(r.text)
