@@ -12,12 +12,12 @@ from retail_lake.sources.workspace import checkpoint_root
 TASK_ROWS = 250_000
 
 
-def fitted(stored: DataFrame) -> DataFrame:
-    """A checkpointed table of narrow rows in no more partitions than its size calls for.
+def fitted(stored: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+    """A checkpointed table in no more partitions than its size calls for; wide rows need a smaller ``task_rows``.
 
     Rounds on a small table then take one task and no shuffle instead of hundreds of nearly empty ones.
     """
-    return stored.coalesce(stored.count() // TASK_ROWS + 1)
+    return stored.coalesce(stored.count() // task_rows + 1)
 
 
 def _towards_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
