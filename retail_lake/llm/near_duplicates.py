@@ -39,6 +39,9 @@ BINS = BANDS * ROWS
 RARE_CLASSES, COMMON_CLASSES, COMMON = 8, 32, 32
 CLASSES = RARE_CLASSES + COMMON_CLASSES
 
+#: Full sets that one task handles easily.
+TASK_SETS = 5_000
+
 
 def shingles(texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct shingle hashes of each text and the offsets of the texts' sets."""
@@ -149,7 +152,7 @@ def link_buckets(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         one, other, related = chosen, unsettled, F.expr("one.bucket = other.bucket AND own <> component")
         if links is not None:
             if profiles is None:  # Nodes only leave, so these sets suffice and their profiles stay upper bounds.
-                sets = sets.join(unsettled.select("node").distinct(), "node", "left_semi").checkpoint()
+                sets = fitted(sets.join(unsettled.select("node").distinct(), "node", "left_semi").checkpoint(), TASK_SETS)
                 profiles = fitted(_profiles(sets).checkpoint())
             one = one.join(profiles.withColumnRenamed("node", "pivot"), "pivot")
             other = other.join(profiles, "node")
@@ -172,11 +175,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     nodes = sketched.where("n_shingles > 0").groupBy("node").agg(F.first("bands").alias("bands"), F.min("doc_id").alias("doc_id"))
     entries = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    entries = entries.join(shared, "bucket").select("bucket", "node").checkpoint()
+    entries = fitted(entries.join(shared, "bucket").select("bucket", "node").checkpoint())
     # Full sets are made only of one text for each node that shares a bucket.
     wanted = nodes.select("node", "doc_id").join(entries.select("node").distinct(), "node").select("doc_id").distinct()
-    sets = (docs.select("doc_id", "text").join(wanted, "doc_id").select("text")
-            .mapInArrow(_sets(width), "node long, shingles array<long>").dropDuplicates(["node"]).checkpoint())
+    sets = fitted(docs.select("doc_id", "text").join(wanted, "doc_id").select("text")
+                  .mapInArrow(_sets(width), "node long, shingles array<long>").dropDuplicates(["node"]).checkpoint(), TASK_SETS)
     groups = link_buckets(entries, sets, percent)
     labelled = (sketched.drop("bands").join(groups, "node", "left")
                 .withColumn("component", F.coalesce("component", "node")))
