@@ -512,7 +512,7 @@ def upload_receipts_merge(spark: SparkSession, root: str) -> DataFrame:
 
 def receipts_silver_build(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned sales layer from bronze, rejects stored apart."""
-    clean, rejects = silver.silver_receipts(_receipts(spark, root), *_masters(spark, root))
+    clean, rejects = silver.silver_receipts(receipts_partitioned_overwrite(spark, root), *_masters(spark, root))
     catalog.table_overwrite(rejects, "silver_receipt_rejects", tables_root(spark))
     stored = catalog.table_overwrite_partitioned(clean, "silver_receipts", tables_root(spark))
     return stored.select(*RECEIPT_COLUMNS, "customer_known")

@@ -33,6 +33,12 @@ _ENTITIES = (("store", "store_id"), ("product", "product_id"), ("customer", "cus
 
 
 
+def _sales_per_key(receipts: DataFrame, key: str) -> DataFrame:
+    """(key_value, rows, revenue): summed before any join, so that only one row per key meets its master."""
+    return (receipts.groupBy(F.col(key).alias("key_value"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.sum("total_amount").alias("revenue")))
+
+
 def orphan_keys(receipts: DataFrame, stores: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """(key_kind, key_value, rows, revenue) for sales ids with no master row.
 
@@ -42,14 +48,11 @@ def orphan_keys(receipts: DataFrame, stores: DataFrame, products: DataFrame, cus
     masters = {"store": stores, "product": products, "customer": customers}
     parts = []
     for kind, key in _ENTITIES:
-        sales = receipts.select(F.col(key).alias("key_value"), "total_amount")
-        if kind == "customer":
-            sales = sales.where(is_known_customer(F.col("key_value")))
+        sales = receipts.where(is_known_customer(F.col(key))) if kind == "customer" else receipts
         known = masters[kind].select(F.col(key).alias("key_value"))
-        parts.append(sales.join(known, "key_value", "left_anti").withColumn("key_kind", F.lit(kind)))
-    return (reduce(DataFrame.unionByName, parts)
-            .groupBy("key_kind", "key_value")
-            .agg(F.count(F.lit(1)).alias("rows"), F.sum("total_amount").alias("revenue")))
+        parts.append(_sales_per_key(sales, key).join(known, "key_value", "left_anti")
+                     .select(F.lit(kind).alias("key_kind"), "key_value", "rows", "revenue"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def inactive_entity_sales(receipts: DataFrame, stores: DataFrame, products: DataFrame,
@@ -59,11 +62,9 @@ def inactive_entity_sales(receipts: DataFrame, stores: DataFrame, products: Data
     parts = []
     for kind, key in _ENTITIES:
         inactive = masters[kind].where(F.col("is_active") == F.lit(False)).select(F.col(key).alias("key_value"))
-        sales = receipts.select(F.col(key).alias("key_value"), "total_amount")
-        parts.append(sales.join(inactive, "key_value", "left_semi").withColumn("entity", F.lit(kind)))
-    return (reduce(DataFrame.unionByName, parts)
-            .groupBy("entity", "key_value")
-            .agg(F.count(F.lit(1)).alias("rows"), F.sum("total_amount").alias("revenue")))
+        parts.append(_sales_per_key(receipts, key).join(inactive, "key_value", "left_semi")
+                     .select(F.lit(kind).alias("entity"), "key_value", "rows", "revenue"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def sales_before_start(receipts: DataFrame, stores: DataFrame, products: DataFrame,

@@ -61,12 +61,15 @@ def dedup_receipts(receipts: DataFrame) -> DataFrame:
 
 
 def duplicate_receipts(receipts: DataFrame) -> DataFrame:
-    """Transactions delivered more than once: copies, distinct versions, first and last landing."""
+    """Transactions delivered more than once: copies, distinct versions, first and last landing.
+
+    Repeated ids are found from the id column alone; whole rows are compared only for those.
+    """
     whole_row = F.struct(*[F.col(c) for c in RECEIPT_COLUMNS])
-    return (receipts.where(F.col("transaction_id").isNotNull())
+    repeated = receipts.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("transaction_id")
+    return (receipts.join(repeated, "transaction_id", "left_semi")
             .groupBy("transaction_id").agg(
                 F.count(F.lit(1)).alias("copies"),
                 F.count_distinct(whole_row).alias("versions"),
                 F.min("landed_at").alias("first_landed_at"),
-                F.max("landed_at").alias("last_landed_at"))
-            .where(F.col("copies") > 1))
+                F.max("landed_at").alias("last_landed_at")))

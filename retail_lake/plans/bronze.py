@@ -16,9 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from retail_lake import schemas
 from retail_lake.operators.quality import quality_report, quality_report_sql
 from retail_lake.operators.rules import lineage_columns
-from retail_lake.sources import catalog
+from retail_lake.sources import catalog, csv
 from retail_lake.sources.folders import try_read_parquet
 from retail_lake.sources.workspace import run_id
 
@@ -66,6 +67,29 @@ def bronze_ingest(tables: dict, root: str, prefix: str = "bronze_", at=None,
     return reduce(DataFrame.unionByName, reports)
 
 
+#: CSV files of the source system and their columns.
+CSV_SCHEMAS = {"stores": schemas.STORES, "products": schemas.PRODUCTS, "customers": schemas.CUSTOMERS, "sales": schemas.SALES}
+
+
+def csv_bronze_ingest(spark: SparkSession, folder: str, root: str, at=None) -> DataFrame:
+    """Ingest ``<name>.csv`` below ``folder`` for each of ``CSV_SCHEMAS`` into ``bronze_<name>``.
+
+    Fields that do not parse and empty text become NULL.  Quoted fields may hold line breaks.
+    Returns the ingestion report, with the ``total_revenue`` of the stored sales.
+    """
+    tables = {}
+    for name, schema in CSV_SCHEMAS.items():
+        rows = csv.csv_typed_scan(spark, f"{folder}/{name}.csv", schema, multiline=True)
+        empty_as_null = [F.nullif(F.col(f.name), F.lit("")).alias(f.name) if f.dataType.typeName() == "string"
+                         else F.col(f.name) for f in schema]
+        tables[name] = rows.select(*empty_as_null), schema
+    report = bronze_ingest(tables, root, at=at, partitioned=(("sales", ("transaction_date",)),))
+    revenue = spark.table("bronze_sales").agg(F.sum("total_amount").alias("value")).select(
+        F.lit("sales").alias("table_name"), F.lit("total_revenue").alias("metric"),
+        F.lit(None).cast("string").alias("column_name"), "value")
+    return report.unionByName(revenue)
+
+
 def without_lineage(df: DataFrame) -> DataFrame:
     return df.drop(*LINEAGE)
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_lake.operators.customers import customer_rfm
+from retail_lake.sources.workspace import checkpoint_root
 
 FEATURES = ("recency_days", "frequency", "monetary", "age")
 
@@ -33,6 +34,9 @@ def customer_segments(sales: DataFrame, customers: DataFrame, k: int = 4, seed:
     ages = customers.select("customer_id", "age")
     data = rfm.join(ages, "customer_id", "left").select(
         "customer_id", *[F.col(c).cast("double").alias(c) for c in FEATURES])
+    # Every step of the fit reads the features again.
+    checkpoint_root(sales.sparkSession)
+    data = data.checkpoint()
     filled = [f"{c}_f" for c in FEATURES]
     pipeline = Pipeline(stages=[
         Imputer(inputCols=list(FEATURES), outputCols=filled, strategy="mean"),

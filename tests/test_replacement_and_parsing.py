@@ -12,6 +12,7 @@ from retail_lake.operators.graph import connected_components
 from retail_lake.operators.revenue import VALID_TIME
 from retail_lake.operators.sketches import approx_key_cardinality, stratified_sample
 from retail_lake.operators.store_trends import store_rank_in_city
+from retail_lake.plans import bronze
 from retail_lake.sources import catalog, upload
 
 
@@ -76,3 +77,21 @@ def test_long_chain_is_one_component(spark):
     chain = spark.range(1000).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     found = connected_components(chain.union(spark.createDataFrame([(2000, 2000), (None, 5)], "a long, b long")))
     assert {(r["component"], r["count"]) for r in found.groupBy("component").count().collect()} == {(0, 1001), (2000, 1)}
+
+
+def test_csv_files_become_bronze_tables(spark, tmp_path):
+    # Rows made up for the test.
+    for name, schema in bronze.CSV_SCHEMAS.items():
+        lines = [",".join(schema.fieldNames())]
+        if name == "stores":
+            lines.append('S1," Corner ""A"",\nleft",,"",Small,many,2020-01-01,true')
+        if name == "sales":
+            lines.append("T1,2024-02-03,10:00:00,S1,P1,C1,1,2.5,0,0.0,2.5,Cash,Online")
+        (tmp_path / f"{name}.csv").write_text("\n".join(lines) + "\n")
+    report = bronze.csv_bronze_ingest(spark, str(tmp_path), str(tmp_path / "tables"))
+    values = {(r.table_name, r.metric): r.value for r in report.where("column_name IS NULL").collect()}
+    assert values["sales", "total_revenue"] == 2.5 and values["products", "stored_rows"] == 0
+    store = spark.table("bronze_stores").first()
+    assert (store.store_name, store.city, store.store_type, store.size_sqm) == (' Corner "A",\nleft', None, None, None)
+    assert store.source_file == "stores.csv"
+    assert store.ingestion_timestamp == spark.table("bronze_sales").first().ingestion_timestamp
