@@ -162,7 +162,10 @@ def _with_id(docs: DataFrame) -> DataFrame:
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Word spans ``doc_id, start, end`` that repeat earlier text; they may overlap."""
     texts = _with_id(docs)
-    keyed = texts.where("text IS NOT NULL").select("doc_id", F.xxhash64("text").alias("key"), F.length("text").alias("size"))
+    # As for the anchors, texts are the same if their words are, whatever white space parts them.
+    words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
+    keyed = texts.where("text IS NOT NULL").select("doc_id", words.alias("words")).select(
+        "doc_id", F.xxhash64("words").alias("key"), F.length("words").alias("size"))
     first = keyed.groupBy("key", "size").agg(F.min("doc_id").alias("first_id"))
     copies = (keyed.join(first, ["key", "size"]).where("doc_id <> first_id")
               .select("doc_id", F.lit(0).alias("start"), F.lit(2**31 - 1).alias("end")))

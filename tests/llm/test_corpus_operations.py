@@ -123,6 +123,14 @@ def test_repeated_passages_equal_plain_windows(docs):
     assert {r.doc_id: r.text for r in repeated_passages.remove_repeated(docs).collect()} == left
 
 
+def test_copies_with_other_white_space_lose_every_word(spark):
+    words = [f"w{i}" for i in range(45)]
+    texts = [" ".join(words), " ".join(words) + "\n", "\r\n".join(words), "  " + " \t".join(words), " ".join(words[:19]), "\n".join(words[:19])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r.doc_id: r.text.split() for r in repeated_passages.remove_repeated(docs).collect()}
+    assert kept == {0: words, 1: [], 2: [], 3: [], 4: words[:19], 5: words[:19]}
+
+
 def test_suffix_automaton_tells_what_was_seen():
     rng = random.Random(3)
     automaton, before = repeated_passages.SuffixAutomaton(), []
