@@ -36,7 +36,9 @@ NEEDED = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][0-9\x20-]{12}", "
 OCTETS = r"\A(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?:\.|\z)){4}\z"
 
 #: Loose candidates: numbers of any layout, and addresses that spell out the at sign.
-NUMBER = r"(?:(?<![0-9().+/-])|\G)[+(]?[0-9][0-9().\x20/-]{6,}+(?<=[0-9)])"
+NUMBER = r"(?:(?<![0-9])|\G)(?=[+(]?[0-9][0-9().\x20/-]{6})[+(]?[0-9](?:[().\x20/-]*+[0-9])++"
+#: Characters of the shortest loose number.
+SHORTEST = 7
 SPELLED = r"[A-Za-z0-9][A-Za-z0-9._-]{0,63}+\x20?[(\[]\x20?at\x20?[)\]]\x20?[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+)+"
 CUES = r"(?i)(?:phone|tel|call|fax|mobile|contact|card|visa|account|mail|write|host|server|address)[^a-z]*\z"
 FEATURES = {"digits": 24, "lead": 3, "layout": 4, "cue": 2, "groups": 8}
@@ -99,7 +101,7 @@ def extract(docs: DataFrame, text: str = "text") -> DataFrame:
     given = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     found = given.select("row", "text", *[
         F.filter(_matches(F.col("text"), PATTERNS[k], NEEDED[k]), _check(k)).alias(k) for k in KINDS],
-        F.concat(_matches(F.col("text"), NUMBER, r"[0-9][0-9().\x20/-]{6}"),
+        F.concat(F.filter(_matches(F.col("text"), NUMBER, r"[0-9][0-9().\x20/-]{6}"), lambda s: F.char_length(s.hit) >= SHORTEST),
                  _matches(F.col("text"), SPELLED, r"[(\[]\x20?at\x20?[)\]]")).alias("loose"))
     sure = F.array_sort(F.concat(*[F.transform(k, _as_kind(i)) for i, k in enumerate(KINDS)]))
     kind = lambda s: (F.when(s.hit.rlike("[A-Za-z]"), 0).when(s.hit.rlike(r"\A[0-9]+(?:\.[0-9]+){3}\z"), 1)

@@ -184,6 +184,16 @@ def test_personal_data_spans_and_redaction(spark):
     assert clean[0].startswith("ü [EMAIL][EMAIL] [IP] 999.1.1.1 x [CARD] y [PHONE] z 9") and clean[1:] == [None, ""]
 
 
+def test_loose_numbers_are_found_before_any_character(spark):
+    # Invented numbers.
+    numbers = ["555-123-4567", "(030) / 1234 567", "+1 555.123.4567", "5551234567"]
+    after = ["", " today", ". Bye", ", bye", "- x", "/x", ") x", "   "]
+    expected = {f"{lead}{n}{end}": [n] for n in numbers for lead in ("", "on ", "tel.") for end in after}
+    expected |= {"12 3      x": [], "1" + " " * 50000 + "x": [], "1 " * 20000: ["1 " * 19999 + "1"]}
+    found = personal_data.extract(spark.createDataFrame([(t,) for t in expected], "text string"))
+    assert {r.text: [r.text[c.start:c.end] for c in r.candidates] for r in found.collect()} == expected
+
+
 def test_language_and_toxicity_hold_on_unseen_texts(spark):
     rng = random.Random(2)
     make = lambda stems: " ".join(rng.choice(stems) + rng.choice(stems) for _ in range(60))
