@@ -84,7 +84,7 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each document holds personal data."""
     found = personal_data.extract(_table(spark, sf_dir, "documents").select("doc_id", "text"))
     # Spans are kept without the texts, which are thus searched once.
-    kept = found.select(F.col("row.doc_id").alias("doc_id"), F.xxhash64("text").alias("text"), "sure", "candidates").checkpoint()
+    kept = found.select(F.col("row.doc_id").alias("doc_id"), F.xxhash64("text").alias("text"), "sure", "candidates", "known").checkpoint()
     spans = personal_data.all_spans(personal_data.learn(kept))
     counts = [F.size(F.filter("sure", _is_kind(i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(personal_data.KINDS)]
     return kept.select("doc_id", *counts, F.sha2(personal_data.listed(F.col("sure")), 256).alias("base_sha256"),

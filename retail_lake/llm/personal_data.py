@@ -1,11 +1,13 @@
 """Personal data in texts: e-mail and IP addresses, payment card and phone numbers.
 
 Strict patterns with their checks (octets, Luhn digit, digit counts) find the
-certain spans.  Looser generators propose further, overlapping candidates.  Gradient-boosted trees
-score these by format and context, learning from which candidates the strict
-checks confirm; those whose scores reach a threshold, calibrated on
-texts held out from the training for ``precision``, are added.  All work on
-texts is done by SQL functions.
+certain spans.  Looser generators propose further, overlapping candidates.  Those that
+a check refutes, such as numbers with too few digits, are never added; the others only lack a deciding mark:
+the plus sign, the at sign or the usual separators.  Gradient-boosted trees
+score these by format and context.  They learn from the certain spans, with that mark hidden, and
+from the refuted candidates; what the checks cannot tell counts neither for nor against.
+Candidates are added down to the lowest score at which ``precision`` of the known examples
+in texts held out from the training are right.  All work on texts is done by SQL functions.
 
 Every feature has few values, so the trees are applied once to each combination
 that occurs, and a text only looks up the accepted combinations.  Missing and empty texts
@@ -15,6 +17,7 @@ hold nothing.  Repeated rows are treated alike.  Positions count characters, end
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import groupby
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -41,7 +44,9 @@ NUMBER = r"(?:(?<![0-9])|\G)(?=[+(]?[0-9][0-9().\x20/-]{6})[+(]?[0-9](?:[().\x20
 SHORTEST = 7
 SPELLED = r"[A-Za-z0-9][A-Za-z0-9._-]{0,63}+\x20?[(\[]\x20?at\x20?[)\]]\x20?[A-Za-z0-9-]{1,63}+(?:\.[A-Za-z0-9-]{1,63}+)+"
 CUES = r"(?i)(?:phone|tel|call|fax|mobile|contact|card|visa|account|mail|write|host|server|address)[^a-z]*\z"
-FEATURES = {"digits": 24, "lead": 3, "layout": 4, "cue": 2, "groups": 8}
+#: What the checks decide by, a plus or at sign and the number of digits, is no feature.
+FEATURES = {"lead": 2, "layout": 4, "cue": 2, "inside": 2, "groups": 8}
+COUNTRY = r"\A\+[0-9]{1,3}[\x20./-]*"
 
 SPAN = "struct<start:int,end:int,hit:string,before:string>"
 
@@ -80,15 +85,15 @@ def _as_kind(number: int) -> Callable[[Column], Column]:
     return lambda s: F.struct(s.start.alias("start"), F.lit(number).alias("kind"), s.end.alias("end"))
 
 
-def _coded(span: Column) -> Column:
+def _coded(hit: Column, before: Column) -> Column:
     """All features of a candidate in one number."""
-    layout = (F.when(span.hit.contains("("), 3).when(span.hit.contains("."), 2).when(span.hit.rlike(r"[\x20/-]"), 1).otherwise(0))
+    layout = F.when(hit.contains("("), 3).when(hit.contains("."), 2).when(hit.rlike(r"[\x20/-]"), 1).otherwise(0)
     values = {
-        "digits": F.least(F.length(_digits(span.hit)), F.lit(23)),
-        "lead": F.when(span.hit.startswith("+"), 2).when(span.hit.startswith("("), 1).otherwise(0),
+        "lead": hit.startswith("(").cast("int"),
         "layout": layout,
-        "cue": span.before.rlike(CUES).cast("int"),
-        "groups": F.least(F.size(F.split(span.hit, "[^0-9]+")), F.lit(7)),
+        "cue": before.rlike(CUES).cast("int"),
+        "inside": before.rlike(r"[\p{L}_]\z").cast("int"),
+        "groups": F.least(F.regexp_count(hit, F.lit("[0-9]+")), F.lit(7)),
     }
     code = F.lit(0)
     for name, size in FEATURES.items():
@@ -96,41 +101,65 @@ def _coded(span: Column) -> Column:
     return code
 
 
+def _loose_kind(s: Column) -> Column:
+    return (F.when(s.hit.rlike("[A-Za-z]"), 0).when(s.hit.rlike(r"\A[0-9]+(?:\.[0-9]+){3}\z"), 1)
+            .when(F.length(_digits(s.hit)) >= 14, 2).otherwise(3))
+
+
+def _possible(s: Column) -> Column:
+    """Whether a loose candidate passes its kind's check but for the mark; a spelled-out host must end in letters."""
+    kind = _loose_kind(s)
+    return (F.when(kind == 0, s.hit.rlike(r"\.[A-Za-z][A-Za-z0-9-]+\z")).when(kind == 1, _check("ip")(s))
+            .when(kind == 2, _check("card")(s)).otherwise(_check("phone")(s)))
+
+
+def _disguised(kind: str) -> Callable[[Column], Column]:
+    """A certain span as it would look without its mark; phone numbers also without the country's code."""
+    shapes = {
+        "email": lambda s: [F.regexp_replace(s.hit, "@", " (at) ")],
+        "phone": lambda s: [F.ltrim(s.hit, F.lit("+")), F.regexp_replace(s.hit, COUNTRY, "")],
+    }.get(kind, lambda s: [s.hit])
+    number = KINDS.index(kind)
+    return lambda s: F.array(*[F.struct(F.lit(number).alias("kind"), _coded(hit, s.before).alias("code")) for hit in shapes(s)])
+
+
 def extract(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``row`` (all input columns), ``text``, certain spans ``sure`` and ``candidates`` with their feature codes."""
+    """``row`` (all input columns), ``text``, certain spans ``sure`` and ``candidates`` with their feature codes, and the codes of certain spans without their mark, ``known``."""
     given = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     found = given.select("row", "text", *[
         F.filter(_matches(F.col("text"), PATTERNS[k], NEEDED[k]), _check(k)).alias(k) for k in KINDS],
         F.concat(F.filter(_matches(F.col("text"), NUMBER, r"[0-9][0-9().\x20/-]{6}"), lambda s: F.char_length(s.hit) >= SHORTEST),
                  _matches(F.col("text"), SPELLED, r"[(\[]\x20?at\x20?[)\]]")).alias("loose"))
     sure = F.array_sort(F.concat(*[F.transform(k, _as_kind(i)) for i, k in enumerate(KINDS)]))
-    kind = lambda s: (F.when(s.hit.rlike("[A-Za-z]"), 0).when(s.hit.rlike(r"\A[0-9]+(?:\.[0-9]+){3}\z"), 1)
-                      .when(F.length(_digits(s.hit)) >= 14, 2).otherwise(3))
-    candidates = F.transform("loose", lambda s: F.struct(s.start.alias("start"), kind(s).alias("kind"), s.end.alias("end"), _coded(s).alias("code")))
-    return found.select("row", "text", sure.alias("sure"), candidates.alias("candidates"))
+    candidates = F.transform("loose", lambda s: F.struct(
+        s.start.alias("start"), _loose_kind(s).alias("kind"), s.end.alias("end"), _coded(s.hit, s.before).alias("code"), _possible(s).alias("possible")))
+    known = F.concat(*[F.flatten(F.transform(k, _disguised(k))) for k in KINDS])
+    return found.select("row", "text", sure.alias("sure"), candidates.alias("candidates"), known.alias("known"))
 
 
-def _confirmed(candidate: Column) -> Column:
-    """Whether a certain span covers most of the candidate."""
-    return F.exists("sure", lambda s: 2 * (F.least(s.end, candidate.end) - F.greatest(s.start, candidate.start)) > candidate.end - candidate.start)
+def _free(candidate: Column) -> Column:
+    """Whether no certain span touches the candidate."""
+    return ~F.exists("sure", lambda s: (s.start < candidate.end) & (candidate.start < s.end))
 
 
 def learn(found: DataFrame, precision: float = 0.95, least: int = 20) -> list[int]:
     """Feature codes whose candidates count as personal data, one number for kind and code.
 
-    The trees are trained on the texts of one half (by hash) and the threshold of
-    each kind is the lowest score at which ``precision`` of the other half's
-    candidates, ``least`` at least, are confirmed.
+    The trees are trained on the texts of one half (by hash).  In each kind, codes are accepted by
+    falling score as long as ``precision`` of the other half's known examples with that score
+    are right, down to the last score that has any; ``least`` must be right in all.
     """
     codes = 1
     for size in FEATURES.values():
         codes *= size
     each = found.select(
         (F.pmod(F.xxhash64("text"), F.lit(2)) == 0).alias("train"),
-        F.explode(F.transform("candidates", lambda c: F.struct((c.kind * codes + c.code).alias("code"), _confirmed(c).alias("confirmed")))).alias("c"))
+        F.explode(F.concat(
+            F.transform("known", lambda c: F.struct((c.kind * codes + c.code).alias("code"), F.lit(True).alias("right"))),
+            F.transform("candidates", lambda c: F.struct((c.kind * codes + c.code).alias("code"), F.when(~c.possible & _free(c), False).alias("right"))))).alias("c"))
     # One row per occurring combination: fewer than the product of the features' sizes.
     table = (each.groupBy("c.code").agg(
-        *[F.count_if((F.col("train") == t) & (F.col("c.confirmed") == c)).alias(f"{n}_{m}") for t, n in ((True, "train"), (False, "test"))
+        *[F.count_if((F.col("train") == t) & (F.col("c.right") == c)).alias(f"{n}_{m}") for t, n in ((True, "train"), (False, "test"))
           for c, m in ((True, "yes"), (False, "no"))]).coalesce(1).checkpoint())
     value, columns = F.col("code"), []
     for name, size in reversed(FEATURES.items()):
@@ -150,11 +179,15 @@ def learn(found: DataFrame, precision: float = 0.95, least: int = 20) -> list[in
     accepted: list[int] = []
     for kind in range(len(KINDS)):
         own = [r for r in scored if r.kind == kind]
-        yes = no = upto = 0
-        for i, r in enumerate(own):
-            yes, no = yes + r.test_yes, no + r.test_no
-            if (i + 1 == len(own) or own[i + 1].score < r.score) and yes + no >= least and yes >= precision * (yes + no):
-                upto = i + 1
+        right = upto = at = 0
+        for _, level in groupby(own, key=lambda r: r.score):
+            level = list(level)
+            yes, no = sum(r.test_yes for r in level), sum(r.test_no for r in level)
+            if yes < precision * (yes + no):
+                break
+            at, right = at + len(level), right + yes
+            if yes and right >= least:
+                upto = at
         accepted += [r.code for r in own[:upto]]
     return accepted
 
@@ -165,10 +198,9 @@ def all_spans(accepted: list[int]) -> Column:
     for size in FEATURES.values():
         codes *= size
     plain = lambda c: F.struct(c.start.alias("start"), c.kind.alias("kind"), c.end.alias("end"))
-    free = lambda c: ~F.exists("sure", lambda s: (s.start < c.end) & (c.start < s.end))
     if not accepted:
         return F.col("sure")
-    added = F.filter("candidates", lambda c: (c.kind * codes + c.code).isin(accepted) & free(c))
+    added = F.filter("candidates", lambda c: c.possible & (c.kind * codes + c.code).isin(accepted) & _free(c))
     return F.array_sort(F.concat("sure", F.transform(added, plain)))
 
 

@@ -194,6 +194,21 @@ def test_loose_numbers_are_found_before_any_character(spark):
     assert {r.text: [r.text[c.start:c.end] for c in r.candidates] for r in found.collect()} == expected
 
 
+def test_personal_data_without_its_mark_is_found_by_layout(spark):
+    # Invented addresses and numbers.
+    rng = random.Random(6)
+    number = lambda: f"({rng.randrange(200, 999)}) 555-{rng.randrange(1000, 9999)}"
+    rows = []
+    for i in range(400):
+        day = f"2024-0{rng.randrange(1, 9)}-{rng.randrange(10, 28)}"
+        rows += [(f"ask +1 {number()} or ann{i}@mail.example on {day}", None), (f"paid {i} [at] 3.{i} on {day} for {rng.randrange(10**7, 10**8)}", None)]
+        name, phone = f"bob{i} (at) mail.example", number()
+        rows.append((f"ask {phone} or {name} on {day} 12, item {rng.randrange(10**9, 10**10)}", f"ask [PHONE] or [EMAIL] on {day} 12, item "))
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, expected string")
+    for r in personal_data.redact(docs).where("expected IS NOT NULL").collect():
+        assert re.sub("[0-9]{10}$", "", r.text) == r.expected
+
+
 def test_language_and_toxicity_hold_on_unseen_texts(spark):
     rng = random.Random(2)
     make = lambda stems: " ".join(rng.choice(stems) + rng.choice(stems) for _ in range(60))
