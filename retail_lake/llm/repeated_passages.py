@@ -9,6 +9,8 @@ repeated.  Their surroundings are sent to the reference shard of the anchor, whe
 suffix automaton reads them in corpus order and states for each word how
 long a run ending there was seen before.  Every shard thus holds just the text that
 its documents are matched against, instead of an automaton of the corpus on every machine.
+An anchor that occurs very often would fill one machine's memory, so its windows are
+compared one by one instead, by the hash of all their words, which spreads them over all machines.
 Equal surroundings, and documents that repeat a whole text, are reduced to
 their first occurrence before they are shuffled.
 
@@ -31,6 +33,8 @@ from retail_lake.llm.tokens import lists, run_hashes, slices, split_words, windo
 WIDTH = 20
 #: Words in an anchor.
 ANCHOR = 5
+#: Surroundings that one automaton reads at most: some 200 MB of Python objects.
+MOST = 10_000
 
 
 class SuffixAutomaton:
@@ -111,18 +115,26 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words of the windows of each listed anchor, as 32-bit numbers."""
+    """The words of the windows of each listed anchor, as 32-bit numbers.
+
+    Where ``n`` is negative, every window is a part of its own and comes without its words.
+    """
     for batch in slices(batches, "text"):
         words = split_words(batch["text"])
         found = batch["found"]
-        row = np.repeat(np.arange(len(batch)), found.value_lengths().to_numpy())
         inner = found.flatten()
-        first = inner.field("first").to_numpy().astype(np.int64) + words.offsets[row]
-        length = inner.field("n").to_numpy().astype(np.int64) + WIDTH - 1
+        n = inner.field("n").to_numpy().astype(np.int64)
+        times = np.maximum(-n, 1)
+        chosen = np.repeat(np.arange(len(n)), times)
+        row = np.repeat(np.arange(len(batch)), found.value_lengths().to_numpy())[chosen]
+        nth = np.arange(len(chosen)) - np.repeat(np.cumsum(times) - times, times)
+        first = inner.field("first").to_numpy().astype(np.int64)[chosen] + nth + words.offsets[row]
+        length = np.maximum(n, 1)[chosen] + WIDTH - 1
         fits = first + length <= words.offsets[row + 1]
-        row, first, length, chosen = row[fits], first[fits], length[fits], np.flatnonzero(fits)
-        cuts = np.concatenate([[0], np.cumsum(length)])
-        at = np.arange(cuts[-1]) - np.repeat(cuts[:-1] - first, length)
+        row, first, length, chosen = row[fits], first[fits], length[fits], chosen[fits]
+        given = np.where(n[chosen] > 0, length, 0)
+        cuts = np.concatenate([[0], np.cumsum(given)])
+        at = np.arange(cuts[-1]) - np.repeat(cuts[:-1] - first, given)
         short = (words.hashes[at] >> np.uint64(32)).astype(np.uint32).view(np.int32)
         yield pa.record_batch(
             [inner.field("anchor").take(pa.array(chosen)), pa.array(run_hashes(words.hashes, first, first + length).view(np.int64)),
@@ -159,7 +171,24 @@ def _with_id(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").where("doc_id IS NOT NULL")
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def surroundings(texts: DataFrame, chosen: DataFrame, most: int = MOST) -> DataFrame:
+    """Text around the anchors that several texts share, in the ``chosen`` documents.
+
+    Parts with words are to be matched with all others of their anchor, ``most`` at most.  Those
+    without are single windows, which repeat only as equal parts.
+    """
+    found = texts.mapInArrow(_anchor_rows, "anchor long, doc_id long, first int, n byte, words_key int")
+    several = (found.groupBy("anchor").agg(F.min("words_key").alias("a"), F.max("words_key").alias("b"), F.count("*").alias("often"))
+               .where("a <> b").select("anchor", (F.col("often") > most).alias("hot")))
+    n = F.when(F.col("hot"), -F.col("n")).otherwise(F.col("n")).alias("n")
+    by_document = (found.select("anchor", "doc_id", "first", "n").join(several, "anchor").select("anchor", "doc_id", "first", n)
+                   .join(chosen, "doc_id")
+                   .groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "first", "n")).alias("found")))
+    return texts.join(by_document, "doc_id").mapInArrow(
+        _surroundings, "anchor long, part long, doc_id long, first int, words array<int>")
+
+
+def repeated_spans(docs: DataFrame, most: int = MOST) -> DataFrame:
     """Word spans ``doc_id, start, end`` that repeat earlier text; they may overlap."""
     texts = _with_id(docs)
     # As for the anchors, texts are the same if their words are, whatever white space parts them.
@@ -170,20 +199,13 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     copies = (keyed.join(first, ["key", "size"]).where("doc_id <> first_id")
               .select("doc_id", F.lit(0).alias("start"), F.lit(2**31 - 1).alias("end")))
 
-    found = texts.mapInArrow(_anchor_rows, "anchor long, doc_id long, first int, n byte, words_key int")
-    several = (found.groupBy("anchor").agg(F.min("words_key").alias("a"), F.max("words_key").alias("b"))
-               .where("a <> b").select("anchor"))
-    by_document = (found.select("anchor", "doc_id", "first", "n").join(several, "anchor")
-                   .join(first.select(F.col("first_id").alias("doc_id")).distinct(), "doc_id")
-                   .groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "first", "n")).alias("found")))
-    parts = texts.join(by_document, "doc_id").mapInArrow(
-        _surroundings, "anchor long, part long, doc_id long, first int, words array<int>")
+    parts = surroundings(texts, first.select(F.col("first_id").alias("doc_id")).distinct(), most)
     earliest = parts.groupBy("anchor", "part").agg(F.min(F.struct("doc_id", "first")).alias("at"), F.first("words").alias("words"))
-    later = (parts.select("anchor", "part", "doc_id", "first", F.size("words").alias("n"))
+    later = (parts.select("anchor", "part", "doc_id", "first", F.greatest(F.size("words"), F.lit(WIDTH)).alias("n"))
              .join(earliest.select("anchor", "part", "at"), ["anchor", "part"])
              .where(F.struct("doc_id", "first") != F.col("at"))
              .select("doc_id", F.col("first").alias("start"), (F.col("first") + F.col("n")).alias("end")))
-    matched = (earliest.select("anchor", "at.doc_id", "at.first", "words").repartition("anchor")
+    matched = (earliest.where(F.size("words") > 0).select("anchor", "at.doc_id", "at.first", "words").repartition("anchor")
                .sortWithinPartitions("anchor", "doc_id", "first").mapInArrow(_matched, "doc_id long, start int, end int"))
     return copies.union(later).union(matched)
 
@@ -206,9 +228,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               ["doc_id", "n_words", "n_removed", "text"])
 
 
-def remove_repeated(docs: DataFrame) -> DataFrame:
+def remove_repeated(docs: DataFrame, most: int = MOST) -> DataFrame:
     """``doc_id, n_words, n_removed`` and the ``text`` left, its words joined by single spaces."""
-    spans = repeated_spans(docs).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    spans = repeated_spans(docs, most).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
     without_id = docs.select("doc_id", "text").where("doc_id IS NULL").withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
     return (_with_id(docs).join(spans, "doc_id", "left").unionByName(without_id)
             .mapInArrow(_cut, "doc_id long, n_words long, n_removed long, text string"))

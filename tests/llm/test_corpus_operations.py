@@ -110,7 +110,8 @@ def test_binomial_tail_is_exact(spark):
     assert row[0] == pytest.approx(0.8**30 + 30 * 0.2 * 0.8**29 + 435 * 0.04 * 0.8**28)
 
 
-def test_repeated_passages_equal_plain_windows(docs):
+@pytest.mark.parametrize("most", [repeated_passages.MOST, 3, 0])
+def test_repeated_passages_equal_plain_windows(docs, most):
     seen, left = set(), {}
     for doc_id, text in sorted({(r.doc_id, r.text or "") for r in docs.collect()}):
         words = words_of(text)
@@ -120,7 +121,16 @@ def test_repeated_passages_equal_plain_windows(docs):
             covered |= set(range(i, i + 20)) if window in seen else set()
             seen.add(window)
         left[doc_id] = " ".join(w for i, w in enumerate(words) if i not in covered)
-    assert {r.doc_id: r.text for r in repeated_passages.remove_repeated(docs).collect()} == left
+    assert {r.doc_id: r.text for r in repeated_passages.remove_repeated(docs, most).collect()} == left
+
+
+def test_no_automaton_reads_a_frequent_phrase_everywhere(spark):
+    phrase = "a phrase that everybody uses"
+    texts = [" ".join([*(f"l{i}x{k}" for k in range(20)), phrase, *(f"r{i}x{k}" for k in range(20))]) for i in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    parts = repeated_passages.surroundings(docs, docs.select("doc_id"), most=50).groupBy("anchor").agg(
+        F.count("*").alias("n"), F.count_if(F.size("words") > 0).alias("matched")).collect()
+    assert max(r.n for r in parts) >= 300 and max(r.matched for r in parts) <= 50
 
 
 def test_copies_with_other_white_space_lose_every_word(spark):
