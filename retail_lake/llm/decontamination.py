@@ -10,7 +10,7 @@ the rarest one, in any order.
 A phrase is ``width`` consecutive words of an item, or the whole item if it is
 shorter.  Missing and empty texts have no words and match nothing.  Repeated
 documents match alike; each row keeps its own result, also if ids repeat.
-Repeated items count once.
+Repeated items count once.  Items without an id are searched like all others; only the list of ids leaves them out.
 """
 
 from __future__ import annotations
@@ -126,7 +126,7 @@ def phrase_passes(benchmark: DataFrame, width: int) -> Iterator[tuple[list[str],
     items: list[str] = []
     by_length: dict[int, list[tuple[np.ndarray, int]]] = {}
     size = 0
-    tokens = (benchmark.select(F.col("item_id").cast("string"), "text").where("item_id IS NOT NULL").distinct()
+    tokens = (benchmark.select(F.col("item_id").cast("string"), "text").distinct()
               .mapInArrow(words_of, "item_id string, words array<long>"))
     for row in tokens.toLocalIterator(prefetchPartitions=True):
         words = np.array(row.words, dtype=np.int64).view(np.uint64)

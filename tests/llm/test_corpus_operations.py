@@ -177,6 +177,15 @@ def test_decontamination_finds_every_phrase_and_only_those(spark, docs):
     assert {r.doc_id for r in clean.collect()} == {e[0] for e in expected if not e[2]} and clean.columns == docs.columns
 
 
+def test_benchmark_items_without_an_id_count(spark):
+    docs = spark.createDataFrame([(1, "a leaked answer here"), (2, "nothing"), (3, "leaked answer and known question")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, "leaked answer"), (5, "known question")], "item_id long, text string")
+    index = decontamination.build_index(docs).checkpoint()
+    found = decontamination.contamination(index, decontamination.search(index, benchmark)).collect()
+    assert {r.doc_id: (r.n_hit, r["items"]) for r in found} == {1: (2, []), 2: (0, []), 3: (4, ["5"])}
+    assert [r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()] == [2]
+
+
 def test_proximity_needs_all_words_nearby(spark):
     docs = spark.createDataFrame([(1, "red big shoe box"), (2, "red a b c d e f shoe"), (3, "shoe red")], "doc_id long, text string")
     index = decontamination.build_index(docs.coalesce(1)).checkpoint()
