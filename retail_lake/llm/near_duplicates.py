@@ -94,8 +94,8 @@ def _sketched(width: int):
             cuts = np.arange(0, len(values) + 1, ROWS)
             bands = mix(run_hashes(values, cuts[:-1], cuts[1:]) + np.tile(np.arange(BANDS, dtype=np.uint64), len(batch)))
             yield pa.record_batch(
-                [batch["doc_id"], pa.array(np.diff(offsets)), _nodes(hashes, offsets),
-                 lists(bands, np.arange(0, len(bands) + 1, BANDS))], ["doc_id", "n_shingles", "node", "bands"])
+                [batch["doc_id"], batch["text_key"], pa.array(np.diff(offsets)), _nodes(hashes, offsets),
+                 lists(bands, np.arange(0, len(bands) + 1, BANDS))], ["doc_id", "text_key", "n_shingles", "node", "bands"])
     return run
 
 
@@ -168,10 +168,15 @@ def link_buckets(entries: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         pivots *= 8
 
 
-def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` (smallest id of the group) and ``kept`` (whether it is that document)."""
-    sketched = docs.select("doc_id", "text").mapInArrow(
-        _sketched(width), "doc_id long, n_shingles long, node long, bands array<long>").checkpoint()
+def _text_key() -> Column:
+    """Tells rows that share an id apart."""
+    return F.xxhash64("text")
+
+
+def _labelled(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``doc_id, text_key, n_shingles, node`` of each row and the ``component`` of its group."""
+    sketched = docs.select("doc_id", "text", _text_key().alias("text_key")).mapInArrow(
+        _sketched(width), "doc_id long, text_key long, n_shingles long, node long, bands array<long>").checkpoint()
     nodes = sketched.where("n_shingles > 0").groupBy("node").agg(F.first("bands").alias("bands"), F.min("doc_id").alias("doc_id"))
     entries = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
@@ -181,8 +186,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     sets = fitted(docs.select("doc_id", "text").join(wanted, "doc_id").select("text")
                   .mapInArrow(_sets(width), "node long, shingles array<long>").dropDuplicates(["node"]).checkpoint(), TASK_SETS)
     groups = link_buckets(entries, sets, percent)
-    labelled = (sketched.drop("bands").join(groups, "node", "left")
-                .withColumn("component", F.coalesce("component", "node")))
+    return (sketched.drop("bands").join(groups, "node", "left")
+            .withColumn("component", F.coalesce("component", "node")))
+
+
+def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` (smallest id of the group) and ``kept`` (whether it is that document)."""
+    labelled = _labelled(docs, width, percent)
     smallest = labelled.where("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("smallest"))
     component = F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id"))
     return (labelled.join(smallest, "component", "left")
@@ -190,8 +200,15 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group, with its columns unchanged; rows without an id stay."""
-    kept = near_duplicates(docs, width, percent).where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    again = F.row_number().over(W.partitionBy("doc_id").orderBy("doc_id"))
-    found = docs.select(F.struct("*").alias("row"), "doc_id").join(kept, "doc_id").withColumn("again", again).where("again = 1")
+    """One document of each group, with its columns unchanged; rows without an id stay.
+
+    Rows that share an id are judged by their own texts.
+    """
+    labelled = _labelled(docs, width, percent).where("doc_id IS NOT NULL")
+    # Texts without shingles are alike only under the same id.
+    alone = F.when(F.col("n_shingles") == 0, F.col("doc_id"))
+    kept = labelled.groupBy("component", alone.alias("alone")).agg(F.min(F.struct("doc_id", "text_key")).alias("first")).select("first.*").distinct()
+    again = F.row_number().over(W.partitionBy("doc_id", "text_key").orderBy("doc_id"))
+    found = (docs.select(F.struct("*").alias("row"), "doc_id", _text_key().alias("text_key")).join(kept, ["doc_id", "text_key"])
+             .withColumn("again", again).where("again = 1"))
     return found.select("row.*").unionByName(docs.where("doc_id IS NULL"))

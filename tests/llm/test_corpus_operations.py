@@ -67,6 +67,14 @@ def test_near_duplicates_equal_all_pairs(docs, width):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({r.component_id for r in found})
 
 
+def test_rows_that_share_an_id_are_judged_by_their_own_texts(spark):
+    first, second, third = (" ".join(f"{k}{i}" for i in range(50)) for k in "abc")
+    rows = [(1, first), (7, first + " more"), (7, second), (7, third), (7, third + " more"), (7, ""), (7, None), (8, second), (9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted((r.doc_id, (r.text or "")[:2]) for r in near_duplicates.drop_near_duplicates(docs).collect())
+    assert kept == [(1, "a0"), (7, ""), (7, "b0"), (7, "c0"), (9, "")]
+
+
 def test_copies_near_the_threshold_equal_all_pairs(spark):
     """A large group with many more or less edited copies takes several rounds to settle."""
     rng = random.Random(8)
