@@ -1,4 +1,4 @@
-"""The corpus operations on a folder of tables: ``documents``, ``labels``, ``benchmark`` and ``pages``.
+"""The corpus operations on a folder of tables: ``documents``, ``labels``, ``benchmark``, ``pages`` and ``embeddings``.
 
 Every job takes a session and the folder and returns one row per document or page.
 Models that predict a column of the documents learn from two thirds of them, chosen by a
@@ -7,11 +7,13 @@ checksum of the id, so that the rest can show how well they do.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_lake.llm import (decontamination, language, near_duplicates, packing, personal_data, quality,
-                             repeated_passages, sharding, toxicity, url_trust)
+from retail_lake.llm import (clustering, decontamination, language, near_duplicates, packing, personal_data, quality,
+                             repeated_passages, sharding, tokenization, toxicity, url_trust, whitening)
 from retail_lake.sources.workspace import checkpoint_root, job_folder
 
 
@@ -99,3 +101,38 @@ def repeated_passage_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document repeat earlier text, and a digest of what is left."""
     return repeated_passages.remove_repeated(_table(spark, sf_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 32 components of greatest variance of each embedding, uncorrelated and scaled to unit variance."""
+    rows, model, error = whitening.whiten(_table(spark, sf_dir, "embeddings"))
+    explained = model.variances / model.total_variance if model else []
+    parts = [F.struct(F.lit(i + 1).alias("component"), F.col("whitened")[i].alias("whitened"), F.lit(float(share)).alias("explained"))
+             for i, share in enumerate(explained)]
+    each = F.array(*parts) if parts else F.lit(None).cast("array<struct<component:int,whitened:double,explained:double>>")
+    # Beyond some ten million vectors the exact deviation can exceed a long and is then missing.
+    return rows.select("vec_id", F.col("deviation").try_cast("long").alias("deviation"), F.inline(each)).select(
+        "vec_id", "component", F.lit(model.n if model else 0).cast("long").alias("n"), "deviation", "whitened", "explained",
+        F.lit(error).alias("identity_error"))
+
+
+def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cluster of each embedding, its squared distance from the centroid and how tight the clusters are."""
+    members, clusters = clustering.cluster(_table(spark, sf_dir, "embeddings"))
+    total = clusters.agg(F.sum("inertia")).first()[0]
+    entries = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    described = clusters.select("cluster", F.col("inertia").alias("cluster_inertia"), F.lit(total).cast("long").alias("inertia"),
+                                F.sha2(entries, 256).alias("centroid_sha256"))
+    return members.join(F.broadcast(described), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def tokenized_documents(spark: SparkSession, sf_dir: str, rank_file: str | None = None) -> DataFrame:
+    """How many tokens each document has, with digests of their ids and of the bytes they decode to.
+
+    The vocabulary is ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names, unless ``rank_file`` is given.
+    """
+    vocabulary = tokenization.read_vocabulary(spark, rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    encoded = tokenization.encode(_table(spark, sf_dir, "documents"), vocabulary)
+    return tokenization.decode(encoded, vocabulary).select(
+        "doc_id", F.floor(F.octet_length("tokens") / 4).alias("n_tokens"), F.sha2("tokens", 256).alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"))
