@@ -20,7 +20,7 @@ from retail_lake import schemas
 from retail_lake.operators.quality import quality_report, quality_report_sql
 from retail_lake.operators.rules import lineage_columns
 from retail_lake.sources import catalog, csv
-from retail_lake.sources.folders import try_read_parquet
+from retail_lake.sources.folders import try_read
 from retail_lake.sources.workspace import run_id
 
 LINEAGE = ("ingestion_timestamp", "source_file")
@@ -125,7 +125,7 @@ class IncrementalIngest:
         return f"{self.base}/commits"
 
     def commits(self) -> DataFrame:
-        commits = try_read_parquet(self.spark, self.commits_path)
+        commits = try_read(self.spark, self.commits_path)
         if commits is None:
             return self.spark.createDataFrame([], "run_id long, attempt string, low timestamp, high timestamp")
         return commits
@@ -163,7 +163,7 @@ class IncrementalIngest:
 
     def table(self) -> DataFrame:
         """Rows of all committed runs (lineage columns included)."""
-        if try_read_parquet(self.spark, self.data_path) is None:
+        if try_read(self.spark, self.data_path) is None:
             raise FileNotFoundError(f"nothing ingested below {self.base}")
         data = self.spark.read.option("basePath", self.data_path).parquet(self.data_path)
         committed = self.commits().select("run_id", "attempt")

@@ -22,10 +22,10 @@ def new_run_folder(base: str) -> str:
     return f"{base.rstrip('/')}/{RUN_PREFIX}{run_id()}"
 
 
-def try_read_parquet(spark: SparkSession, path: str):
-    """The Parquet data at ``path``, or None when nothing has been written there yet."""
+def try_read(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
+    """The data at ``path``, or None when nothing has been written there yet."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.format(fmt).load(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return None
@@ -41,7 +41,7 @@ def record_run(spark: SparkSession, base: str, path: str) -> None:
 
 def complete_runs(spark: SparkSession, base: str):
     """Recorded run folders of ``base``, oldest first (one small row per run)."""
-    manifest: DataFrame = try_read_parquet(spark, f"{base.rstrip('/')}/{MANIFEST}")
+    manifest: DataFrame = try_read(spark, f"{base.rstrip('/')}/{MANIFEST}")
     if manifest is None:
         return []
     return sorted(r["path"] for r in manifest.select("path").collect())

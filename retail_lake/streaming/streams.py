@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from retail_lake.operators.rules import lineage_columns
 from retail_lake.schemas import CUSTOMER_COLUMNS, RECEIPT_COLUMNS
 from retail_lake.sources import upload
-from retail_lake.sources.folders import complete_runs, new_run_folder, record_run, try_read_parquet
+from retail_lake.sources.folders import complete_runs, new_run_folder, record_run, try_read
 
 BATCH = "batch_id"
 
@@ -74,7 +74,7 @@ def latest_records(spark: SparkSession, out: str, keys, columns) -> DataFrame:
     When a snapshot made by ``compact`` exists, only the batches after it are
     read (the batch folders before it are pruned by partition filters).
     """
-    log = try_read_parquet(spark, out)
+    log = try_read(spark, out)
     if log is None:
         return None
     rest = [c for c in columns if c not in keys]
@@ -199,7 +199,7 @@ def upload_parse_stream(lines: DataFrame, clean_out: str, quarantine_out: str, c
 
 def read_parsed(spark: SparkSession, out: str) -> DataFrame:
     """Parsed rows of all micro-batches, one per (file_name, line_no)."""
-    rows = try_read_parquet(spark, out)
+    rows = try_read(spark, out)
     if rows is None:
         return None
     cols = [c for c in rows.columns if c not in (BATCH, "attempt")]
