@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_lake import schemas
-from retail_lake.operators import (affinity, audits, customers, dedup, lookup, quality, revenue, rules, shoppers,
-                                   sketches, store_trends, summaries)
-from retail_lake.plans import bronze, models, silver, synth
+from retail_lake.operators import (affinity, audits, customers, dedup, lookup, quality, restatement, revenue, rules,
+                                   shoppers, sketches, store_trends, summaries)
+from retail_lake.plans import bronze, erasure, mart, models, silver, synth
 from retail_lake.plans import upload as upload_plan
 from retail_lake.schemas import RECEIPT_COLUMNS
 from retail_lake.sources import catalog, csv
@@ -426,7 +426,14 @@ def _typed_inputs(spark: SparkSession, root: str) -> dict:
 
 def bronze_ingest_all(spark: SparkSession, root: str, at: str = INGEST_AT) -> DataFrame:
     """Full bronze ingestion of the four raw tables; returns the ingestion report."""
-    return bronze.bronze_ingest(_typed_inputs(spark, root), tables_root(spark), "bronze_", at)
+    return bronze.bronze_ingest(_typed_inputs(spark, root), tables_root(spark), "bronze_", at, source=root)
+
+
+def _bronze(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The bronze table of a raw table as it is stored; ingested first if it is missing or came from another folder."""
+    if catalog.table_properties(spark, f"bronze_{name}").get("source") != root:
+        bronze.bronze_ingest({name: _typed_inputs(spark, root)[name]}, tables_root(spark), "bronze_", INGEST_AT, source=root)
+    return spark.table(f"bronze_{name}")
 
 
 def dimension_table_overwrite(spark: SparkSession, root: str) -> DataFrame:
@@ -474,10 +481,24 @@ def receipts_incremental_ingest(spark: SparkSession, root: str, at: str = INGEST
 
 
 def summary_reconcile(spark: SparkSession, root: str) -> DataFrame:
-    """Raw sales reconciled with the bronze sales table written from them."""
-    bronze.bronze_ingest({"receipts": (read_raw(spark, root, "receipts"), schemas.RECEIPTS)},
-                         tables_root(spark), "bronze_", INGEST_AT)
-    return summaries.summary_reconcile(_receipts(spark, root), spark.table("bronze_receipts"))
+    """Raw sales reconciled with the bronze sales table as it is stored."""
+    return summaries.summary_reconcile(_receipts(spark, root), _bronze(spark, root, "receipts"))
+
+
+def customer_erasure(spark: SparkSession, root: str) -> DataFrame:
+    """Deleted customers erased from the bronze tables; returns the bronze sales, theirs now anonymous."""
+    for name in ("shoppers", "receipts"):
+        _bronze(spark, root, name)
+    left = erasure.erase_customers(read_raw(spark, root, "shopper_updates"), tables_root(spark))
+    catalog.table_overwrite(spark.createDataFrame([(f,) for f in left], "folder string"), "erasure_open_folders", tables_root(spark))
+    return spark.table("bronze_receipts").select(*RECEIPT_COLUMNS)
+
+
+def sales_mart_build(spark: SparkSession, root: str) -> DataFrame:
+    """The reporting table sales_mart: every transaction with its store, product and the customer's segment that day."""
+    built = mart.sales_mart(_receipts(spark, root), *_masters(spark, root), read_raw(spark, root, "shopper_updates"))
+    stored = catalog.table_overwrite_partitioned(built, "sales_mart", tables_root(spark))
+    return stored.select(*built.columns)
 
 
 # Landed files --------------------------------------------------------------
@@ -510,9 +531,32 @@ def upload_receipts_merge(spark: SparkSession, root: str) -> DataFrame:
     return upload_plan.merge_into_table(_receipts(spark, root), clean, "bronze_receipts_merged", tables_root(spark))
 
 
+def _merged_until(spark: SparkSession, root: str, name: str, landed_before: str | None = None) -> DataFrame:
+    """Store all receipts and the files landed before an instant, merged, as table ``name``; returns all parsed rows."""
+    clean, _ = upload_plan.parse_uploads(read_raw(spark, root, "upload_lines"))
+    first = clean.where(F.col("landed_at") < F.lit(landed_before).cast("timestamp")) if landed_before else clean
+    upload_plan.merge_into_table(_receipts(spark, root), first, name, tables_root(spark))
+    return clean
+
+
+def upload_merge_touched_days(spark: SparkSession, root: str, batch_start: str = "2024-07-01T00:00:00Z") -> DataFrame:
+    """The files landed from ``batch_start`` on merged into the table of all earlier sales, rewriting only touched days."""
+    clean = _merged_until(spark, root, "sales_merged_by_batch", batch_start)
+    batch = clean.where(F.col("landed_at") >= F.lit(batch_start).cast("timestamp"))
+    return upload_plan.merge_batch(batch, "sales_merged_by_batch", tables_root(spark))
+
+
+def upload_files_withdraw(spark: SparkSession, root: str, first: str = "2024-04-01T00:00:00Z",
+                          before: str = "2024-07-01T00:00:00Z") -> DataFrame:
+    """The files landed in a period taken back out of the merged sales, rewriting only touched days."""
+    clean = _merged_until(spark, root, "sales_without_withdrawn")
+    withdrawn = (F.col("landed_at") >= F.lit(first).cast("timestamp")) & (F.col("landed_at") < F.lit(before).cast("timestamp"))
+    return upload_plan.withdraw_files(_receipts(spark, root), clean, withdrawn, "sales_without_withdrawn", tables_root(spark))
+
+
 def receipts_silver_build(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned sales layer from bronze, rejects stored apart."""
-    clean, rejects = silver.silver_receipts(receipts_partitioned_overwrite(spark, root), *_masters(spark, root))
+    clean, rejects = silver.silver_receipts(_bronze(spark, root, "receipts"), *_masters(spark, root))
     catalog.table_overwrite(rejects, "silver_receipt_rejects", tables_root(spark))
     stored = catalog.table_overwrite_partitioned(clean, "silver_receipts", tables_root(spark))
     return stored.select(*RECEIPT_COLUMNS, "customer_known")
@@ -555,6 +599,11 @@ def synth_sales(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
 
 # Models --------------------------------------------------------------------
 
+def revenue_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's sales and revenue as they were known at the end of each later month."""
+    return restatement.revenue_restatement(_receipts(spark, root))
+
+
 def customer_kmeans_segments(spark: SparkSession, root: str) -> DataFrame:
     """Behavioural customer segments by k-means on recency, frequency, spend and age."""
     latest = _latest_receipts(spark, root, "customer_id", "transaction_date", "total_amount")

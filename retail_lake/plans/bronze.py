@@ -36,7 +36,7 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def bronze_ingest(tables: dict, root: str, prefix: str = "bronze_", at=None,
-                  partitioned=(("receipts", ("transaction_date",)),)) -> DataFrame:
+                  partitioned=(("receipts", ("transaction_date",)),), source: str = "") -> DataFrame:
     """Ingest named raw tables into bronze tables and return the ingestion report.
 
     ``tables`` maps an input name to ``(DataFrame, schema)``.  Each input is
@@ -47,7 +47,7 @@ def bronze_ingest(tables: dict, root: str, prefix: str = "bronze_", at=None,
     metric read back from each written table.  Writes go to new folders and
     switch the catalog name only on success, so a failed run leaves the
     previous tables readable, and a rerun with the same ``at`` gives the same
-    tables.
+    tables.  ``source``, the folder of the inputs, is recorded with each table.
     """
     at = at or datetime.now(timezone.utc)
     parts = dict(partitioned)
@@ -57,9 +57,9 @@ def bronze_ingest(tables: dict, root: str, prefix: str = "bronze_", at=None,
         stamped = lineage_columns(typed, f"{name}.csv", at)
         table = f"{prefix}{name}"
         if name in parts:
-            stored = catalog.table_overwrite_partitioned(stamped, table, root, parts[name])
+            stored = catalog.table_overwrite_partitioned(stamped, table, root, parts[name], properties={"source": source})
         else:
-            stored = catalog.table_overwrite(stamped, table, root)
+            stored = catalog.table_overwrite(stamped, table, root, properties={"source": source})
         reports.append(quality_report(typed, name))
         reports.append(stored.agg(F.count(F.lit(1)).cast("double").alias("value")).select(
             F.lit(name).alias("table_name"), F.lit("stored_rows").alias("metric"),

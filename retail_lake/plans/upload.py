@@ -1,10 +1,10 @@
-"""Landed sales files: header checks, typed parsing, quarantine and the upsert
-of parsed rows into the bronze sales table.
+"""Landed sales files: header checks, typed parsing, quarantine, the upsert of parsed
+rows into the bronze sales table, and taking files back out of it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retail_lake.operators.dedup import latest_per_key
@@ -50,6 +50,62 @@ def merge_into_table(receipts: DataFrame, clean_uploads: DataFrame, table: str,
     return stored.select(*RECEIPT_COLUMNS)
 
 
+def replace_sales(table: str, root: str, leaving: DataFrame, entering: DataFrame) -> DataFrame:
+    """Take sales out of a stored table and put others in, rewriting only the sale days that change.
+
+    ``leaving`` holds the transaction_id and stored transaction_date of each row to go, ``entering`` the
+    new rows.  All other days keep their files.  Returns the whole table with ``day_touched``.
+    """
+    spark = entering.sparkSession
+    days = [r[0] for r in leaving.select("transaction_date").union(entering.select("transaction_date")).distinct().collect()]
+    day = F.col("transaction_date")
+    # At most one value per sale day: Spark prunes the partitions to read by this list.
+    touched = F.coalesce(day.isin([d for d in days if d is not None]), F.lit(None in days))
+    stored = spark.table(table)
+    if days:
+        others = stored.where(touched).join(leaving.select("transaction_id"), "transaction_id", "left_anti")
+        stored = catalog.replace_partitions(others.unionByName(entering.select(*stored.columns)), table, root, days)
+    return stored.select(*RECEIPT_COLUMNS, touched.alias("day_touched"))
+
+
+def merge_batch(clean_uploads: DataFrame, table: str, root: str) -> DataFrame:
+    """Upsert parsed rows of newly landed files into an already merged sales table.
+
+    Of a transaction's rows in the batch the last landed one counts (then the greater file name and line number).  It
+    replaces the stored row unless that one landed later.  Merging a batch again changes no row.
+    """
+    newest = latest_per_key(clean_uploads.where(F.col("transaction_id").isNotNull())
+                            .select(*RECEIPT_COLUMNS, "file_name", "line_no"),
+                            "transaction_id", ["landed_at", "file_name", "line_no"]).select(*RECEIPT_COLUMNS)
+    stored = clean_uploads.sparkSession.table(table).select(
+        "transaction_id", F.col("transaction_date").alias("stored_date"), F.col("landed_at").alias("stored_at"))
+    # The table is only searched for ids and dates; what enters is kept for the two uses below.
+    entering = (newest.join(stored, "transaction_id", "left")
+                .where(F.col("stored_at").isNull() | (F.col("stored_at") <= F.col("landed_at"))).checkpoint())
+    leaving = entering.where(F.col("stored_at").isNotNull()).select("transaction_id", F.col("stored_date").alias("transaction_date"))
+    return replace_sales(table, root, leaving, entering)
+
+
+def withdraw_files(receipts: DataFrame, clean_uploads: DataFrame, withdrawn: Column, table: str, root: str) -> DataFrame:
+    """Take files back out of a merged sales table, as if they had never landed.
+
+    ``clean_uploads`` holds the parsed rows of all merged files, and ``withdrawn`` tells those to take back.  A
+    transaction whose row came from such a file gets its best other row, or leaves the table.  Doing so
+    again changes no row.
+    """
+    uploads = clean_uploads.withColumn("_withdrawn", F.coalesce(withdrawn, F.lit(False)))
+    affected = uploads.where("_withdrawn").select("transaction_id").distinct()
+    base = receipts.join(affected, "transaction_id", "left_semi")
+    rest = uploads.where("NOT _withdrawn").join(affected, "transaction_id", "left_semi")
+    stored = receipts.sparkSession.table(table).select(*RECEIPT_COLUMNS).join(affected, "transaction_id", "left_semi")
+    found = merge_uploads(base, rest).select("transaction_id", F.struct(*RECEIPT_COLUMNS).alias("new"))
+    # Rows that already are as they should be, because nothing of a withdrawn file was in force, stay untouched.
+    changed = (stored.select("transaction_id", F.struct(*RECEIPT_COLUMNS).alias("old")).join(found, "transaction_id", "left")
+               .where(~F.col("old").eqNullSafe(F.col("new"))).checkpoint())
+    return replace_sales(table, root, changed.select("old.transaction_id", "old.transaction_date"),
+                         changed.where(F.col("new").isNotNull()).select("new.*"))
+
+
 def header_report(lines: DataFrame) -> DataFrame:
     return upload.header_check(lines)
 
