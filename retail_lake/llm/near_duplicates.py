@@ -15,7 +15,7 @@ From the second round on, full sets are only fetched for pairs that can be alike
 of a single node are never shared, and of each class of the others two nodes
 share no more than the smaller of their counts.
 
-Missing and empty texts have no shingles and are linked with nothing; a text shorter than a shingle is
+Rows are told apart by id and text, so those without an id are linked too.  Missing and empty texts have no shingles and are linked with nothing; a text shorter than a shingle is
 one shingle.  Repeated rows are in one group.
 """
 
@@ -42,6 +42,9 @@ CLASSES = RARE_CLASSES + COMMON_CLASSES
 #: Full sets that one task handles easily.
 TASK_SETS = 5_000
 
+#: Words of 64 bits in a filter on row keys; bounds what is broadcast.
+FILTER_WORDS = 1 << 19
+
 
 def shingles(texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct shingle hashes of each text and the offsets of the texts' sets."""
@@ -173,17 +176,34 @@ def _text_key() -> Column:
     return F.xxhash64("text")
 
 
+def _row_key() -> Column:
+    return F.xxhash64("doc_id", "text_key")
+
+
+def _flagged(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rows`` with ``listed``: true for every row whose ``key`` is in ``keys``, and by chance for some others.
+
+    The keys are hashed into a bitmap of fixed size, so texts need not be shuffled to find the few that matter.
+    """
+    word, bit = F.pmod(F.shiftright("key", 6), F.lit(FILTER_WORDS)), F.col("key").bitwiseAND(F.lit(63)).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), "bit"))
+    bitmap = keys.select(word.alias("word"), bit.alias("bit")).groupBy("word").agg(bits.alias("bits"))
+    return (rows.withColumn("word", word).join(F.broadcast(bitmap), "word", "left")
+            .withColumn("listed", F.coalesce(F.getbit("bits", bit) == 1, F.lit(False))).drop("word", "bits"))
+
+
 def _labelled(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``doc_id, text_key, n_shingles, node`` of each row and the ``component`` of its group."""
-    sketched = docs.select("doc_id", "text", _text_key().alias("text_key")).mapInArrow(
+    texts = docs.select("doc_id", "text", _text_key().alias("text_key"))
+    sketched = texts.mapInArrow(
         _sketched(width), "doc_id long, text_key long, n_shingles long, node long, bands array<long>").checkpoint()
-    nodes = sketched.where("n_shingles > 0").groupBy("node").agg(F.first("bands").alias("bands"), F.min("doc_id").alias("doc_id"))
+    nodes = sketched.where("n_shingles > 0").groupBy("node").agg(F.first("bands").alias("bands"), F.min(_row_key()).alias("key"))
     entries = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
     entries = fitted(entries.join(shared, "bucket").select("bucket", "node").checkpoint())
-    # Full sets are made only of one text for each node that shares a bucket.
-    wanted = nodes.select("node", "doc_id").join(entries.select("node").distinct(), "node").select("doc_id").distinct()
-    sets = fitted(docs.select("doc_id", "text").join(wanted, "doc_id").select("text")
+    # Full sets are made only of one text for each node that shares a bucket, and of few others.
+    wanted = nodes.select("node", "key").join(entries.select("node").distinct(), "node").select("key")
+    sets = fitted(_flagged(texts.withColumn("key", _row_key()), wanted).where("listed").select("text")
                   .mapInArrow(_sets(width), "node long, shingles array<long>").dropDuplicates(["node"]).checkpoint(), TASK_SETS)
     groups = link_buckets(entries, sets, percent)
     return (sketched.drop("bands").join(groups, "node", "left")
@@ -204,11 +224,17 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
 
     Rows that share an id are judged by their own texts.
     """
-    labelled = _labelled(docs, width, percent).where("doc_id IS NOT NULL")
     # Texts without shingles are alike only under the same id.
     alone = F.when(F.col("n_shingles") == 0, F.col("doc_id"))
-    kept = labelled.groupBy("component", alone.alias("alone")).agg(F.min(F.struct("doc_id", "text_key")).alias("first")).select("first.*").distinct()
+    labelled = (_labelled(docs, width, percent).where("doc_id IS NOT NULL")
+                .select("doc_id", "text_key", "component", alone.alias("alone")).checkpoint())
+    groups = labelled.groupBy("component", "alone").agg(F.min(F.struct("doc_id", "text_key")).alias("first"), F.count("*").alias("n"))
+    several = groups.where("n > 1").select(F.col("component").alias("c"), F.col("alone").alias("a"))
+    grouped = labelled.join(several, (F.col("component") == F.col("c")) & F.col("alone").eqNullSafe(F.col("a")))
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", _text_key().alias("text_key")).withColumn("key", _row_key())
+    flagged = _flagged(rows, grouped.select(_row_key().alias("key")))
+    # Rows that are alone in their group stay where they are; only the others are looked up.
     again = F.row_number().over(W.partitionBy("doc_id", "text_key").orderBy("doc_id"))
-    found = (docs.select(F.struct("*").alias("row"), "doc_id", _text_key().alias("text_key")).join(kept, ["doc_id", "text_key"])
+    found = (flagged.where("listed AND doc_id IS NOT NULL").join(groups.select("first.*").distinct(), ["doc_id", "text_key"])
              .withColumn("again", again).where("again = 1"))
-    return found.select("row.*").unionByName(docs.where("doc_id IS NULL"))
+    return found.select("row.*").unionByName(flagged.where("NOT listed OR doc_id IS NULL").select("row.*"))

@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
+from retail_lake.sources.workspace import job_folder
+
 SPACES = r"[\x20\x09-\x0D]+"
 SPACE_CHARACTERS = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
@@ -162,7 +164,12 @@ def with_labels(measured: DataFrame, labels: DataFrame, key: str = "doc_id") ->
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents, columns unchanged, that pass the rules calibrated on those with labels."""
-    labelled = docs.join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
-    cutoffs = calibrate(with_labels(measure(labelled), labels))
-    return measure(docs).where(accepted(cutoffs)).select("row.*")
+    """The documents, columns unchanged, that pass the rules calibrated on those with labels.
+
+    Each text is measured once; the rows are stored with their counts in between.
+    """
+    folder = job_folder(docs.sparkSession, "measured_documents")
+    measure(docs).write.parquet(folder)
+    measured = docs.sparkSession.read.parquet(folder)
+    cutoffs = calibrate(with_labels(measured.withColumn("row", F.struct("row.doc_id", "row.lang")), labels))
+    return measured.where(accepted(cutoffs)).select("row.*")

@@ -67,6 +67,14 @@ def test_near_duplicates_equal_all_pairs(docs, width):
     assert sorted(r.doc_id for r in kept.collect()) == sorted({r.component_id for r in found})
 
 
+def test_rows_without_an_id_pass_links_on(spark):
+    words = [f"w{i}" for i in range(60)]
+    texts = [(None, words), (4, [*words, *"abcdefghij"]), (5, ["z", *words])]  # 4 and 5 are alike only through the first
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in texts], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs, 2, 85).collect()}
+    assert found[4] == found[5] == 4
+
+
 def test_rows_that_share_an_id_are_judged_by_their_own_texts(spark):
     first, second, third = (" ".join(f"{k}{i}" for i in range(50)) for k in "abc")
     rows = [(1, first), (7, first + " more"), (7, second), (7, third), (7, third + " more"), (7, ""), (7, None), (8, second), (9, None)]
