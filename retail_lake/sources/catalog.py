@@ -249,10 +249,23 @@ def forget_old_files(spark: SparkSession, name: str, root: str, unwanted: Callab
     place = F.regexp_extract(path, r"/(v=[^/]+(?:/.+)?)/[^/]+\z", 1)
     found = {r["place"] for r in unwanted(rows.withColumn("place", place)).select("place").distinct().collect()}
     gone = {f for f in folders if "v=" + f.rsplit("/v=", 1)[1] in found}
-    for version in earlier:
-        if gone & set(version.folders.values()):
-            spark.sql(f"DROP TABLE IF EXISTS {_quoted(_version_table(name, version.run))}")
-            gone.add(_record(name, root, version))
+    return _forget(spark, name, root, [v for v in earlier if gone & set(v.folders.values())], gone)
+
+
+def expire_versions(spark: SparkSession, name: str, root: str, keep: int) -> list[str]:
+    """Forget all but the newest ``keep`` versions and remove the folders that only those used.
+
+    Only folders that this process wrote are removed; the others are returned.
+    """
+    found = versions(spark, name, root)
+    in_use = {f for v in found[-keep:] for f in v.folders.values()}
+    return _forget(spark, name, root, found[:-keep], {f for v in found[:-keep] for f in v.folders.values()} - in_use)
+
+
+def _forget(spark: SparkSession, name: str, root: str, unwanted: list[Version], folders: set[str]) -> list[str]:
+    for version in unwanted:
+        spark.sql(f"DROP TABLE IF EXISTS {_quoted(_version_table(name, version.run))}")
+    gone = folders | {_record(name, root, v) for v in unwanted}
     for folder in _written & gone:
         _remove(spark, folder)
     return sorted(gone - _written)

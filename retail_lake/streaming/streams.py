@@ -8,16 +8,23 @@ running on a processing-time trigger.
 
 from __future__ import annotations
 
+import sys
 import uuid
+from collections.abc import Iterator
 
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
+from retail_lake.operators.dedup import latest_per_key
 from retail_lake.operators.rules import lineage_columns
-from retail_lake.schemas import CUSTOMER_COLUMNS, RECEIPT_COLUMNS
-from retail_lake.sources import upload
+from retail_lake.operators.shoppers import DELETE, latest_changes
+from retail_lake.schemas import CUSTOMER_COLUMNS, RECEIPT_COLUMNS, RECEIPTS
+from retail_lake.sources import catalog, upload
 from retail_lake.sources.folders import complete_runs, new_run_folder, record_run, try_read
 
 BATCH = "batch_id"
@@ -134,47 +141,85 @@ def read_store_day_revenue(spark: SparkSession, out: str) -> DataFrame:
     return latest_records(spark, out, STORE_DAY_KEYS, STORE_DAY_COLUMNS)
 
 
-def first_arrival_stream(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True,
+def _first_arrivals(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The earliest row of a transaction in this micro-batch, unless the id was seen before."""
+    if state.exists:
+        for _ in batches:
+            pass
+        return
+    first = None
+    for rows in batches:
+        row = rows if len(rows) == 1 else rows.loc[[rows["landed_at"].idxmin()]]
+        if first is None or row["landed_at"].iat[0] < first["landed_at"].iat[0]:
+            first = row
+    state.update((True,))
+    yield first
+
+
+def first_arrival_stream(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True,
                          interval: str = "1 minute") -> StreamingQuery:
-    """Pass on the first-landed row of each transaction id; later arrivals are dropped.
+    """Append the first-landed row of each transaction id to a Parquet table; later arrivals are dropped.
 
-    The state keeps, per transaction id, the earliest-landed row seen so far
-    (a ``min`` over a struct led by landed_at), so rows arriving within one
-    micro-batch are ordered correctly too.
+    Keyed state remembers the ids that have passed and nothing else.  Rows that arrive together are
+    ordered by landing time.  The file sink's commit log makes the table exact: a micro-batch that is
+    run again replaces its own files.
     """
-    rest = [c for c in RECEIPT_COLUMNS if c not in ("transaction_id", "landed_at")]
-    first = F.min(F.struct(F.col("landed_at"), *[F.col(c) for c in rest])).alias("_f")
-    agg = (stream.where(F.col("transaction_id").isNotNull()).groupBy("transaction_id").agg(first)
-           .select("transaction_id", *[F.col(f"_f.{c}").alias(c) for c in rest], F.col("_f.landed_at")))
-    return _aggregate_stream(agg, out, checkpoint, available_now, interval)
+    # Ship this module's code with the function, so executors need not have the package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    rows = stream.select(*RECEIPT_COLUMNS).where(F.col("transaction_id").isNotNull())
+    passed = rows.groupBy("transaction_id").applyInPandasWithState(
+        _first_arrivals, RECEIPTS, "seen boolean", "append", GroupStateTimeout.NoTimeout)
+    writer = passed.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start(table_path)
 
 
-def read_first_arrivals(spark: SparkSession, out: str) -> DataFrame:
-    return latest_records(spark, out, ["transaction_id"], RECEIPT_COLUMNS)
+#: Versions of the customer table that are left for readers while batches are merged.
+KEPT_VERSIONS = 3
 
 
-def customer_upsert_stream(changes: DataFrame, out: str, checkpoint: str, available_now: bool = True,
-                           interval: str = "1 minute") -> StreamingQuery:
-    """Keep the highest-numbered change per customer as changes stream in.
+def start_customer_table(customers: DataFrame, name: str, root: str) -> None:
+    """Store the customer master as the table that a change stream keeps up to date, unless it is there."""
+    if catalog.open_table(customers.sparkSession, _states(name), root) is None:
+        states = customers.select(*CUSTOMER_COLUMNS, F.lit(None).cast("long").alias("change_id"), F.lit(False).alias("deleted"))
+        catalog.table_overwrite(states, _states(name), root)
+    _show_customers(customers.sparkSession, name)
 
-    An older change arriving after a newer one loses the ``max`` and never
-    overwrites it; a change sent twice is the same record.
-    """
-    rest = [c for c in CUSTOMER_COLUMNS if c != "customer_id"] + ["change_type"]
-    best = F.max(F.struct(F.col("change_id"), *[F.col(c) for c in rest])).alias("_c")
-    agg = (changes.groupBy("customer_id").agg(best)
-           .select("customer_id", F.col("_c.change_id"), *[F.col(f"_c.{c}").alias(c) for c in rest]))
-    return _aggregate_stream(agg, out, checkpoint, available_now, interval)
+
+def _states(name: str) -> str:
+    return f"{name}_states"
 
 
-def read_customers(spark: SparkSession, base: DataFrame, out: str) -> DataFrame:
-    """The customer table: ``base`` with the streamed latest changes applied (deletes remove)."""
-    latest = latest_records(spark, out, ["customer_id"], ["customer_id", "change_id"] + [
-        c for c in CUSTOMER_COLUMNS if c != "customer_id"] + ["change_type"])
-    if latest is None:
-        return base.select(*CUSTOMER_COLUMNS)
-    kept = base.select(*CUSTOMER_COLUMNS).join(latest.select("customer_id"), "customer_id", "left_anti")
-    return kept.unionByName(latest.where(F.col("change_type") != "delete").select(*CUSTOMER_COLUMNS))
+def _show_customers(spark: SparkSession, name: str) -> None:
+    """``name`` shows the customers that are not deleted, always of the current version."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(CUSTOMER_COLUMNS)} FROM {_states(name)} WHERE NOT deleted")
+
+
+def merge_customer_batch(changes: DataFrame, batch_id: int, name: str, root: str) -> None:
+    """Merge one micro-batch of changes into the stored customer table.
+
+    Of a customer's changes, the stored one included, the highest-numbered decides, so an older change never
+    overwrites a newer one.  Deleted customers keep their change number for that.  The batch number is stored
+    in the same step as the rows: a batch that is run again changes nothing.
+    """
+    spark = changes.sparkSession
+    stored = catalog.open_table(spark, _states(name), root)
+    if batch_id <= int(catalog.table_properties(spark, _states(name)).get(BATCH, -1)):
+        return
+    newest = latest_changes(changes).select(*CUSTOMER_COLUMNS, "change_id", (F.col("change_type") == DELETE).alias("deleted"))
+    merged = latest_per_key(stored.unionByName(newest), "customer_id", "change_id")
+    catalog.table_overwrite(merged.select(*stored.columns), _states(name), root, properties={BATCH: str(batch_id)})
+    # Readers may still be at the version before this one.
+    catalog.expire_versions(spark, _states(name), root, keep=KEPT_VERSIONS)
+
+
+def customer_upsert_stream(changes: DataFrame, name: str, root: str, checkpoint: str, available_now: bool = True,
+                           interval: str = "1 minute") -> StreamingQuery:
+    """Merge each micro-batch of the change feed into table ``name``, started by ``start_customer_table``."""
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_customer_batch(batch, batch_id, name, root)
+
+    writer = changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
+    return _trigger(writer, available_now, interval).start()
 
 
 def upload_parse_stream(lines: DataFrame, clean_out: str, quarantine_out: str, checkpoint: str,
