@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from retail_lake import schemas
 from retail_lake.operators import (affinity, audits, customers, dedup, lookup, quality, restatement, revenue, rules,
                                    shoppers, sketches, store_trends, summaries)
-from retail_lake.plans import bronze, erasure, mart, models, silver, synth
+from retail_lake.plans import bronze, erasure, mart, models, repurchase, silver, synth
 from retail_lake.plans import upload as upload_plan
 from retail_lake.schemas import RECEIPT_COLUMNS
 from retail_lake.sources import catalog, csv
@@ -398,6 +398,14 @@ def shopper_changes_merge(spark: SparkSession, root: str) -> DataFrame:
     return catalog.table_overwrite(merged, "customers_current", tables_root(spark))
 
 
+def customer_version_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What the change feed did to the customer table: two stored versions of it, compared field by field."""
+    folder, customer_master = job_folder(spark, "customer_versions"), read_raw(spark, root, "shoppers").select(*schemas.CUSTOMER_COLUMNS)
+    catalog.table_overwrite(customer_master, "customers_versioned", folder)
+    catalog.table_overwrite(shoppers.merge_changes(customer_master, read_raw(spark, root, "shopper_updates")), "customers_versioned", folder)
+    return shoppers.version_changes(*[catalog.read_version(spark, "customers_versioned", folder, number) for number in (1, 2)])
+
+
 def shopper_history_scd2(spark: SparkSession, root: str) -> DataFrame:
     """Each customer's versions with the change interval they held, stored as customers_history."""
     history = shoppers.version_history(read_raw(spark, root, "shoppers"), read_raw(spark, root, "shopper_updates"))
@@ -610,6 +618,11 @@ def customer_kmeans_segments(spark: SparkSession, root: str) -> DataFrame:
     return models.customer_segments(latest, read_raw(spark, root, "shoppers"))
 
 
+def customer_repurchase_score(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each customer was to buy in the last quarter of 2024, scored from earlier sales, and whether they did."""
+    return repurchase.repurchase_scores(_receipts(spark, root), read_raw(spark, root, "shoppers"))
+
+
 def store_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Forecast error per store on the last 28 days of 2024, held out from the fit, against a flat forecast."""
     latest = _latest_receipts(spark, root, "store_id", "transaction_date", "total_amount")

@@ -7,7 +7,7 @@ Changes are ordered by ``change_id`` (a later change has a higher id);
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_lake.functions.text import normalized_email
@@ -47,6 +47,26 @@ def merge_changes(customers: DataFrame, changes: DataFrame) -> DataFrame:
     return untouched.unionByName(upserts)
 
 
+def version_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``customer_id, change, column_name, old_value, new_value`` between two versions of the customer table.
+
+    One row for each customer that was added or removed, and one for each changed field of the
+    others, with both values as text.
+    """
+    fields = [c for c in CUSTOMER_COLUMNS if c != "customer_id"]
+    before, after = (side.select("customer_id", F.struct(*fields).alias(name)) for side, name in ((old, "old"), (new, "new")))
+    none = F.lit(None).cast("string")
+
+    def entry(change: str, column: Column = none, old_value: Column = none, new_value: Column = none) -> Column:
+        return F.struct(F.lit(change).alias("change"), column.alias("column_name"), old_value.alias("old_value"), new_value.alias("new_value"))
+
+    changed = F.array_compact(F.array(*[
+        F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")),
+               entry("changed", F.lit(c), F.col(f"old.{c}").cast("string"), F.col(f"new.{c}").cast("string"))) for c in fields]))
+    found = (F.when(F.col("old").isNull(), F.array(entry("added"))).when(F.col("new").isNull(), F.array(entry("removed"))).otherwise(changed))
+    return before.join(after, "customer_id", "full").select("customer_id", F.inline(found))
+
+
 def _next_in_sequence(versions: DataFrame, key: str, seq: str, block_size: int) -> DataFrame:
     """Add ``next_seq``: the following ``seq`` value of the same ``key`` (NULL for the last)."""
     block = F.floor(F.col(seq) / F.lit(block_size)).cast("long")
@@ -121,6 +141,16 @@ UNION ALL
 SELECT {_CUSTOMER_COLS} FROM l WHERE change_type <> 'delete'
 """
 
+_FIELDS = [c for c in CUSTOMER_COLUMNS if c != "customer_id"]
+
+VERSION_CHANGES_SQL = f"""
+WITH old AS (SELECT * FROM shoppers), new AS ({MERGE_CHANGES_SQL})
+SELECT customer_id, 'added' AS change, NULL AS column_name, NULL AS old_value, NULL AS new_value FROM new ANTI JOIN old USING (customer_id)
+UNION ALL SELECT customer_id, 'removed', NULL, NULL, NULL FROM old ANTI JOIN new USING (customer_id)
+{" ".join(f"""UNION ALL SELECT customer_id, 'changed', '{c}', CAST(old.{c} AS VARCHAR), CAST(new.{c} AS VARCHAR)
+FROM old JOIN new USING (customer_id) WHERE old.{c} IS DISTINCT FROM new.{c}""" for c in _FIELDS)}
+"""
+
 VERSION_HISTORY_SQL = f"""
 WITH c AS {_CHANGES},
 v AS (SELECT {_CUSTOMER_COLS}, CAST(0 AS BIGINT) AS from_change, false AS deleted FROM shoppers

@@ -71,15 +71,16 @@ def bronze_ingest(tables: dict, root: str, prefix: str = "bronze_", at=None,
 CSV_SCHEMAS = {"stores": schemas.STORES, "products": schemas.PRODUCTS, "customers": schemas.CUSTOMERS, "sales": schemas.SALES}
 
 
-def csv_bronze_ingest(spark: SparkSession, folder: str, root: str, at=None) -> DataFrame:
+def csv_bronze_ingest(spark: SparkSession, folder: str, root: str, at=None, multiline: bool = False) -> DataFrame:
     """Ingest ``<name>.csv`` below ``folder`` for each of ``CSV_SCHEMAS`` into ``bronze_<name>``.
 
-    Fields that do not parse and empty text become NULL.  Quoted fields may hold line breaks.
+    Fields that do not parse and empty text become NULL.  Large files are read by several tasks, unless
+    ``multiline`` says that quoted fields may hold line breaks: then each file is one task.
     Returns the ingestion report, with the ``total_revenue`` of the stored sales.
     """
     tables = {}
     for name, schema in CSV_SCHEMAS.items():
-        rows = csv.csv_typed_scan(spark, f"{folder}/{name}.csv", schema, multiline=True)
+        rows = csv.csv_typed_scan(spark, f"{folder}/{name}.csv", schema, multiline=multiline)
         empty_as_null = [F.nullif(F.col(f.name), F.lit("")).alias(f.name) if f.dataType.typeName() == "string"
                          else F.col(f.name) for f in schema]
         tables[name] = rows.select(*empty_as_null), schema

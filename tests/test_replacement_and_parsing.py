@@ -13,7 +13,7 @@ from retail_lake.operators.revenue import VALID_TIME
 from retail_lake.operators.sketches import approx_key_cardinality, stratified_sample
 from retail_lake.operators.store_trends import store_rank_in_city
 from retail_lake.plans import bronze
-from retail_lake.sources import catalog, upload
+from retail_lake.sources import catalog, csv, upload
 
 
 def test_partition_values_keep_their_type_and_text(spark, tmp_path):
@@ -88,10 +88,22 @@ def test_csv_files_become_bronze_tables(spark, tmp_path):
         if name == "sales":
             lines.append("T1,2024-02-03,10:00:00,S1,P1,C1,1,2.5,0,0.0,2.5,Cash,Online")
         (tmp_path / f"{name}.csv").write_text("\n".join(lines) + "\n")
-    report = bronze.csv_bronze_ingest(spark, str(tmp_path), str(tmp_path / "tables"))
+    report = bronze.csv_bronze_ingest(spark, str(tmp_path), str(tmp_path / "tables"), multiline=True)
     values = {(r.table_name, r.metric): r.value for r in report.where("column_name IS NULL").collect()}
     assert values["sales", "total_revenue"] == 2.5 and values["products", "stored_rows"] == 0
     store = spark.table("bronze_stores").first()
     assert (store.store_name, store.city, store.store_type, store.size_sqm) == (' Corner "A",\nleft', None, None, None)
     assert store.source_file == "stores.csv"
     assert store.ingestion_timestamp == spark.table("bronze_sales").first().ingestion_timestamp
+
+
+def test_a_csv_file_is_read_by_several_tasks(spark, tmp_path):
+    file = tmp_path / "sales.csv"
+    file.write_text("\n".join([",".join(bronze.CSV_SCHEMAS["sales"].fieldNames()), *["T1,2024-02-03,10:00:00,S1,P1,C1,1,2.5,0,0.0,2.5,Cash,Online"] * 20_000]))
+    most = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "256k")
+    try:
+        rows = csv.csv_typed_scan(spark, str(file), bronze.CSV_SCHEMAS["sales"])
+        assert rows.count() == 20_000 and rows.select(F.spark_partition_id()).distinct().count() > 2
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", most)

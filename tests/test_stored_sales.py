@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from retail_lake import jobs
 from retail_lake.functions.text import clean_id
-from retail_lake.operators import restatement
-from retail_lake.plans import erasure, mart
+from retail_lake.operators import restatement, shoppers
+from retail_lake.plans import erasure, mart, repair, repurchase
 from retail_lake.plans import upload as upload_plan
 from retail_lake.schemas import RECEIPT_COLUMNS
 from retail_lake.sources import catalog
@@ -113,7 +113,8 @@ def test_reconciliation_sees_what_is_stored(spark, mid_root):
     catalog.table_overwrite(spark.range(1), "bronze_receipts", tables)
 
 
-@pytest.mark.parametrize("job, sql", [(jobs.revenue_restatement, restatement.REVENUE_RESTATEMENT_SQL), (jobs.sales_mart_build, mart.SALES_MART_SQL)])
+@pytest.mark.parametrize("job, sql", [(jobs.revenue_restatement, restatement.REVENUE_RESTATEMENT_SQL), (jobs.sales_mart_build, mart.SALES_MART_SQL),
+                                      (jobs.customer_version_changes, shoppers.VERSION_CHANGES_SQL)])
 def test_equals_a_replay(spark, root, job, sql):
     problems = compare(job(spark, root), duckdb_over(root), sql)
     assert not problems, "\n".join(problems)
@@ -124,3 +125,30 @@ def test_later_landings_change_no_earlier_month(spark, mid_root):
     early = restatement.revenue_restatement(receipts.where("landed_at < '2024-06-01'"))
     all_of_it = restatement.revenue_restatement(receipts).where("known_month < '2024-06-01'")
     assert Counter(map(tuple, early.collect())) == Counter(map(tuple, all_of_it.collect()))
+
+
+def test_only_days_that_differ_are_reloaded(spark, stored):
+    # The source has T1 twice and another version of T3; the table has T2, which the source lacks.
+    source = sales(spark, [("T1", "2024-01-01", 1), ("T1", "2024-01-01", 1), ("T3", "2024-01-02", 2), ("T4", None, 1), ("T5", "2024-02-01", 1)])
+    found = {str(r.transaction_date): tuple(r)[1:] for r in repair.repair_days(source, "few_sales", stored, "sales.csv").collect()}
+    assert found == {"2024-01-01": (2, 2, 1, 1, 2), "2024-01-02": (1, 1, 1, 1, 1), "None": (1, 1, 0, 0, 1), "2024-02-01": (1, 0, 1, 0, 1)}
+    assert rows_of(spark.table("few_sales")) == rows_of(source)
+    old, new = catalog.versions(spark, "few_sales", stored)
+    assert {spec for spec in new.folders if old.folders.get(spec) == new.folders[spec]} == {f"transaction_date={catalog.NO_VALUE}"}
+    again = repair.repair_days(source, "few_sales", stored, "sales.csv")
+    assert again.where("missing_rows + surplus_rows > 0").isEmpty() and len(catalog.versions(spark, "few_sales", stored)) == 2
+
+
+def test_scores_are_calibrated_and_rank_as_well_as_purchase_days(spark, mid_root):
+    receipts, customers = jobs._receipts(spark, mid_root), read_raw(spark, mid_root, "shoppers")
+    rows = repurchase.repurchase_scores(receipts, customers).toPandas()
+    bought = rows["bought_again"].astype(bool)
+    assert len(rows) > 1000 and abs(rows["score"].mean() - bought.mean()) < 0.1
+
+    def ranked_right(column):
+        places = rows[column].rank()
+        return (places[bought].sum() - bought.sum() * (bought.sum() + 1) / 2) / (bought.sum() * (~bought).sum())
+    assert ranked_right("score") >= ranked_right("purchase_days") - 0.02
+    early = repurchase.repurchase_scores(receipts.where("transaction_date < '2024-10-01'"), customers).toPandas()
+    both = rows.merge(early, on="customer_id")
+    assert len(both) == len(rows) and (both["score_x"] - both["score_y"]).abs().max() < 1e-6
