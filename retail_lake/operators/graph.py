@@ -20,7 +20,12 @@ def fitted(stored: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     return stored.coalesce(stored.count() // task_rows + 1)
 
 
-def _towards_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
+def _together(rows: DataFrame, small: bool) -> DataFrame:
+    """Rows of a small table in one partition again after a union, so that what follows needs no shuffle."""
+    return rows.coalesce(1) if small else rows
+
+
+def _towards_smallest(edges: DataFrame, larger_only: bool, small: bool) -> DataFrame:
     """One star step: attach neighbours of each node to the smallest of them.
 
     With ``larger_only`` the node's larger neighbours move (large star), otherwise
@@ -28,7 +33,7 @@ def _towards_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
     aggregated before the join, so a node with very many edges is no single task.
     """
     if larger_only:
-        both = edges.union(edges.select("b", "a"))
+        both = _together(edges.union(edges.select("b", "a")), small)
     else:
         both = edges  # a > b: each node with its smaller neighbours
     smallest = both.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
@@ -36,6 +41,7 @@ def _towards_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
         moved = both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     else:
         moved = both.join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).union(smallest.select("a", "m"))
+        moved = _together(moved, small)
     return moved.where("a <> b").distinct()
 
 
@@ -51,10 +57,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a, b = edges.columns
     ends = edges.select(F.col(f"`{a}`").alias("a"), F.col(f"`{b}`").alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
     ends = fitted(ends.distinct().checkpoint())
-    current = ends.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    current = ends.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     state = None
     while True:
-        current = fitted(_towards_smallest(fitted(_towards_smallest(current, True).checkpoint()), False).checkpoint())
+        for larger_only in (True, False):
+            tasks = current.count() // TASK_ROWS + 1
+            current = _towards_smallest(current.coalesce(tasks), larger_only, tasks == 1).checkpoint()
         # Nodes, edges and a checksum: unchanged means that only stars around smallest nodes are left.
         now = current.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == state:
