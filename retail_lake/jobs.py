@@ -533,6 +533,13 @@ def upload_csv_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return catalog.table_overwrite(quarantined, "upload_quarantine", tables_root(spark))
 
 
+def upload_quarantine_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined lines whose meaning is still clear loaded as typed rows; the others stay, each with its reason."""
+    lines, tables = read_raw(spark, root, "upload_lines"), ("upload_rows", "upload_rows_held")
+    upload_plan.store_parsed(lines, *tables, tables_root(spark))
+    return upload_plan.recover_quarantine(lines, *tables, tables_root(spark))
+
+
 def upload_receipts_merge(spark: SparkSession, root: str) -> DataFrame:
     """Parsed upload rows upserted into the sales table; the latest landing wins."""
     clean, _ = upload_plan.parse_uploads(read_raw(spark, root, "upload_lines"))

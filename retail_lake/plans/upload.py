@@ -1,5 +1,5 @@
-"""Landed sales files: header checks, typed parsing, quarantine, the upsert of parsed
-rows into the bronze sales table, and taking files back out of it.
+"""Landed sales files: header checks, typed parsing, quarantine and recovery from it, the upsert
+of parsed rows into the bronze sales table, and taking files back out of it.
 """
 
 from __future__ import annotations
@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from retail_lake.operators.dedup import latest_per_key
 from retail_lake.schemas import RECEIPT_COLUMNS, SALES_COLUMNS
 from retail_lake.sources import catalog, upload
+from retail_lake.sources.workspace import checkpoint_root
+
+#: Partition column of the table of parsed lines: 0 for lines that were clean as they landed, then one number for each recovery.
+RECOVERY = "recovery"
+LINE_KEY = ["file_name", "line_no"]
 
 
 def parse_uploads(lines: DataFrame, materialize: bool = False):
@@ -106,6 +111,39 @@ def withdraw_files(receipts: DataFrame, clean_uploads: DataFrame, withdrawn: Col
                          changed.where(F.col("new").isNotNull()).select("new.*"))
 
 
+def store_parsed(lines: DataFrame, clean_table: str, quarantine_table: str, root: str) -> None:
+    """Parse landed lines into a table of typed rows and a quarantine that ``recover_quarantine`` can work on."""
+    checkpoint_root(lines.sparkSession)
+    classified = upload.classify_lines(lines).checkpoint()
+    clean = upload.clean_rows(classified).withColumn(RECOVERY, F.lit(0))
+    catalog.table_overwrite_partitioned(clean, clean_table, root, (RECOVERY,))
+    held = classified.where(F.col("reason").isNotNull()).select(*LINE_KEY, "landed_at", "reason", "line")
+    catalog.table_overwrite(held, quarantine_table, root)
+
+
+def recover_quarantine(lines: DataFrame, clean_table: str, quarantine_table: str, root: str) -> DataFrame:
+    """Move the quarantined lines whose meaning is still clear to the table of typed rows.
+
+    Recovered rows are appended as a partition of their own, so no stored file is rewritten, and only then leave the
+    quarantine.  A run that stopped between the two steps can be repeated: lines that are in the typed table already
+    are not appended again.  Returns every line that was in quarantine with ``left_reason`` and its sales columns.
+    ``lines`` holds the landed lines, of which only the headers are read.
+    """
+    spark = lines.sparkSession
+    checkpoint_root(spark)
+    judged = upload.mend_lines(spark.table(quarantine_table), lines.where("line_no = 1")).checkpoint()
+    recovered = judged.where("left_reason IS NULL")
+    clean = spark.table(clean_table)
+    entering = recovered.join(clean.select(*LINE_KEY), LINE_KEY, "left_anti").checkpoint()
+    if not entering.isEmpty():
+        number = (clean.agg(F.max(RECOVERY)).first()[0] or 0) + 1
+        catalog.replace_partitions(entering.withColumn(RECOVERY, F.lit(number)), clean_table, root, [number])
+    if not recovered.isEmpty():
+        left = judged.where("left_reason IS NOT NULL").select(*LINE_KEY, "landed_at", F.col("left_reason").alias("reason"), "line")
+        catalog.table_overwrite(left, quarantine_table, root)
+    return judged.select(*LINE_KEY, "left_reason", *SALES_COLUMNS)
+
+
 def header_report(lines: DataFrame) -> DataFrame:
     return upload.header_check(lines)
 

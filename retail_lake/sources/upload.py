@@ -173,6 +173,46 @@ def clean_rows(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNull()).drop("reason", "line")
 
 
+def column_order(header: Column) -> Column:
+    """The column names of a header line that names the 13 sales columns in any order, otherwise NULL."""
+    names = F.split(F.regexp_replace(strip_cr(header), "^" + BOM, ""), ",")
+    return F.when(F.array_sort(names) == F.array(*[F.lit(c) for c in sorted(SALES.names)]), names)
+
+
+def _strict_form(text: Column, dtype: str) -> Column:
+    """A field in the strict form of its type, if it is written in another form with a clear meaning:
+    dates as dd.mm.yyyy, decimals with a comma, whole numbers that end in a point and zeros."""
+    if dtype == "date":
+        return F.regexp_replace(text, r"^([0-9]{2})\.([0-9]{2})\.([0-9]{4})\z", "$3-$2-$1")
+    if dtype == "double":
+        return F.regexp_replace(text, r"^(-?[0-9]+),([0-9]+)\z", "$1.$2")
+    if dtype == "int":
+        return F.regexp_replace(text, r"^(-?[0-9]+)\.0+\z", "$1")
+    return text
+
+
+def mend_lines(quarantined: DataFrame, headers: DataFrame) -> DataFrame:
+    """Quarantined lines read again with fields bound by name and other clear forms of dates and numbers accepted.
+
+    ``headers`` holds the first line of each file.  Adds ``left_reason``, the first of 'header', 'empty', 'field_count'
+    and 'unparseable' that still applies, and the typed sales columns, all NULL unless ``left_reason`` is NULL.
+    """
+    orders = headers.select("file_name", column_order(F.col("line")).alias("_order"))
+    parsed = (quarantined.join(orders, "file_name", "left")
+              .withColumn("_text", strip_cr(F.col("line"))).withColumn("_fields", split_fields(F.col("_text"))))
+    values = {}
+    for i, (name, dtype) in enumerate(_field_types(), start=1):
+        place = F.array_position("_order", F.lit(name)).cast("int")
+        values[f"_f{i}"] = _strict_form(unquote(F.try_element_at("_fields", place)), dtype)
+    reason = (F.when(F.col("_order").isNull(), F.lit("header"))
+              .when(F.col("_text") == "", F.lit("empty"))
+              .when(F.size("_fields") != len(SALES.fields), F.lit("field_count"))
+              .when(any_unparseable(), F.lit("unparseable")))
+    judged = parsed.withColumns(values).withColumn("left_reason", reason)
+    typed = [F.when(F.col("left_reason").isNull(), c).alias(name) for c, name in zip(typed_columns(), SALES.names)]
+    return judged.select(*quarantined.columns, "left_reason", *typed)
+
+
 # Expected result of the late-file report, as DuckDB SQL.
 LATE_FILES_SQL = """
 SELECT file_name, sale_date, landed_date, CAST(landed_date - sale_date AS INTEGER) AS delay_days, data_lines
