@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from retail_lake import schemas
 from retail_lake.operators import (affinity, audits, customers, dedup, lookup, quality, restatement, revenue, rules,
                                    shoppers, sketches, store_trends, summaries)
-from retail_lake.plans import bronze, erasure, mart, models, repurchase, silver, synth
+from retail_lake.plans import bronze, erasure, mart, models, recommend, repurchase, silver, synth
 from retail_lake.plans import upload as upload_plan
 from retail_lake.schemas import RECEIPT_COLUMNS
 from retail_lake.sources import catalog, csv
@@ -630,6 +630,11 @@ def customer_repurchase_score(spark: SparkSession, root: str) -> DataFrame:
     return repurchase.repurchase_scores(_receipts(spark, root), read_raw(spark, root, "shoppers"))
 
 
+def customer_product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Ten new products for each customer, learned from sales before October 2024, and whether they bought them next."""
+    return recommend.recommend_products(_receipts(spark, root), read_raw(spark, root, "products"), read_raw(spark, root, "shoppers"))
+
+
 def store_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Forecast error per store on the last 28 days of 2024, held out from the fit, against a flat forecast."""
     latest = _latest_receipts(spark, root, "store_id", "transaction_date", "total_amount")

@@ -101,15 +101,20 @@ class IncrementalIngest:
     Layout below ``base``::
 
         data/run_id=<n>/attempt=<id>/transaction_date=<day>/part-*.parquet
-        commits/run_id=<n>/part-*.parquet   (one row: run_id, attempt, low, high)
+        commits/run_id=<n>/part-*.parquet   (one row: run_id, attempt, low, high, merged_days)
 
     Run ``n`` takes rows with ``low < landed_at <= high`` where ``low`` is the
     previous committed cutoff, writes them under a fresh attempt folder and
     then writes its commit row.  Readers see only committed attempts, so a
     run stopped before its commit leaves no visible rows, and rerunning a run
     whose cutoff is already committed adds nothing.
+
+    ``compact`` is such a run too: it stores the rows of some days anew, and its
+    commit names them in ``merged_days``, so that their earlier files are no longer read.
     """
 
+    COMMIT = "attempt string, low timestamp, high timestamp, merged_days array<string>"
+
     def __init__(self, spark: SparkSession, base: str, time_column: str = "landed_at",
                  partition_by=("transaction_date",)):
         self.spark = spark
@@ -126,10 +131,9 @@ class IncrementalIngest:
         return f"{self.base}/commits"
 
     def commits(self) -> DataFrame:
-        commits = try_read(self.spark, self.commits_path)
-        if commits is None:
-            return self.spark.createDataFrame([], "run_id long, attempt string, low timestamp, high timestamp")
-        return commits
+        schema = f"{self.COMMIT}, run_id long"
+        commits = try_read(self.spark, self.commits_path, schema=schema)
+        return self.spark.createDataFrame([], schema) if commits is None else commits
 
     def last_commit(self):
         """(run_id, high) of the latest committed run, or (0, None)."""
@@ -158,17 +162,79 @@ class IncrementalIngest:
              .parquet(f"{self.data_path}/run_id={run_no}/attempt={attempt}"))
         if stop_before_commit:
             return run_no
-        commit = self.spark.createDataFrame([(attempt, low, cutoff)], "attempt string, low timestamp, high timestamp")
-        commit.coalesce(1).write.mode("errorifexists").parquet(f"{self.commits_path}/run_id={run_no}")
+        self._commit(run_no, attempt, low, cutoff)
         return run_no
 
+    def _commit(self, run_no: int, attempt: str, low, high, merged_days=None) -> None:
+        """Make a run visible; fails if another one took its number meanwhile."""
+        commit = self.spark.createDataFrame([(attempt, low, high, merged_days)], self.COMMIT)
+        commit.coalesce(1).write.mode("errorifexists").parquet(f"{self.commits_path}/run_id={run_no}")
+
     def table(self) -> DataFrame:
         """Rows of all committed runs (lineage columns included)."""
-        if try_read(self.spark, self.data_path) is None:
+        return self._live().drop("run_id", "attempt", "_file", "_file_size")
+
+    def _live(self) -> DataFrame:
+        """The rows in force with their run, file and its size."""
+        # Commits are listed before the data, so the files of every commit seen are seen as well.
+        commits = self.commits()
+        data = try_read(self.spark, self.data_path)
+        if data is None:
             raise FileNotFoundError(f"nothing ingested below {self.base}")
-        data = self.spark.read.option("basePath", self.data_path).parquet(self.data_path)
-        committed = self.commits().select("run_id", "attempt")
-        return data.join(committed, ["run_id", "attempt"], "left_semi").drop("run_id", "attempt")
+        data = data.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_size").alias("_file_size"))
+        live = data.join(commits.select("run_id", "attempt"), ["run_id", "attempt"], "left_semi")
+        merged = (commits.select("run_id", F.explode("merged_days").alias("merged_day"))
+                  .groupBy("merged_day").agg(F.max("run_id").alias("merged_by")))
+        if merged.isEmpty():
+            return live
+        replaced = self._day_text().eqNullSafe(F.col("merged_day")) & (F.col("run_id") < F.col("merged_by"))
+        return live.join(merged, replaced, "left_anti")
+
+    def _day_text(self):
+        """The partition of a row as text."""
+        return F.col(self.partition_by[0]).cast("string")
+
+    def files(self) -> DataFrame:
+        """``day`` (the partition as text), ``rows``, ``files``, ``bytes``, and the first and last run that wrote them."""
+        return self._files(self._live())
+
+    def _files(self, live: DataFrame) -> DataFrame:
+        per_file = live.groupBy(self._day_text().alias("day"), "run_id", "_file").agg(
+            F.count("*").alias("rows"), F.max("_file_size").alias("bytes"))
+        return per_file.groupBy("day").agg(F.sum("rows").alias("rows"), F.count("*").alias("files"), F.sum("bytes").alias("bytes"),
+                                           F.min("run_id").alias("first_run"), F.max("run_id").alias("last_run"))
+
+    def compact(self, file_bytes: int = 128 << 20) -> int:
+        """Merge the files of each day that has several into one, or one per ``file_bytes``; return the days rewritten.
+
+        For tables partitioned by one column.  All other days keep their files, as do those that an earlier
+        compaction wrote and that nothing was added to since.  Rows, lineage columns and the landing cutoff stay as they
+        are.  Readers switch to the new files with the commit; a run that stops before it changes nothing.
+        """
+        if len(self.partition_by) != 1:
+            raise ValueError("only tables with one partition column can be compacted")
+        compactions = self.commits().where("merged_days IS NOT NULL").select(F.col("run_id").alias("first_run"))
+        live = self._live()
+        scattered = self._files(live).where("files > 1")
+        done = scattered.where("first_run = last_run").join(compactions, "first_run", "left_semi").select(F.col("day").alias("done"))
+        # At most one row per partition of the table.
+        found = (scattered.join(done, F.col("day").eqNullSafe(F.col("done")), "left_anti")
+                 .select("day", F.ceil(F.col("bytes") / file_bytes).alias("parts")).collect())
+        if not found:
+            return 0
+        last_id, high = self.last_commit()
+        attempt, days = run_id(), [r.day for r in found]
+        column = F.col(self.partition_by[0])
+        touched = F.coalesce(self._day_text().isin([d for d in days if d is not None]), F.lit(None in days))
+        rows = live.where(touched).drop("run_id", "attempt", "_file", "_file_size")
+        parts = self.spark.createDataFrame(found, "day string, _parts long")
+        part = F.pmod(F.xxhash64(*rows.columns), F.col("_parts"))
+        # Each task gets whole days, or whole parts of large ones, and so writes one file for each.
+        spread = rows.join(parts, self._day_text().eqNullSafe(F.col("day"))).withColumn("_part", part).repartition(column, "_part")
+        (spread.select(*rows.columns).write.mode("errorifexists").partitionBy(*self.partition_by)
+         .parquet(f"{self.data_path}/run_id={last_id + 1}/attempt={attempt}"))
+        self._commit(last_id + 1, attempt, high, high, days)
+        return len(days)
 
 
 _RECEIPT_COLS = ("transaction_id, transaction_date, transaction_time, store_id, product_id, customer_id, quantity, "

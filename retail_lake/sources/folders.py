@@ -22,10 +22,11 @@ def new_run_folder(base: str) -> str:
     return f"{base.rstrip('/')}/{RUN_PREFIX}{run_id()}"
 
 
-def try_read(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
+def try_read(spark: SparkSession, path: str, fmt: str = "parquet", schema: str | None = None) -> DataFrame | None:
     """The data at ``path``, or None when nothing has been written there yet."""
+    reader = spark.read.format(fmt)
     try:
-        return spark.read.format(fmt).load(path)
+        return (reader.schema(schema) if schema else reader).load(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return None
