@@ -179,6 +179,6 @@ def test_pair_counter_carries_customers_across_batches():
         for a, b in itertools.combinations(codes, 2):
             want[(a, b)] = want.get((a, b), 0) + 1
     for size in (1, 2, 4, 9):
-        batches = [pd.DataFrame(rows[i:i + size], columns=["customer_id", "code"]) for i in range(0, len(rows), size)]
+        batches = [pd.DataFrame(rows[i:i + size], columns=["customer_id", "code"]).assign(leads=True) for i in range(0, len(rows), size)]
         out = pd.concat(list(partial_pair_counter(width=4, fold_every=2)(iter(batches))))
         assert {(a, b): n for a, b, n in out.itertuples(index=False)} == want
