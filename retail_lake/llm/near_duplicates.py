@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from retail_lake.llm.tokens import lists, mix, run_hashes, slices, split_words, windows
 from retail_lake.operators.graph import connected_components, fitted
+from retail_lake.operators.joins import flagged
 
 BANDS, ROWS = 32, 5
 BINS = BANDS * ROWS
@@ -42,9 +43,6 @@ CLASSES = RARE_CLASSES + COMMON_CLASSES
 #: Full sets that one task handles easily.
 TASK_SETS = 5_000
 
-#: Words of 64 bits in a filter on row keys; bounds what is broadcast.
-FILTER_WORDS = 1 << 19
-
 
 def shingles(texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted distinct shingle hashes of each text and the offsets of the texts' sets."""
@@ -180,18 +178,6 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", "text_key")
 
 
-def _flagged(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """``rows`` with ``listed``: true for every row whose ``key`` is in ``keys``, and by chance for some others.
-
-    The keys are hashed into a bitmap of fixed size, so texts need not be shuffled to find the few that matter.
-    """
-    word, bit = F.pmod(F.shiftright("key", 6), F.lit(FILTER_WORDS)), F.col("key").bitwiseAND(F.lit(63)).cast("int")
-    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), "bit"))
-    bitmap = keys.select(word.alias("word"), bit.alias("bit")).groupBy("word").agg(bits.alias("bits"))
-    return (rows.withColumn("word", word).join(F.broadcast(bitmap), "word", "left")
-            .withColumn("listed", F.coalesce(F.getbit("bits", bit) == 1, F.lit(False))).drop("word", "bits"))
-
-
 def _labelled(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``doc_id, text_key, n_shingles, node`` of each row and the ``component`` of its group."""
     texts = docs.select("doc_id", "text", _text_key().alias("text_key"))
@@ -203,7 +189,7 @@ def _labelled(docs: DataFrame, width: int, percent: int) -> DataFrame:
     entries = fitted(entries.join(shared, "bucket").select("bucket", "node").checkpoint())
     # Full sets are made only of one text for each node that shares a bucket, and of few others.
     wanted = nodes.select("node", "key").join(entries.select("node").distinct(), "node").select("key")
-    sets = fitted(_flagged(texts.withColumn("key", _row_key()), wanted).where("listed").select("text")
+    sets = fitted(flagged(texts.withColumn("key", _row_key()), wanted).where("listed").select("text")
                   .mapInArrow(_sets(width), "node long, shingles array<long>").dropDuplicates(["node"]).checkpoint(), TASK_SETS)
     groups = link_buckets(entries, sets, percent)
     return (sketched.drop("bands").join(groups, "node", "left")
@@ -232,9 +218,9 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     several = groups.where("n > 1").select(F.col("component").alias("c"), F.col("alone").alias("a"))
     grouped = labelled.join(several, (F.col("component") == F.col("c")) & F.col("alone").eqNullSafe(F.col("a")))
     rows = docs.select(F.struct("*").alias("row"), "doc_id", _text_key().alias("text_key")).withColumn("key", _row_key())
-    flagged = _flagged(rows, grouped.select(_row_key().alias("key")))
+    marked = flagged(rows, grouped.select(_row_key().alias("key")))
     # Rows that are alone in their group stay where they are; only the others are looked up.
     again = F.row_number().over(W.partitionBy("doc_id", "text_key").orderBy("doc_id"))
-    found = (flagged.where("listed AND doc_id IS NOT NULL").join(groups.select("first.*").distinct(), ["doc_id", "text_key"])
+    found = (marked.where("listed AND doc_id IS NOT NULL").join(groups.select("first.*").distinct(), ["doc_id", "text_key"])
              .withColumn("again", again).where("again = 1"))
-    return found.select("row.*").unionByName(flagged.where("NOT listed OR doc_id IS NULL").select("row.*"))
+    return found.select("row.*").unionByName(marked.where("NOT listed OR doc_id IS NULL").select("row.*"))

@@ -18,6 +18,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retail_lake.operators.joins import most_frequent, spread_join
+
 #: (host, path, verdict)
 RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?(?:https?:)?//([^/?#"'\s>]+)"""
@@ -74,8 +76,9 @@ def judge(pages: DataFrame, rules=RULES, threshold: float = 0.5) -> DataFrame:
     ruled = split.withColumn("found", fitting_rule(F.col("host"), F.col("path"), rules))
     allowed, blocked = F.avg((F.col("found.verdict") == "allow").cast("int")), F.avg((F.col("found.verdict") == "block").cast("int"))
     n = F.count("*")
-    hosts = (ruled.where("host <> ''").withColumn("found", F.coalesce("found", F.struct(F.lit("").alias("rule"), F.lit("").alias("verdict"))))
+    every = (ruled.withColumn("found", F.coalesce("found", F.struct(F.lit("").alias("rule"), F.lit("").alias("verdict"))))
              .groupBy("host").agg(allowed.alias("allowed"), blocked.alias("blocked"), n.alias("n")).checkpoint())
+    hosts = every.where("host <> ''")
     seeds = hosts.select(F.when(F.col("blocked") >= 0.5, "distrust").when(F.col("allowed") > 0, "trust").alias("kind"), "host",
                          F.col("n").cast("double").alias("seed")).where("kind IS NOT NULL")
     scores = (propagate(host_links(split, hosts), seeds).groupBy("host")
@@ -83,5 +86,6 @@ def judge(pages: DataFrame, rules=RULES, threshold: float = 0.5) -> DataFrame:
     share = F.coalesce("trust", F.lit(0.0)) / (F.coalesce("trust", F.lit(0.0)) + F.coalesce("distrust", F.lit(0.0)))
     trust = scores.select("host", share.alias("trust"))
     by_host = F.when(F.col("trust") < threshold, "block").otherwise("allow")
-    return ruled.drop("html").join(trust, "host", "left").select(
+    judged = spread_join(ruled.drop("html"), trust, ["host"], most_frequent(every, ["host"], "n"), ["page_id", "path"], "left")
+    return judged.select(
         "page_id", "host", "path", F.col("found.rule").alias("rule"), F.coalesce("found.verdict", by_host).alias("verdict"), "trust")
