@@ -58,7 +58,7 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Sixteen shards of near equal size in bytes that keep equal texts together."""
     return sharding.shard_by_size(_table(spark, sf_dir, "documents"), 16).select(
-        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "split")
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Shards of near equal size that keep equal texts together.
 
-Equal texts form a group that stays in one shard unless it is larger than
-``1 / PARTS`` of a shard's fair share; then its rows are spread over parts of about
-that size.  Small groups are bundled by hash.  Groups and bundles, whose number
+Equal texts form a group that stays in one shard, unless it is larger than a shard's
+fair share: sizes could then not be near equal, so its rows are spread over parts of about
+``1 / PARTS`` of a share and marked as ``split``.  Small groups are bundled by hash.  Groups and bundles, whose number
 depends on the number of shards alone, are sorted by size and enter the shard with the tightest room
 that fits (best-fit decreasing).  ``shards_needed`` finds the fewest shards of a
 fixed capacity; for a fixed number of shards the least capacity that suffices is searched.
@@ -69,7 +69,7 @@ def _bundled(sized: DataFrame, share: float, bundles: int) -> DataFrame:
     own = F.concat_ws("-", F.lit("g"), "text_key", F.when(split, part).otherwise(0))
     return (sized.join(F.broadcast(large), "text_key", "left")
             .withColumn("bundle", F.when(F.col("parts").isNull(), F.concat(F.lit("b"), F.pmod(F.xxhash64("text_key"), F.lit(bundles)))).otherwise(own))
-            .drop("parts", "total"))
+            .withColumn("split", F.coalesce(split, F.lit(False))).drop("parts", "total"))
 
 
 def sized_documents(docs: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def sized_documents(docs: DataFrame) -> DataFrame:
 
 
 def shard_by_size(docs: DataFrame, shards: int = 16) -> DataFrame:
-    """``doc_id, size, text_crc32, shard`` and ``slot``, the row's gapless number within its shard."""
+    """``doc_id, size, text_crc32, shard``, ``slot`` (the row's gapless number within its shard) and ``split``."""
     sized = sized_documents(docs)
     share = (sized.agg(F.sum("size")).first()[0] or 0) / shards
     placed = _bundled(sized, max(share, 1), shards * BUNDLES)
@@ -89,7 +89,7 @@ def shard_by_size(docs: DataFrame, shards: int = 16) -> DataFrame:
     shard_of = fill_shards([b["size"] for b in bundles], shards)
     table = docs.sparkSession.createDataFrame([(b.bundle, s) for b, s in zip(bundles, shard_of)], "bundle string, shard int")
     return numbered(placed.join(F.broadcast(table), "bundle"), "shard", F.col("row")).select(
-        "doc_id", "size", "text_crc32", "shard", "slot")
+        "doc_id", "size", "text_crc32", "shard", "slot", "split")
 
 
 def shards_needed(docs: DataFrame, capacity: int) -> int:
