@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from itertools import product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -322,3 +324,66 @@ def test_empty_tables_give_empty_results(spark, docs):
     assert language.predict(none, language.fit(none)).count() == 0
     assert {r.lang_pred for r in language.predict(docs, language.fit(none)).collect()} == {"und"}
     assert personal_data.redact(none).count() == 0
+
+
+def test_trust_equals_a_plain_page_rank(spark):
+    rng = random.Random(8)
+    hosts = [f"h{i}" for i in range(12)]
+    links = {(a, b): rng.randrange(1, 5) for a in hosts[:10] for b in rng.sample(hosts, 3) if a != b}
+    seeds = {"trust": {"h0": 3.0, "h1": 1.0}, "distrust": {"h5": 2.0}}
+    found = url_trust.propagate(
+        spark.createDataFrame([(a, b, n) for (a, b), n in links.items()], "src string, dst string, n long"),
+        spark.createDataFrame([(k, h, s) for k, of in seeds.items() for h, s in of.items()], "kind string, host string, seed double"), steps=9)
+    expected = {}
+    for kind, of in seeds.items():
+        ways = links if kind == "trust" else {(b, a): n for (a, b), n in links.items()}
+        start = {h: s / sum(of.values()) for h, s in of.items()}
+        score = dict(start)
+        for _ in range(9):
+            moved = {h: 0.15 * s for h, s in start.items()}
+            for (a, b), n in ways.items():
+                total = sum(m for (c, _), m in ways.items() if c == a)
+                if a in score:
+                    moved[b] = moved.get(b, 0) + 0.85 * score[a] * n / total
+            score = moved
+        expected |= {(kind, h): s for h, s in score.items()}
+    assert {(r.kind, r.host): r.score for r in found.collect()} == pytest.approx(expected)
+
+
+def test_word_languages_equal_the_best_of_all_paths():
+    rng = np.random.default_rng(3)
+    offsets = np.array([0, 5, 5, 6, 12])
+    scores, penalty = rng.normal(size=(12, 3)) * 4, 3.0
+    labels = language.label_words(scores, offsets, penalty)
+
+    def worth(path, of_text):
+        return sum(row[i] for row, i in zip(of_text, path)) - penalty * sum(a != b for a, b in zip(path, path[1:]))
+
+    for start, end in zip(offsets, offsets[1:]):
+        best = max(worth(path, scores[start:end]) for path in product(range(3), repeat=end - start))
+        assert worth(labels[start:end], scores[start:end]) == pytest.approx(best)
+
+
+@pytest.mark.parametrize("capacity", [30, 100, 1000])
+def test_best_fit_decreasing_equals_a_plain_search(capacity):
+    rng = random.Random(capacity)
+    sizes = [rng.randrange(1, 31) for _ in range(200)]
+    rooms, place = [], {}
+    for i in sorted(range(200), key=lambda i: (-sizes[i], i)):
+        fitting = [(room, number) for number, room in enumerate(rooms) if room >= sizes[i]]
+        number = min(fitting)[1] if fitting else len(rooms)
+        if not fitting:
+            rooms.append(capacity)
+        rooms[number] -= sizes[i]
+        place[i] = number
+    found, n = sharding.best_fit_decreasing(sizes, capacity)
+    filled = Counter()
+    for size, number in zip(sizes, found):
+        filled[number] += size
+    assert n == len(rooms) and sorted(capacity - f for f in filled.values()) == sorted(rooms)
+
+
+def test_split_groups_are_marked(spark):
+    texts = ["the same text " * 20] * 600 + [f"text {i} " * 20 for i in range(600)]
+    rows = sharding.shard_by_size(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 4).collect()
+    assert {r.doc_id for r in rows if r.split} == set(range(600)) and len({r.shard for r in rows if r.split}) > 1
