@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retail_lake.llm.tokens import lists, run_hashes, slices, split_words, windows
+from retail_lake.operators.joins import flagged, most_frequent, spread_join
 
 WIDTH = 20
 #: Words in an anchor.
@@ -179,10 +180,13 @@ def surroundings(texts: DataFrame, chosen: DataFrame, most: int = MOST) -> DataF
     """
     found = texts.mapInArrow(_anchor_rows, "anchor long, doc_id long, first int, n byte, words_key int")
     several = (found.groupBy("anchor").agg(F.min("words_key").alias("a"), F.max("words_key").alias("b"), F.count("*").alias("often"))
-               .where("a <> b").select("anchor", (F.col("often") > most).alias("hot")))
-    n = F.when(F.col("hot"), -F.col("n")).otherwise(F.col("n")).alias("n")
-    by_document = (found.select("anchor", "doc_id", "first", "n").join(several, "anchor").select("anchor", "doc_id", "first", n)
-                   .join(chosen, "doc_id")
+               .where("a <> b").select("anchor", "often").checkpoint())
+    # Most anchors occur once; they are left out before the others are shuffled.
+    shared = flagged(found.select("anchor", "doc_id", "first", "n", F.col("anchor").alias("key")), several.select(F.col("anchor").alias("key")))
+    n = F.when(F.col("often") > most, -F.col("n")).otherwise(F.col("n")).alias("n")
+    by_document = (spread_join(shared.where("listed").select("anchor", "doc_id", "first", "n"), several, ["anchor"],
+                               most_frequent(several, ["anchor"], "often"), ["doc_id", "first"])
+                   .select("anchor", "doc_id", "first", n).join(chosen, "doc_id")
                    .groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "first", "n")).alias("found")))
     return texts.join(by_document, "doc_id").mapInArrow(
         _surroundings, "anchor long, part long, doc_id long, first int, words array<int>")
@@ -194,15 +198,20 @@ def repeated_spans(docs: DataFrame, most: int = MOST) -> DataFrame:
     # As for the anchors, texts are the same if their words are, whatever white space parts them.
     words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "))
     keyed = texts.where("text IS NOT NULL").select("doc_id", words.alias("words")).select(
-        "doc_id", F.xxhash64("words").alias("key"), F.length("words").alias("size"))
-    first = keyed.groupBy("key", "size").agg(F.min("doc_id").alias("first_id"))
-    copies = (keyed.join(first, ["key", "size"]).where("doc_id <> first_id")
+        "doc_id", F.xxhash64("words").alias("key"), F.length("words").alias("size")).checkpoint()
+    first = keyed.groupBy("key", "size").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("often"))
+    several = first.where("often > 1")
+    copies = (spread_join(keyed, several, ["key", "size"], most_frequent(several, ["key", "size"], "often"), ["doc_id"]).where("doc_id <> first_id")
               .select("doc_id", F.lit(0).alias("start"), F.lit(2**31 - 1).alias("end")))
 
     parts = surroundings(texts, first.select(F.col("first_id").alias("doc_id")).distinct(), most)
-    earliest = parts.groupBy("anchor", "part").agg(F.min(F.struct("doc_id", "first")).alias("at"), F.first("words").alias("words"))
-    later = (parts.select("anchor", "part", "doc_id", "first", F.greatest(F.size("words"), F.lit(WIDTH)).alias("n"))
-             .join(earliest.select("anchor", "part", "at"), ["anchor", "part"])
+    at = F.min(F.struct("doc_id", "first")).alias("at")
+    earliest = parts.groupBy("anchor", "part").agg(at, F.first("words").alias("words"))
+    again = parts.groupBy("anchor", "part").agg(at, F.count("*").alias("often")).where("often > 1")
+    # Ranked by all its columns, the list of frequent parts comes from the same shuffle as the table itself.
+    frequent = most_frequent(again, ["anchor", "part", "at"], "often").drop("at")
+    places = parts.select("anchor", "part", "doc_id", "first", F.greatest(F.size("words"), F.lit(WIDTH)).alias("n"))
+    later = (spread_join(places, again, ["anchor", "part"], frequent, ["doc_id", "first"])
              .where(F.struct("doc_id", "first") != F.col("at"))
              .select("doc_id", F.col("first").alias("start"), (F.col("first") + F.col("n")).alias("end")))
     matched = (earliest.where(F.size("words") > 0).select("anchor", "at.doc_id", "at.first", "words").repartition("anchor")
