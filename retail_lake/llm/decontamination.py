@@ -29,6 +29,8 @@ from retail_lake.llm.tokens import ALPHANUMERIC, lists, slices, split_words
 PASS_WORDS = 20_000_000
 #: Candidate positions looked at together in one task.
 CANDIDATES = 1 << 20
+#: Blocks of the index that are written, and later read, in one piece.
+BLOCKS_AT_ONCE = 4
 
 INDEX_SCHEMA = ("block string, doc_ids array<long>, n_words array<int>, terms array<long>, "
                 "counts array<int>, positions array<int>")
@@ -71,11 +73,21 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def build_index(docs: DataFrame) -> DataFrame:
-    """The index of ``docs`` (doc_id, text), one row per block; store it before searching."""
+    """The index of ``docs`` (doc_id, text), one row per block; store it with ``store_index`` before searching."""
     return (docs.select("doc_id", "text").mapInArrow(_index, INDEX_SCHEMA)
             .withColumn("block", F.concat_ws("-", F.spark_partition_id(), "block")))
 
 
+def store_index(index: DataFrame, folder: str) -> DataFrame:
+    """Write an index to ``folder`` and read it back.
+
+    Spark holds a row group of Parquet in memory as a whole.  An index row is a whole block of documents, so the
+    groups are kept to a few rows: a task's memory then does not depend on how many documents it has.
+    """
+    index.write.option("parquet.block.row.count.limit", BLOCKS_AT_ONCE).parquet(folder)
+    return index.sparkSession.read.parquet(folder)
+
+
 def find(index: Postings, phrases: Phrases, within: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Positions in the block where a phrase matches, and the matching phrases' numbers."""
     none = np.zeros(0, np.int64)

@@ -63,9 +63,7 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document repeats benchmark items, and which."""
-    folder = job_folder(spark, "positional_index")
-    decontamination.build_index(_table(spark, sf_dir, "documents")).write.parquet(folder)
-    index = spark.read.parquet(folder)
+    index = decontamination.store_index(decontamination.build_index(_table(spark, sf_dir, "documents")), job_folder(spark, "positional_index"))
     found = decontamination.search(index, _table(spark, sf_dir, "benchmark"))
     return decontamination.contamination(index, found).select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),

@@ -8,6 +8,7 @@ from collections import Counter
 from itertools import product
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -204,6 +205,15 @@ def test_benchmark_items_without_an_id_count(spark):
     assert [r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()] == [2]
 
 
+def test_stored_index_is_read_a_few_blocks_at_a_time(spark, tmp_path):
+    # Each made-up text is large enough for a block of its own; one task writes all of them.
+    docs = spark.range(10).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 850_000).alias("text")).coalesce(1)
+    index = decontamination.store_index(decontamination.build_index(docs), str(tmp_path / "index"))
+    files = [pq.ParquetFile(f).metadata for f in (tmp_path / "index").glob("*.parquet")]
+    sizes = [f.row_group(i).num_rows for f in files for i in range(f.num_row_groups)]
+    assert index.count() == sum(sizes) == 10 and max(sizes) <= decontamination.BLOCKS_AT_ONCE
+
+
 def test_proximity_needs_all_words_nearby(spark):
     docs = spark.createDataFrame([(1, "red big shoe box"), (2, "red a b c d e f shoe"), (3, "shoe red")], "doc_id long, text string")
     index = decontamination.build_index(docs.coalesce(1)).checkpoint()
