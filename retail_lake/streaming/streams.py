@@ -8,16 +8,11 @@ running on a processing-time trigger.
 
 from __future__ import annotations
 
-import sys
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from retail_lake.operators.dedup import latest_per_key
@@ -141,36 +136,37 @@ def read_store_day_revenue(spark: SparkSession, out: str) -> DataFrame:
     return latest_records(spark, out, STORE_DAY_KEYS, STORE_DAY_COLUMNS)
 
 
-def _first_arrivals(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The earliest row of a transaction in this micro-batch, unless the id was seen before."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    first = None
-    for rows in batches:
-        row = rows if len(rows) == 1 else rows.loc[[rows["landed_at"].idxmin()]]
-        if first is None or row["landed_at"].iat[0] < first["landed_at"].iat[0]:
-            first = row
-    state.update((True,))
-    yield first
-
-
-def first_arrival_stream(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True,
+def first_arrival_stream(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True,
                          interval: str = "1 minute") -> StreamingQuery:
-    """Append the first-landed row of each transaction id to a Parquet table; later arrivals are dropped.
+    """Append the first-landed row of each transaction id to the table in ``out``; later arrivals are dropped.
 
-    Keyed state remembers the ids that have passed and nothing else.  Rows that arrive together are
-    ordered by landing time.  The file sink's commit log makes the table exact: a micro-batch that is
-    run again replaces its own files.
+    The ids stored with earlier micro-batches tell which transactions have passed, so they outlive any stop and take no
+    memory between batches.  Rows that arrive together are ordered by landing time.  A batch counts once its
+    folder is recorded: one that stopped before is written again elsewhere, one that is run again adds nothing.
     """
-    # Ship this module's code with the function, so executors need not have the package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    rows = stream.select(*RECEIPT_COLUMNS).where(F.col("transaction_id").isNotNull())
-    passed = rows.groupBy("transaction_id").applyInPandasWithState(
-        _first_arrivals, RECEIPTS, "seen boolean", "append", GroupStateTimeout.NoTimeout)
-    writer = passed.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    return _trigger(writer, available_now, interval).start(table_path)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark, folder = batch.sparkSession, f"{out}/{BATCH}={batch_id}"
+        stored = complete_runs(spark, out)
+        if any(path.startswith(f"{folder}/") for path in stored):
+            return
+        rest = [F.col(c).desc_nulls_last() for c in RECEIPT_COLUMNS if c not in ("transaction_id", "landed_at")]
+        arrival = Window.partitionBy("transaction_id").orderBy(F.col("landed_at").asc_nulls_last(), *rest)
+        first = (batch.select(*RECEIPT_COLUMNS).where(F.col("transaction_id").isNotNull())
+                 .withColumn("_rank", F.row_number().over(arrival)).where("_rank = 1").drop("_rank"))
+        if stored:
+            first = first.join(spark.read.schema(RECEIPTS).parquet(*stored).select("transaction_id"), "transaction_id", "left_anti")
+        path = new_run_folder(folder)
+        first.select(*RECEIPT_COLUMNS).write.mode("errorifexists").parquet(path)
+        record_run(spark, out, path)
+
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+    return _trigger(writer, available_now, interval).start()
+
+
+def read_first_arrivals(spark: SparkSession, out: str) -> DataFrame:
+    """The rows that ``first_arrival_stream`` has let pass so far."""
+    stored = complete_runs(spark, out)
+    return spark.read.schema(RECEIPTS).parquet(*stored) if stored else spark.createDataFrame([], RECEIPTS)
 
 
 #: Versions of the customer table that are left for readers while batches are merged.
