@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retail_lake.operators.joins import split_repeated
 from retail_lake.schemas import RECEIPT_COLUMNS
 
 # Expected result of the latest-landing deduplication, as DuckDB SQL.
@@ -55,9 +56,16 @@ def latest_per_key(df: DataFrame, key: str, order, columns=None) -> DataFrame:
               .select(*columns))
 
 
+def latest_of_repeated(df: DataFrame, key: str, order, columns=None) -> DataFrame:
+    """As ``latest_per_key``, for wide tables in which most keys occur once: rows of those are neither sorted nor shuffled."""
+    once, others = split_repeated(df.where(F.col(key).isNotNull()), key)
+    latest = latest_per_key(others, key, order, columns)
+    return once.select(*latest.columns).union(latest)
+
+
 def dedup_receipts(receipts: DataFrame) -> DataFrame:
     """One row per transaction id: the latest-landed version, 14 columns unchanged."""
-    return latest_per_key(receipts, "transaction_id", "landed_at", RECEIPT_COLUMNS)
+    return latest_of_repeated(receipts, "transaction_id", "landed_at", RECEIPT_COLUMNS)
 
 
 def duplicate_receipts(receipts: DataFrame) -> DataFrame:

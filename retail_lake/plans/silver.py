@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from retail_lake.functions import money
 from retail_lake.operators.audits import broken_rules
 from retail_lake.operators.dedup import dedup_receipts
+from retail_lake.operators.joins import spread_lookup
 from retail_lake.operators.rules import anonymous_fill, standardize_receipts
 from retail_lake.schemas import RECEIPT_COLUMNS
 
@@ -27,12 +28,14 @@ def silver_receipts(receipts: DataFrame, stores: DataFrame, products: DataFrame,
     a column of one flagged table, computed once and checkpointed, so both
     outputs come from a single pass over the sales.
     """
-    latest = dedup_receipts(anonymous_fill(standardize_receipts(receipts)))
+    standard = anonymous_fill(standardize_receipts(receipts))
+    latest = dedup_receipts(standard)
     store_keys = stores.select("store_id", F.lit(True).alias("_store_ok")).dropDuplicates(["store_id"])
     product_keys = products.select("product_id", F.lit(True).alias("_product_ok")).dropDuplicates(["product_id"])
     customer_keys = customers.select("customer_id", F.lit(True).alias("_customer_ok")).dropDuplicates(["customer_id"])
-    joined = (latest.join(store_keys, "store_id", "left").join(product_keys, "product_id", "left")
-              .join(customer_keys, "customer_id", "left"))
+    # Anonymous sales, a large part of all, share one customer id.
+    joined = spread_lookup(latest.join(store_keys, "store_id", "left").join(product_keys, "product_id", "left"),
+                           customer_keys, "customer_id", standard, ["transaction_id"])
     disc, total = money.line_amount_cents(F.col("unit_price"), F.col("quantity"), F.col("discount_percent"))
     amounts_ok = F.coalesce((money.cents(F.col("discount_amount")) == disc)
                             & (money.cents(F.col("total_amount")) == total), F.lit(False))

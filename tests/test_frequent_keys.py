@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from retail_lake.operators.affinity import product_affinity
-from retail_lake.operators.joins import flagged, most_frequent, spread_join
+from retail_lake.operators.joins import flagged, most_frequent, split_repeated, spread_join, with_ids, without_ids
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -40,6 +40,31 @@ def test_no_task_gets_most_rows_of_a_frequent_key(spark):
     assert sum(sizes) == 20_000 and max(sizes) < 0.05 * 20_000
 
 
+def test_rows_without_a_key_are_dealt_too(spark):
+    rows = spark.range(20_000).withColumn("k", F.when(F.col("id") % 10 == 0, F.col("id")))
+    table = rows.where("k IS NOT NULL").select("k", F.col("k").alias("v"))
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "64"}
+    before = {k: spark.conf.get(k, None) for k in small}
+    try:
+        for k, v in small.items():
+            spark.conf.set(k, v)
+        joined = spread_join(rows, table, ["k"], table.limit(0).select("k"), ["id"], "left")
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert sum(sizes) == 20_000 and max(sizes) < 0.05 * 20_000
+
+
+def test_repeated_and_listed_ids_are_told_apart(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), ("c", 4), (None, 5)], "k string, v int")
+    values = lambda df: sorted(r.v for r in df.collect())
+    once, others = split_repeated(rows, "k")
+    assert {1, 2} <= set(values(others)) and values(once.union(others)) == [1, 2, 3, 4, 5]
+    ids = spark.createDataFrame([("a",), ("c",), (None,)], "k string")
+    assert values(with_ids(rows, ids, "k")) == [1, 2, 4] and values(without_ids(rows, ids, "k")) == [3, 5]
+
+
 def test_filter_misses_no_listed_key(spark):
     rows = spark.range(5_000).withColumn("key", F.xxhash64("id"))
     found = flagged(rows, rows.where("id % 50 = 0").select("key")).where("listed")
