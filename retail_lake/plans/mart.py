@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_lake.operators.dedup import dedup_receipts
+from retail_lake.operators.joins import spread_lookup
 from retail_lake.operators.shoppers import DELETE
 from retail_lake.schemas import RECEIPT_COLUMNS
 
@@ -39,15 +40,17 @@ def sales_mart(receipts: DataFrame, stores: DataFrame, products: DataFrame, cust
     decides.  Unknown ids give NULLs.
     """
     sales = dedup_receipts(receipts.select(*RECEIPT_COLUMNS))
-    periods = customer_periods(changes).select(F.col("customer_id").alias("changed_id"), "from_day", "to_day", "deleted",
+    periods = customer_periods(changes).select("customer_id", "from_day", "to_day", "deleted",
                                                F.struct(*CUSTOMER_FIELDS).alias("changed"))
     master = customers.select("customer_id", F.struct(*CUSTOMER_FIELDS).alias("master"))
     day = F.col("transaction_date")
-    on_day = (F.col("customer_id") == F.col("changed_id")) & (day >= F.col("from_day")) & (F.col("to_day").isNull() | (day < F.col("to_day")))
+    on_day = (day >= F.col("from_day")) & (F.col("to_day").isNull() | (day < F.col("to_day")))
     customer = F.when(F.col("deleted").isNull(), F.col("master")).when(~F.col("deleted"), F.col("changed"))
-    return (sales.join(stores.select("store_id", "city", "store_type"), "store_id", "left")
-            .join(products.select("product_id", "brand", "category"), "product_id", "left")
-            .join(master, "customer_id", "left").join(periods, on_day, "left")
+    placed = (sales.join(stores.select("store_id", "city", "store_type"), "store_id", "left")
+              .join(products.select("product_id", "brand", "category"), "product_id", "left"))
+    # Anonymous sales, a large part of all, share one customer id.
+    known = spread_lookup(placed, master, "customer_id", receipts, ["transaction_id"])
+    return (spread_lookup(known, periods, "customer_id", receipts, ["transaction_id"], where=on_day)
             .withColumn("customer", customer)
             .select("transaction_id", "transaction_date", "store_id", "city", "store_type", "product_id", "brand", "category",
                     "customer_id", *[F.col(f"customer.{c}").alias(c) for c in CUSTOMER_FIELDS], "quantity", "total_amount"))
