@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from retail_lake.functions import money
 from retail_lake.functions.segments import segment_of_age
 from retail_lake.functions.text import CHANNELS, PAYMENT_METHODS, is_known_customer, normalized_email
+from retail_lake.operators.joins import spread_lookup
 
 # Floor area ranges per store size category, in square metres (both ends included).
 SIZE_RANGES = {"Small": (100, 200), "Medium": (201, 400), "Large": (401, 600), "Extra Large": (601, 1000)}
@@ -74,9 +75,11 @@ def sales_before_start(receipts: DataFrame, stores: DataFrame, products: DataFra
     p = products.select("product_id", "launch_date")
     c = customers.select("customer_id", "registration_date")
     d = F.col("transaction_date")
-    joined = (receipts.where(d.isNotNull())
-              .select("transaction_id", "landed_at", "transaction_date", "store_id", "product_id", "customer_id")
-              .join(s, "store_id", "left").join(p, "product_id", "left").join(c, "customer_id", "left"))
+    sales = (receipts.where(d.isNotNull())
+             .select("transaction_id", "landed_at", "transaction_date", "store_id", "product_id", "customer_id"))
+    # Anonymous sales, a large part of all, share one customer id.
+    joined = spread_lookup(sales.join(s, "store_id", "left").join(p, "product_id", "left"), c, "customer_id", sales,
+                           ["transaction_id", "landed_at"])
     flags = joined.select(
         "transaction_id", "landed_at", "transaction_date",
         F.coalesce(F.col("opening_date") > d, F.lit(False)).alias("before_opening"),
