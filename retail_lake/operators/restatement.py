@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from retail_lake.operators.joins import split_repeated
 from retail_lake.schemas import RECEIPT_COLUMNS
 
 # Amounts are summed as decimals, so that an amount taken out again leaves nothing behind.
@@ -27,16 +28,19 @@ def revenue_restatement(receipts: DataFrame) -> DataFrame:
     rest = [c for c in RECEIPT_COLUMNS if c not in ("transaction_id", "landed_at")]
     landed = receipts.select(*RECEIPT_COLUMNS, utc_month(F.col("landed_at")).alias("known_month"))
     last = Window.partitionBy("transaction_id", "known_month").orderBy(*[F.col(c).desc_nulls_last() for c in ["landed_at", *rest]])
+    sale = F.struct(F.trunc("transaction_date", "month").alias("sale_month"), F.col("total_amount").try_cast(AMOUNT).alias("amount"))
+    # Most transactions land once and never change; only the others have to be put in order.
+    once, others = split_repeated(landed, "transaction_id")
     # At most one row per transaction and month of landing goes on from here.
-    states = (landed.withColumn("_rank", F.row_number().over(last)).where("_rank = 1")
-              .select("transaction_id", "known_month", F.struct(
-                  F.trunc("transaction_date", "month").alias("sale_month"), F.col("total_amount").try_cast(AMOUNT).alias("amount")).alias("new")))
+    states = (others.withColumn("_rank", F.row_number().over(last)).where("_rank = 1")
+              .select("transaction_id", "known_month", sale.alias("new")))
     earlier = Window.partitionBy("transaction_id").orderBy("known_month")
     changes = states.withColumn("old", F.lag("new").over(earlier))
     entries = F.array_compact(F.array(
         F.struct(F.lit(1).alias("sign"), F.col("new").alias("sale")),
         F.when(F.col("old").isNotNull(), F.struct(F.lit(-1).alias("sign"), F.col("old").alias("sale")))))
     booked = (changes.select("known_month", F.inline(entries))
+              .union(once.select("known_month", F.lit(1), sale))
               .groupBy("sale.sale_month", "known_month")
               .agg(F.sum("sign").alias("receipts"), F.sum(F.col("sign") * F.col("sale.amount")).alias("amount"),
                    F.sum(F.when(F.col("sale.amount").isNotNull(), F.col("sign"))).alias("amounts")))
