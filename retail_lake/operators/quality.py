@@ -1,8 +1,8 @@
 """Advisory data-quality profiles: row counts, missing values and key cardinality.
 
-A profile is one aggregation per table: every counter of the report is a
-column of the same ``agg``, so each table is scanned once, and the wide result
-row is turned into report rows with ``inline``, without collecting anything.
+A profile scans its table once: equal ids and equal patterns of missing values are
+counted together, the counts give one wide row, and ``inline`` turns that into
+report rows, without collecting anything.
 """
 
 from __future__ import annotations
@@ -33,21 +33,34 @@ def pct_half_up(part: Column, whole: Column, decimals: int) -> Column:
     return (units.cast("double") / F.lit(float(scale)))
 
 
-def distinct_with_null(c: Column) -> Column:
-    """Exact number of distinct values, NULL counting as one value."""
-    return F.count_distinct(c) + F.coalesce(F.max(c.isNull().cast("int")), F.lit(0))
+def _as_text(df: DataFrame, column: str) -> Column:
+    """A value as text that no other value of the column shares."""
+    c = F.col(f"`{column}`")
+    return F.unix_micros(c).cast("string") if df.schema[column].dataType.typeName() == "timestamp" else c.cast("string")
 
 
-def _profile_exprs(df: DataFrame, columns_for_ids):
-    exprs = [F.count(F.lit(1)).alias("__rows")]
-    exprs += [F.count_if(F.col(f"`{c}`").isNull()).alias(f"__null__{i}") for i, c in enumerate(df.columns)]
-    exprs += [distinct_with_null(F.col(f"`{c}`")).alias(f"__dist__{i}") for i, c in enumerate(columns_for_ids)]
-    return exprs
+def _profile(df: DataFrame, id_cols) -> DataFrame:
+    """One row: ``__rows``, ``__null__<i>`` for each column and the distinct values ``__dist__<i>`` of each id column.
+
+    Every row gives one short entry per id column and one that tells which columns are NULL.  Equal
+    entries are counted together, so a task remembers no more than the different ids that it has seen.
+    """
+    missing = F.concat(*[F.when(F.col(f"`{c}`").isNull(), "1").otherwise("0") for c in df.columns])
+    entries = [F.struct(F.lit(-1).alias("kind"), missing.alias("value"))]
+    entries += [F.struct(F.lit(i).alias("kind"), _as_text(df, c).alias("value")) for i, c in enumerate(id_cols)]
+    groups = df.select(F.inline(F.array(*entries))).groupBy("kind", "value").agg(F.count("*").alias("n"))
+    rows = F.when(F.col("kind") == -1, F.col("n"))
+    total = lambda n: F.coalesce(F.sum(n), F.lit(0))
+    return groups.agg(
+        total(rows).alias("__rows"),
+        *[total(F.when(F.substring("value", i + 1, 1) == "1", rows)).alias(f"__null__{i}") for i in range(len(df.columns))],
+        # NULL is a group, and so a value, of its own.
+        *[F.count_if(F.col("kind") == i).alias(f"__dist__{i}") for i in range(len(id_cols))])
 
 
 def _report_rows(df: DataFrame, table_name: str, id_cols) -> DataFrame:
     """(table_name, metric, column_name, value) rows from one profiling aggregate."""
-    prof = df.agg(*_profile_exprs(df, id_cols))
+    prof = _profile(df, id_cols)
     entries = [F.struct(F.lit("row_count").alias("kind"), F.lit(None).cast("string").alias("column_name"),
                         F.col("__rows").alias("n"))]
     entries += [F.struct(F.lit("null").alias("kind"), F.lit(c).alias("column_name"),
@@ -68,7 +81,7 @@ def _report_rows(df: DataFrame, table_name: str, id_cols) -> DataFrame:
 
 def null_profile(df: DataFrame) -> DataFrame:
     """(column_name, null_count, null_pct) for columns with at least one NULL; NaN is not NULL."""
-    prof = df.agg(*_profile_exprs(df, []))
+    prof = _profile(df, [])
     entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"__null__{i}").alias("null_count"))
                for i, c in enumerate(df.columns)]
     return (prof.select("__rows", F.inline(F.array(*entries)))
@@ -80,7 +93,7 @@ def null_profile(df: DataFrame) -> DataFrame:
 def key_cardinality(df: DataFrame, columns=None) -> DataFrame:
     """(column_name, distinct_count) per id-like column; NULL counts as one value."""
     columns = list(columns) if columns is not None else id_columns(df)
-    prof = df.agg(*[distinct_with_null(F.col(f"`{c}`")).alias(f"__dist__{i}") for i, c in enumerate(columns)])
+    prof = _profile(df.select(*[F.col(f"`{c}`") for c in columns]), columns)
     entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"__dist__{i}").alias("distinct_count"))
                for i, c in enumerate(columns)]
     return prof.select(F.inline(F.array(*entries)))

@@ -31,6 +31,10 @@ def test_profile_scans_each_table_once(spark, small_root):
     assert plan.count("FileScan parquet") == 1
 
 
+def test_profile_keeps_no_counters_per_id(spark, small_root):
+    assert "Expand" not in _plan(quality.quality_report(jobs._receipts(spark, small_root), "receipts"))
+
+
 def test_scans_read_only_needed_columns(spark, small_root):
     plan = _plan(jobs.daily_store_revenue(spark, small_root))
     assert "payment_method" not in plan.split("ReadSchema:")[1].split("\n")[0]
