@@ -7,7 +7,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retail_lake.operators.dedup import latest_per_key
+from retail_lake.operators.dedup import latest_of_repeated, latest_per_key
+from retail_lake.operators.joins import with_ids, without_ids
 from retail_lake.schemas import RECEIPT_COLUMNS, SALES_COLUMNS
 from retail_lake.sources import catalog, upload
 from retail_lake.sources.workspace import checkpoint_root
@@ -44,7 +45,7 @@ def merge_uploads(receipts: DataFrame, clean_uploads: DataFrame) -> DataFrame:
     ups = (clean_uploads.where(F.col("transaction_id").isNotNull())
            .select(*SALES_COLUMNS, "landed_at", F.lit(1).alias("_src"), "file_name", "line_no"))
     order = ["landed_at", "_src", "file_name", "line_no"]
-    merged = latest_per_key(base.unionByName(ups), "transaction_id", order)
+    merged = latest_of_repeated(base.unionByName(ups), "transaction_id", order)
     return merged.select(*RECEIPT_COLUMNS)
 
 
@@ -68,7 +69,7 @@ def replace_sales(table: str, root: str, leaving: DataFrame, entering: DataFrame
     touched = F.coalesce(day.isin([d for d in days if d is not None]), F.lit(None in days))
     stored = spark.table(table)
     if days:
-        others = stored.where(touched).join(leaving.select("transaction_id"), "transaction_id", "left_anti")
+        others = without_ids(stored.where(touched), leaving, "transaction_id")
         stored = catalog.replace_partitions(others.unionByName(entering.select(*stored.columns)), table, root, days)
     return stored.select(*RECEIPT_COLUMNS, touched.alias("day_touched"))
 
@@ -82,7 +83,7 @@ def merge_batch(clean_uploads: DataFrame, table: str, root: str) -> DataFrame:
     newest = latest_per_key(clean_uploads.where(F.col("transaction_id").isNotNull())
                             .select(*RECEIPT_COLUMNS, "file_name", "line_no"),
                             "transaction_id", ["landed_at", "file_name", "line_no"]).select(*RECEIPT_COLUMNS)
-    stored = clean_uploads.sparkSession.table(table).select(
+    stored = with_ids(clean_uploads.sparkSession.table(table), newest, "transaction_id").select(
         "transaction_id", F.col("transaction_date").alias("stored_date"), F.col("landed_at").alias("stored_at"))
     # The table is only searched for ids and dates; what enters is kept for the two uses below.
     entering = (newest.join(stored, "transaction_id", "left")
@@ -100,9 +101,9 @@ def withdraw_files(receipts: DataFrame, clean_uploads: DataFrame, withdrawn: Col
     """
     uploads = clean_uploads.withColumn("_withdrawn", F.coalesce(withdrawn, F.lit(False)))
     affected = uploads.where("_withdrawn").select("transaction_id").distinct()
-    base = receipts.join(affected, "transaction_id", "left_semi")
+    base = with_ids(receipts, affected, "transaction_id")
     rest = uploads.where("NOT _withdrawn").join(affected, "transaction_id", "left_semi")
-    stored = receipts.sparkSession.table(table).select(*RECEIPT_COLUMNS).join(affected, "transaction_id", "left_semi")
+    stored = with_ids(receipts.sparkSession.table(table).select(*RECEIPT_COLUMNS), affected, "transaction_id")
     found = merge_uploads(base, rest).select("transaction_id", F.struct(*RECEIPT_COLUMNS).alias("new"))
     # Rows that already are as they should be, because nothing of a withdrawn file was in force, stay untouched.
     changed = (stored.select("transaction_id", F.struct(*RECEIPT_COLUMNS).alias("old")).join(found, "transaction_id", "left")
