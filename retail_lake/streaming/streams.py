@@ -43,9 +43,10 @@ def ingest_stream(stream: DataFrame, table_path: str, checkpoint: str, at=None,
 
     The file sink's commit log makes the output exactly-once: files of a
     micro-batch become visible only when it commits, and a restarted query
-    redoes uncommitted batches without repeating committed ones.
+    redoes uncommitted batches without repeating committed ones.  The rows of a day
+    are brought together first, so a micro-batch adds few files, however many tasks read it.
     """
-    rows = lineage_columns(stream, source_file, at)
+    rows = lineage_columns(stream, source_file, at).hint("rebalance", "transaction_date")
     writer = (rows.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint)
               .partitionBy("transaction_date"))
