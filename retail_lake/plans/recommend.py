@@ -13,54 +13,78 @@ TRIAL = 92
 PRIOR = 5.0
 
 
-def _up_to(count) -> F.Column:
-    return F.explode(F.sequence(F.lit(1), count.cast("int")))
+#: Customers whose candidates one task compares.
+CUSTOMERS_PER_TASK = 20_000
 
 
 def _place(*by: str) -> Window:
     return Window.partitionBy(*by).orderBy(F.col("buyers").desc(), "product_id")
 
 
-def recommend(bought: DataFrame, products: DataFrame, n: int = 10, personal: bool = True) -> DataFrame:
-    """``customer_id, rank, product_id``: the ``n`` best products that each customer has not bought, or all there are.
-
-    ``bought`` holds distinct ``customer_id, product_id``.  Products count by their number of buyers; with
-    ``personal``, those of categories that a customer prefers more than others do count proportionally more.
+def _habits(bought: DataFrame, products: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
+    """``(customers, offers)``: what each customer bought by category, and the active products in order of popularity.
 
-    Nobody is paired with all products.  A customer who bought b products finds the best ``n`` new ones among the
-    first n + b overall and, for each category with c purchases, among its first n + c: outside the categories
-    that a customer bought, preference changes no order.
+    An offer's ``place`` counts within its category, or overall where ``list`` is NULL.  ``customers`` has for each list
+    the places that are ``taken`` by products which the customer bought.
     """
     kind = F.coalesce("category", F.lit("")).alias("category")
-    owned = bought.where("product_id IS NOT NULL")
-    buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    offer = (products.where("is_active").select("product_id", kind).join(buyers, "product_id", "left")
+    buyers = bought.where("product_id IS NOT NULL").groupBy("product_id").agg(F.count("*").alias("buyers"))
+    stock = (products.select("product_id", kind, "is_active").join(buyers, "product_id", "left")
              .withColumn("buyers", F.coalesce("buyers", F.lit(0))).checkpoint())
-    customers = bought.groupBy("customer_id").agg(F.count("product_id").alias("owned"))
-    deepest = customers.agg(F.max("owned")).first()[0] or 0
+    active = stock.where("is_active")
+    deepest = bought.groupBy("customer_id").agg(F.count("product_id").alias("owned")).agg(F.max("owned")).first()[0] or 0
     # No more products than the busiest customer may need are put in one order.
-    first = offer.orderBy(F.col("buyers").desc(), "product_id").limit(n + deepest).withColumn("place", F.row_number().over(_place()))
-    overall = customers.select("customer_id", "owned", _up_to(F.col("owned") + n).alias("place")).join(first, "place")
+    first = active.orderBy(F.col("buyers").desc(), "product_id").limit(n + deepest).withColumn("place", F.row_number().over(_place()))
+    by_category = active.withColumn("place", F.row_number().over(_place("category"))).where(F.col("place") <= n + deepest)
+    offers = (by_category.withColumn("list", F.col("category")).unionByName(first.withColumn("list", F.lit(None).cast("string")))
+              .select("list", "place", "product_id", "category", "buyers").checkpoint())
+    known = (stock.select("product_id", "category")
+             .join(offers.where("list IS NOT NULL").select("product_id", F.col("place").alias("in_category")), "product_id", "left")
+             .join(offers.where("list IS NULL").select("product_id", F.col("place").alias("overall")), "product_id", "left"))
+    taste = (bought.join(known, "product_id", "left").repartition("customer_id").groupBy("customer_id", "category")
+             .agg(F.count("product_id").alias("own"), F.collect_list("in_category").alias("taken"), F.collect_list("overall").alias("overall")))
+    liked = F.when(F.col("category").isNotNull(), F.struct(F.col("category").alias("list"), "own", "taken"))
+    customers = taste.groupBy("customer_id").agg(F.sum("own").alias("owned"), F.flatten(F.collect_list("overall")).alias("taken"),
+                                                 F.collect_list(liked).alias("tastes"))
+    return customers.checkpoint(), offers
+
+
+def _best(customers: DataFrame, offers: DataFrame, n: int, personal: bool) -> DataFrame:
+    overall = F.array(F.struct(F.lit(None).cast("string").alias("list"), F.col("owned").alias("own"), "taken"))
+    lists = F.concat("tastes", overall) if personal else overall
+    free = F.slice(F.array_except(F.sequence(F.lit(1), (F.col("own") + n).cast("int")), "taken"), 1, n)
+    # A customer's candidates are made and compared in one task, so only the customers are shuffled.
+    candidates = (customers.repartition(1 + customers.count() // CUSTOMERS_PER_TASK, "customer_id")
+                  .select("customer_id", "owned", F.col("tastes.list").alias("liked"), F.inline(lists))
+                  .select("customer_id", "owned", "liked", "own", F.col("list").alias("_list"), F.explode(free).alias("_place")))
+    score = F.col("buyers").cast("double")
+    if personal:
+        own = customers.select(F.inline("tastes")).groupBy("list").agg(F.sum("own").alias("own")).checkpoint()
+        total = own.agg(F.sum("own")).first()[0] or 1
+        offers = offers.join(own.select("list", (F.col("own") / total).alias("share")), "list", "left")
+        weight = (F.col("own") + PRIOR * F.col("share")) / F.col("share") / (F.col("owned") + PRIOR)
+        score = F.when(F.col("list").isNull(), F.col("buyers") * PRIOR / (F.col("owned") + PRIOR)).otherwise(F.col("buyers") * weight)
+    found = candidates.join(F.broadcast(offers), F.col("_list").eqNullSafe(F.col("list")) & (F.col("_place") == F.col("place")))
     if personal:
-        taste = (owned.join(products.select("product_id", kind), "product_id").groupBy("customer_id", "category")
-                 .agg(F.count("*").alias("own")).checkpoint())
-        total = taste.agg(F.sum("own")).first()[0] or 1
-        shares = taste.groupBy("category").agg((F.sum("own") / total).alias("share"))
-        liked = (taste.join(shares, "category").join(customers, "customer_id")
-                 .select("customer_id", "category", (F.col("own") + PRIOR * F.col("share")).alias("own_weight"), "share", "owned",
-                         _up_to(F.col("own") + n).alias("place")))
-        by_category = offer.withColumn("place", F.row_number().over(_place("category")))
-        weight = F.col("own_weight") / F.col("share") / (F.col("owned") + PRIOR)
-        found = (liked.join(by_category, ["category", "place"]).select("customer_id", "product_id", "buyers", (F.col("buyers") * weight).alias("score"))
-                 .union(overall.select("customer_id", "product_id", "buyers", F.col("buyers") * PRIOR / (F.col("owned") + PRIOR)))
-                 .groupBy("customer_id", "product_id", "buyers").agg(F.max("score").alias("score")))
-    else:
-        found = overall.select("customer_id", "product_id", "buyers", F.col("buyers").cast("double").alias("score"))
+        # Products of a category that the customer bought count by the list of that category.
+        found = found.where(F.col("list").isNotNull() | ~F.array_contains("liked", F.col("category")))
     best = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), F.col("buyers").desc(), "product_id")
-    return (found.join(owned, ["customer_id", "product_id"], "left_anti").withColumn("rank", F.row_number().over(best))
+    return (found.select("customer_id", "product_id", "buyers", score.alias("score")).withColumn("rank", F.row_number().over(best))
             .where(F.col("rank") <= n).select("customer_id", "rank", "product_id"))
 
 
+def recommend(bought: DataFrame, products: DataFrame, n: int = 10, personal: bool = True) -> DataFrame:
+    """``customer_id, rank, product_id``: the ``n`` best products that each customer has not bought, or all there are.
+
+    ``bought`` holds distinct ``customer_id, product_id``.  Products count by their number of buyers; with
+    ``personal``, those of categories that a customer prefers more than others do count proportionally more.
+
+    Nobody is paired with all products.  The best ``n`` new ones are among the first ``n`` overall that the customer has not
+    bought and the first ``n`` such of each category that they bought from: outside those, preference changes no order.
+    """
+    return _best(*_habits(bought, products, n), n, personal)
+
+
 def _hits(recommended: DataFrame, later: DataFrame) -> int:
     return recommended.join(later, ["customer_id", "product_id"], "left_semi").count()
 
@@ -84,7 +108,8 @@ def recommend_products(receipts: DataFrame, products: DataFrame, customers: Data
 
     trial = F.date_sub(at, TRIAL)
     known, next_bought = bought(None, trial), bought(trial, at)
-    popular, personal = (_hits(recommend(known, products, n, p), next_bought) for p in (False, True))
+    habits = _habits(known, products, n)
+    popular, personal = (_hits(_best(*habits, n, p), next_bought) for p in (False, True))
     chosen = recommend(bought(None, at), products, n, personal=personal > popular + 2 * popular ** 0.5)
     later = bought(at, F.lit(end).cast("date")).withColumn("bought_later", F.lit(True))
     return (chosen.join(later, ["customer_id", "product_id"], "left")

@@ -57,3 +57,12 @@ def test_later_sales_change_no_recommendation(spark, small_root):
     early = recommend.recommend_products(receipts.where("transaction_date < '2024-10-01'"), products, customers)
     assert whole.count() > 0 and whole.drop("bought_later").exceptAll(early.drop("bought_later")).isEmpty()
     assert early.where("bought_later").isEmpty()
+
+
+@pytest.mark.parametrize("personal", [False, True])
+def test_candidates_are_compared_where_they_are_made(spark, personal):
+    bought = spark.createDataFrame([("C1", "P1"), ("C2", "P2")], "customer_id string, product_id string")
+    products = spark.createDataFrame([(f"P{i}", "boots", True) for i in range(20)], "product_id string, category string, is_active boolean")
+    plan = recommend.recommend(bought, products, 5, personal)._jdf.queryExecution().executedPlan().toString()
+    comparing, making = plan.split("BroadcastHashJoin", 1)
+    assert "Window" in comparing and "Exchange" not in comparing and "Generate" in making
