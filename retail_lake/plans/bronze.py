@@ -21,7 +21,7 @@ from retail_lake.operators.quality import quality_report, quality_report_sql
 from retail_lake.operators.rules import lineage_columns
 from retail_lake.sources import catalog, csv
 from retail_lake.sources.folders import try_read
-from retail_lake.sources.workspace import run_id
+from retail_lake.sources.workspace import checkpoint_root, run_id, small_tasks
 
 LINEAGE = ("ingestion_timestamp", "source_file")
 
@@ -53,6 +53,7 @@ def bronze_ingest(tables: dict, root: str, prefix: str = "bronze_", at=None,
     parts = dict(partitioned)
     reports = []
     for name, (df, schema) in tables.items():
+        checkpoint_root(df.sparkSession)
         typed = conform(df, schema)
         stamped = lineage_columns(typed, f"{name}.csv", at)
         table = f"{prefix}{name}"
@@ -60,7 +61,8 @@ def bronze_ingest(tables: dict, root: str, prefix: str = "bronze_", at=None,
             stored = catalog.table_overwrite_partitioned(stamped, table, root, parts[name], properties={"source": source})
         else:
             stored = catalog.table_overwrite(stamped, table, root, properties={"source": source})
-        reports.append(quality_report(typed, name))
+        with small_tasks(df.sparkSession):
+            reports.append(quality_report(typed, name).checkpoint())
         reports.append(stored.agg(F.count(F.lit(1)).cast("double").alias("value")).select(
             F.lit(name).alias("table_name"), F.lit("stored_rows").alias("metric"),
             F.lit(None).cast("string").alias("column_name"), "value"))
