@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from retail_lake.sources.folders import try_read
-from retail_lake.sources.workspace import run_id
+from retail_lake.sources.workspace import run_id, small_tasks
 
 VERSIONS = "_versions"
 NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -144,7 +144,8 @@ def table_overwrite(df: DataFrame, name: str, root: str, fmt: str = "parquet", p
 def _write_partitions(df: DataFrame, path: str, by: list[str], fmt: str) -> None:
     """Rows are rebalanced on the partition columns first, so each task writes few folders
     while AQE still splits an oversized day across several tasks."""
-    df.hint("rebalance", *by).write.mode("errorifexists").format(fmt).partitionBy(*by).save(path)
+    with small_tasks(df.sparkSession):
+        df.hint("rebalance", *by).write.mode("errorifexists").format(fmt).partitionBy(*by).save(path)
 
 
 def table_overwrite_partitioned(df: DataFrame, name: str, root: str, by=("transaction_date",),

@@ -28,3 +28,9 @@ def test_profile_runs_in_small_tasks(spark, tmp_path, monkeypatch):
     found = bronze.bronze_ingest({"receipts": (_sales_of_one_day(spark, 10), RECEIPTS)}, str(tmp_path), "profiled_")
     assert seen == [workspace.TASK_BYTES[READ]] and spark.conf.get(READ) == before
     assert found.where("metric = 'row_count'").first()["value"] == 10
+
+
+def test_large_day_is_stored_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setitem(workspace.TASK_BYTES, SHUFFLED, 10_000)
+    stored = catalog.table_overwrite_partitioned(_sales_of_one_day(spark), "one_day", str(tmp_path))
+    assert len(stored.inputFiles()) > 1 and stored.count() == 20_000
