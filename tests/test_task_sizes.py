@@ -34,3 +34,12 @@ def test_large_day_is_stored_by_several_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setitem(workspace.TASK_BYTES, SHUFFLED, 10_000)
     stored = catalog.table_overwrite_partitioned(_sales_of_one_day(spark), "one_day", str(tmp_path))
     assert len(stored.inputFiles()) > 1 and stored.count() == 20_000
+
+
+def test_merged_sales_are_stored_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setitem(workspace.TASK_BYTES, SHUFFLED, 10_000)
+    sales = _sales_of_one_day(spark)
+    uploads = sales.limit(5).withColumn("file_name", F.lit("a.csv")).withColumn("line_no", F.lit(2))
+    upload.merge_into_table(sales, uploads, "one_merged_day", str(tmp_path))
+    stored = spark.table("one_merged_day")
+    assert len(stored.inputFiles()) > 1 and stored.count() == 20_000
