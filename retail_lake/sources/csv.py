@@ -26,7 +26,7 @@ CSV_OPTIONS = {
 
 # Rows per written file; bounds the work of one reader task, since files
 # read with embedded line breaks allowed cannot be split.
-MAX_RECORDS_PER_FILE = 2_000_000
+MAX_RECORDS_PER_FILE = 500_000
 
 
 def csv_typed_scan(spark: SparkSession, path: str, schema: StructType,

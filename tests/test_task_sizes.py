@@ -43,3 +43,9 @@ def test_merged_sales_are_stored_by_several_tasks(spark, tmp_path, monkeypatch):
     upload.merge_into_table(sales, uploads, "one_merged_day", str(tmp_path))
     stored = spark.table("one_merged_day")
     assert len(stored.inputFiles()) > 1 and stored.count() == 20_000
+
+
+def test_exported_files_are_small_enough_for_one_task(spark, tmp_path):
+    csv.csv_export(spark.range(600_000).coalesce(1), str(tmp_path / "export"))
+    rows = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").text(str(tmp_path / "export"))
+    assert rows.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] <= 500_001
