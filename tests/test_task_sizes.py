@@ -30,6 +30,18 @@ def test_profile_runs_in_small_tasks(spark, tmp_path, monkeypatch):
     assert found.where("metric = 'row_count'").first()["value"] == 10
 
 
+def test_keys_are_counted_in_small_tasks_with_few_partitions(spark, monkeypatch):
+    monkeypatch.setitem(workspace.TASK_BYTES, SHUFFLED, 10_000)
+    first = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    before = spark.conf.get(first, None)
+    with workspace.small_tasks(spark):
+        # Spark makes no partition smaller than 1 MB here.
+        counts = spark.range(4_000_000).groupBy(F.xxhash64("id").alias("key")).count()
+        counted = [r["n"] for r in counts.groupBy(F.spark_partition_id()).agg(F.sum("count").alias("n")).collect()]
+    assert sum(counted) == 4_000_000 and max(counted) < 250_000
+    assert spark.conf.get(first, None) == before
+
+
 def test_large_day_is_stored_by_several_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setitem(workspace.TASK_BYTES, SHUFFLED, 10_000)
     stored = catalog.table_overwrite_partitioned(_sales_of_one_day(spark), "one_day", str(tmp_path))
